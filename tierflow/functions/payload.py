@@ -73,7 +73,7 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (NaN tokens allowed)."""
     # json_object_keys rejects the NaN token, so test a copy with NaN replaced
     # by a number outside string literals.
-    masked = F.regexp_replace(text, r'(:\s*-?)NaN(\s*[,}])', "${1}0${2}")
+    masked = F.regexp_replace(text, r"(?<head>:\s*-?)NaN(?<tail>\s*[,}])", "${head}0${tail}")
     return F.json_object_keys(masked).isNotNull()
 
 
@@ -82,6 +82,28 @@ def parse_event_time(ts: Column) -> Column:
     return F.when(ts.rlike(_EVENT_TIME), F.try_to_timestamp(ts, F.lit(_EVENT_TIME_PATTERN)))
 
 
-def encode_reading(*fields: str) -> Column:
-    """One reading as UTF-8 JSON bytes; NaN and infinities stay JSON tokens."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+def _json_number(c: Column) -> Column:
+    """A double as a JSON number token; NaN and infinities as bare tokens."""
+    return (
+        F.when(c.isNull(), F.lit("null"))
+        .when(F.isnan(c), F.lit("NaN"))
+        .when(c == float("inf"), F.lit("Infinity"))
+        .when(c == float("-inf"), F.lit("-Infinity"))
+        .otherwise(c.cast("string"))
+    )
+
+
+def encode_reading(text_fields: tuple[str, ...] = PAYLOAD_FIELDS[:4],
+                   number_fields: tuple[str, ...] = MEASUREMENTS) -> Column:
+    """One reading as the UTF-8 bytes of a JSON object.
+
+    Text members are escaped by ``to_json``; numbers are written with Java's
+    shortest round-trip form, so parsing the value gives back the exact
+    doubles, and NaN and infinities are written as the bare tokens ``NaN``,
+    ``Infinity`` and ``-Infinity``. NULLs are written as JSON null.
+    """
+    texts = F.to_json(F.struct(*text_fields), {"ignoreNullFields": "false"})
+    numbers = [F.concat(F.lit(f',"{name}":'), _json_number(F.col(name))) for name in number_fields]
+    # Drop the closing brace of the text object, append the numbers, close again.
+    opened = F.left(texts, F.length(texts) - 1)
+    return F.concat(opened, *numbers, F.lit("}")).cast("binary")

@@ -106,44 +106,78 @@ def distinct_rides(bronze: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------- gold
 
 
-def _exact_mean(distance: Column) -> Column:
-    """Mean of the non-NULL distances, exact in decimal, rounded half-up to 2 places.
-
-    Falls back to the double mean only if a value does not fit the decimal
-    type (magnitudes of 10^18 or more).
+def gold_partials(silver: DataFrame, category: str = "CATEGORIA", purpose: str = "PROPOSITO") -> DataFrame:
+    """Mergeable per-day partial aggregates behind the gold metrics.
+
+    Counts, extremes and exact decimal sums can be combined across batches
+    or table partitions (``merge_partials``) and turned into the gold row
+    (``finalize_gold``) at any time, so batch, streaming and incremental
+    upserts all produce identical rows. Labels are compared in normalized
+    form, so 'Negócio', ' negocio ' and decomposed accents all count as
+    business. ``category`` names the column tested for business and personal.
     """
-    as_decimal = distance.try_cast("decimal(28,10)")
-    exact = F.round(F.avg(as_decimal), 2).cast("double")
-    return F.when(F.count(as_decimal) == F.count(distance), exact).otherwise(
-        F.round(F.avg(distance), 2)
+    cat = normalize_label(F.col(category))
+    purp = normalize_label(F.col(purpose))
+    distance = F.col("DISTANCIA")
+    exact = distance.try_cast("decimal(28,10)")
+    return silver.groupBy(F.col("DATA_INICIO").alias("DT_REFE")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(cat == BUSINESS).alias("business"),
+        F.count_if(cat == PERSONAL).alias("personal"),
+        F.max(distance).alias("max_distance"),
+        F.min(distance).alias("min_distance"),
+        F.count(distance).alias("distances"),
+        F.sum(distance).alias("distance_sum"),
+        F.count(exact).alias("exact_distances"),
+        F.sum(exact).alias("exact_distance_sum"),
+        F.count_if(purp == MEETING).alias("meetings"),
+        F.count_if(purp.isNotNull() & (purp != MEETING)).alias("other_purposes"),
     )
 
 
-def gold_measures(category: str = "CATEGORIA", purpose: str = "PROPOSITO") -> list[Column]:
-    """The eight daily gold measures over silver rows.
+PARTIAL_COLUMNS = (
+    "DT_REFE", "rides", "business", "personal", "max_distance", "min_distance", "distances",
+    "distance_sum", "exact_distances", "exact_distance_sum", "meetings", "other_purposes",
+)
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial rows of the same day into one."""
+    summed = ("rides", "business", "personal", "distances", "distance_sum", "exact_distances",
+              "exact_distance_sum", "meetings", "other_purposes")
+    return partials.groupBy("DT_REFE").agg(
+        *[F.sum(c).alias(c) for c in summed],
+        F.max("max_distance").alias("max_distance"),
+        F.min("min_distance").alias("min_distance"),
+    ).select(*PARTIAL_COLUMNS)
 
-    Labels are compared in normalized form, so 'Negócio', ' negocio ' and
-    decomposed accents all count as business. ``category`` names the column
-    tested for business and personal rides.
+
+def finalize_gold(partials: DataFrame) -> DataFrame:
+    """Gold rows from partial aggregates.
+
+    The mean is exact: the decimal sum divided by the count, rounded half-up
+    to two places. Only when some distance does not fit the decimal type
+    (magnitudes of 10^18 or more) does it fall back to the double mean.
     """
-    cat = normalize_label(F.col(category))
-    purp = normalize_label(F.col(purpose))
-    distance = F.col("DISTANCIA")
-    return [
-        F.count(F.lit(1)).alias("QT_CORR"),
-        F.count_if(cat == BUSINESS).alias("QT_CORR_NEG"),
-        F.count_if(cat == PERSONAL).alias("QT_CORR_PESS"),
-        F.max(distance).alias("VL_MAX_DIST"),
-        F.min(distance).alias("VL_MIN_DIST"),
-        _exact_mean(distance).alias("VL_AVG_DIST"),
-        F.count_if(purp == MEETING).alias("QT_CORR_REUNI"),
-        F.count_if(purp.isNotNull() & (purp != MEETING)).alias("QT_CORR_NAO_REUNI"),
-    ]
+    exact_mean = F.round(F.col("exact_distance_sum") / F.col("exact_distances"), 2).cast("double")
+    double_mean = F.round(F.col("distance_sum") / F.col("distances"), 2)
+    mean = F.when(F.col("exact_distances") == F.col("distances"), exact_mean).otherwise(double_mean)
+    return partials.select(
+        "DT_REFE",
+        F.col("rides").alias("QT_CORR"),
+        F.col("business").alias("QT_CORR_NEG"),
+        F.col("personal").alias("QT_CORR_PESS"),
+        F.col("max_distance").alias("VL_MAX_DIST"),
+        F.col("min_distance").alias("VL_MIN_DIST"),
+        F.when(F.col("distances") > 0, mean).alias("VL_AVG_DIST"),
+        F.col("meetings").alias("QT_CORR_REUNI"),
+        F.col("other_purposes").alias("QT_CORR_NAO_REUNI"),
+    )
 
 
 def daily_summary(silver: DataFrame, category: str = "CATEGORIA") -> DataFrame:
     """Daily gold metrics keyed by start day ``DT_REFE``; NULL days form one row."""
-    return silver.groupBy(F.col("DATA_INICIO").alias("DT_REFE")).agg(*gold_measures(category))
+    return finalize_gold(gold_partials(silver, category))
 
 
 # -------------------------------------------------------------------- reports

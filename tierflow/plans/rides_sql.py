@@ -240,3 +240,22 @@ SELECT file_name,
        data_lines
 FROM per_file
 """
+
+RIDES_SILVER_VALIDATED_SQL = (
+    "WITH "
+    + _TIMED
+    + r""",
+checked AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(DISTANCIA), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+                 THEN TRY_CAST(trim(DISTANCIA) AS DOUBLE) END AS dist
+  FROM timed)
+SELECT strftime(t_start, '%Y-%m-%d') AS DATA_INICIO, strftime(t_end, '%Y-%m-%d') AS DATA_FIM, dist AS DISTANCIA,
+       CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO,
+       list_filter([CASE WHEN t_start IS NULL THEN 'start_time' END,
+                    CASE WHEN t_end IS NULL THEN 'end_time' END,
+                    CASE WHEN t_end < t_start THEN 'end_before_start' END,
+                    CASE WHEN dist IS NULL OR isnan(dist) OR isinf(dist) OR dist < 0 THEN 'distance' END],
+                   x -> x IS NOT NULL) AS failed_rules
+FROM checked
+"""
+)
