@@ -255,7 +255,7 @@ SELECT strftime(t_start, '%Y-%m-%d') AS DATA_INICIO, strftime(t_end, '%Y-%m-%d')
                     CASE WHEN t_end IS NULL THEN 'end_time' END,
                     CASE WHEN t_end < t_start THEN 'end_before_start' END,
                     CASE WHEN dist IS NULL OR isnan(dist) OR isinf(dist) OR dist < 0 THEN 'distance' END],
-                   x -> x IS NOT NULL) AS failed_rules
+                   lambda x: x IS NOT NULL) AS failed_rules
 FROM checked
 """
 )
