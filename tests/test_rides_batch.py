@@ -35,3 +35,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, statement)
+
+
+def test_place_components_match_transitive_closure(spark, sf001):
+    assert_same_rows(jobs.rides_place_components(spark, sf001), sf001, sql.RIDES_PLACE_COMPONENTS_SQL)
+
+
+def test_place_components_on_a_chain(spark):
+    # Made-up places: a chain a-b-c-d plus an isolated place and a self-loop.
+    rows = [("A", "b"), ("b ", "C"), ("c", "d"), ("e", None), ("f", "f")]
+    silver = spark.createDataFrame(
+        [(None, None, None, None, s, e, None) for s, e in rows],
+        "DATA_INICIO string, DATA_FIM string, DISTANCIA double, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, PROPOSITO string",
+    )
+    from tierflow.operators import rides
+
+    got = {r.place: (r.component, r.component_size) for r in rides.place_components(silver).collect()}
+    assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 1), "f": ("f", 1)}

@@ -21,6 +21,7 @@ from tierflow.functions.rides import (
     ride_day,
 )
 from tierflow.functions.text import category_class, normalize_label, normalize_place
+from tierflow.operators.graph import connected_components
 
 GOLD_COLUMNS = (
     "DT_REFE",
@@ -464,3 +465,23 @@ def late_files(records: DataFrame, min_lag_days: int = 7) -> DataFrame:
         .where(F.col("lag_days") > min_lag_days)
         .select("file_name", "arrived_at", "last_start", "lag_days", "days", "earliest_day")
     )
+
+
+def place_components(silver: DataFrame) -> DataFrame:
+    """Places grouped into areas connected by rides, directly or through chains.
+
+    Places are normalized as in the route summary; a ride with both places
+    links them. ``component`` is the least place name of the area and
+    ``component_size`` its number of places.
+    """
+    routes = silver.select(
+        normalize_place(F.col("LOCAL_INICIO")).alias("src"), normalize_place(F.col("LOCAL_FIM")).alias("dst")
+    )
+    nodes = (
+        routes.select(F.col("src").alias("node"))
+        .unionByName(routes.select(F.col("dst").alias("node")))
+        .where(F.col("node").isNotNull())
+        .distinct()
+    )
+    links = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    return connected_components(nodes, links).withColumnRenamed("node", "place")

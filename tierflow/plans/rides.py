@@ -107,6 +107,10 @@ def rides_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.distance_quantiles(silver(spark, data_dir))
 
 
+def rides_place_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.place_components(silver(spark, data_dir))
+
+
 def ride_file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.header_check(ride_landing_lines(spark, data_dir))
 

@@ -259,3 +259,19 @@ SELECT strftime(t_start, '%Y-%m-%d') AS DATA_INICIO, strftime(t_end, '%Y-%m-%d')
 FROM checked
 """
 )
+
+RIDES_PLACE_COMPONENTS_SQL = f"""
+WITH routes AS (
+  SELECT {_PLACE.format(c="LOCAL_INICIO")} AS a, {_PLACE.format(c="LOCAL_FIM")} AS b FROM ride_bronze),
+nodes AS (SELECT a AS n FROM routes WHERE a IS NOT NULL UNION SELECT b FROM routes WHERE b IS NOT NULL),
+links AS (SELECT a, b FROM routes WHERE a IS NOT NULL AND b IS NOT NULL
+          UNION SELECT b, a FROM routes WHERE a IS NOT NULL AND b IS NOT NULL),
+reach AS (SELECT n AS a, n AS b FROM nodes),
+closure AS (
+  WITH RECURSIVE walk(a, b) AS (
+    SELECT a, b FROM reach
+    UNION
+    SELECT w.a, l.b FROM walk w JOIN links l ON w.b = l.a)
+  SELECT * FROM walk)
+SELECT a AS place, min(b) AS component, count(DISTINCT b) AS component_size FROM closure GROUP BY a
+"""

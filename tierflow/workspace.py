@@ -22,10 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster session without ``spark.checkpoint.dir`` is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
