@@ -27,9 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
@@ -40,14 +38,28 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "__int__") and not isinstance(v, (bool, int, dt.date)):
         try:
-            return float(f"{float(v):.9g}")
+            return float(v)
         except (TypeError, ValueError):
             return v
     return v
 
 
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), _sort_text(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalized(rows) -> list[tuple]:
@@ -61,4 +73,4 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
     want = normalized(expected)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"

@@ -30,3 +30,19 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, statement)
+
+MORE_CASES = [
+    (jobs.sensor_daily_location_stats, sql.SENSOR_DAILY_LOCATION_STATS_SQL),
+    (jobs.sensor_temperature_histogram, sql.SENSOR_TEMPERATURE_HISTOGRAM_SQL),
+    (jobs.sensor_location_conflicts, sql.SENSOR_LOCATION_CONFLICTS_SQL),
+    (jobs.sensor_zscore_anomalies, sql.SENSOR_ZSCORE_ANOMALIES_SQL),
+    (jobs.sensor_rolling_average, sql.SENSOR_ROLLING_AVERAGE_SQL),
+    (jobs.sensor_humidity_regression, sql.SENSOR_HUMIDITY_REGRESSION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_reports_match_reference_sql(spark, request, folder, job, statement):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), data_dir, statement)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators import landing, rides
+from tierflow.operators import landing, models, rides
 from tierflow.sources.tables import ride_bronze, ride_landing_lines
 from tierflow.workspace import new_workspace
 
@@ -111,6 +111,11 @@ def rides_place_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.place_components(silver(spark, data_dir))
 
 
+def rides_purpose_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted purpose for every ride without one, learned from rides with one."""
+    return models.purpose_predictions(ride_bronze(spark, data_dir))
+
+
 def ride_file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.header_check(ride_landing_lines(spark, data_dir))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.timeparts import utc_date
-from tierflow.operators import sensors
+from tierflow.operators import models, sensors
 from tierflow.sources.tables import sensor_messages, sensor_readings
 from tierflow.workspace import new_workspace
 
@@ -148,3 +148,19 @@ def sensor_silver_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_publish(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Readings encoded as keyed JSON messages for ``topic``, offsets in reading order."""
     return sensors.publish_messages(sensor_readings(spark, data_dir), topic)
+
+
+def sensor_kmeans_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors grouped by their temperature and humidity profile (k-means)."""
+    return models.cluster_profiles(models.sensor_profiles(_typed(spark, data_dir)))
+
+
+def sensor_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour temperature per sensor from the trend of its recent hourly means."""
+    return models.temperature_forecast(_typed(spark, data_dir))
+
+
+def sensor_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust unsupervised anomaly score for every reading."""
+    rows = sensors.silver_typed(sensors.distinct_envelopes(sensor_messages(spark, data_dir)))
+    return models.anomaly_scores(rows)

@@ -210,3 +210,95 @@ SELECT CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS c
 FROM silver WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 GROUP BY 1, 2
 """
 )
+
+_LOCATION = "strip_accents(lower(trim(location)))"
+
+SENSOR_DAILY_LOCATION_STATS_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + f"""
+SELECT CAST(event_time AS DATE) AS day, {_LOCATION} AS location, count(*) AS messages,
+       count(DISTINCT sensor_id) AS sensors,
+       avg(temperature) FILTER (WHERE temperature BETWEEN 10 AND 40) AS mean_temperature,
+       avg(humidity) FILTER (WHERE humidity BETWEEN 20 AND 95) AS mean_humidity
+FROM typed WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+SENSOR_TEMPERATURE_HISTOGRAM_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + f"""
+SELECT {_LOCATION} AS location, least(10 + 2 * floor((temperature - 10) / 2), 38) AS bucket_low, count(*) AS readings
+FROM typed WHERE temperature BETWEEN 10 AND 40 GROUP BY 1, 2
+"""
+)
+
+SENSOR_LOCATION_CONFLICTS_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + f""",
+per_sensor AS (
+  SELECT sensor_id,
+         count(DISTINCT {_LOCATION}) FILTER (WHERE {_LOCATION} <> 'unknown') AS locations,
+         max(lat) FILTER (WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+           - min(lat) FILTER (WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) AS lat_span,
+         max(lon) FILTER (WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+           - min(lon) FILTER (WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) AS lon_span
+  FROM typed WHERE sensor_id IS NOT NULL GROUP BY sensor_id)
+SELECT * FROM per_sensor WHERE locations >= 2 OR lat_span > 1 OR lon_span > 1
+"""
+)
+
+# Readings counted once per exact envelope, as the ordered and model jobs use them.
+_DISTINCT_TYPED = TYPED_CTE.replace(
+    "SELECT *, try(decode(value)) AS txt FROM sensor_messages",
+    "SELECT *, try(decode(value)) AS txt FROM (SELECT DISTINCT * FROM sensor_messages)",
+)
+
+SENSOR_ZSCORE_ANOMALIES_SQL = (
+    "WITH "
+    + _DISTINCT_TYPED
+    + """,
+rows_ AS (SELECT * FROM typed WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL
+          AND NOT isnan(temperature) AND NOT isinf(temperature)),
+stats AS (SELECT sensor_id, avg(temperature) AS sensor_mean, stddev_pop(temperature) AS sensor_stddev
+          FROM rows_ GROUP BY sensor_id)
+SELECT r.sensor_id, r.event_time, r."partition", r."offset", r.temperature, s.sensor_mean, s.sensor_stddev,
+       (r.temperature - s.sensor_mean) / s.sensor_stddev AS z
+FROM rows_ r JOIN stats s ON r.sensor_id = s.sensor_id
+WHERE s.sensor_stddev > 0 AND abs(r.temperature - s.sensor_mean) > 3 * s.sensor_stddev
+"""
+)
+
+SENSOR_ROLLING_AVERAGE_SQL = (
+    "WITH "
+    + _DISTINCT_TYPED
+    + """,
+rows_ AS (SELECT * FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL
+          AND NOT isnan(temperature) AND NOT isinf(temperature))
+SELECT sensor_id, event_time, "partition", "offset", temperature,
+       avg(temperature) OVER w AS rolling_temperature, CAST(count(*) OVER w AS INTEGER) AS window_rows
+FROM rows_
+WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time, "timestamp", "partition", "offset"
+             ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+)
+
+SENSOR_HUMIDITY_REGRESSION_SQL = (
+    "WITH "
+    + _DISTINCT_TYPED
+    + f""",
+rows_ AS (SELECT {_LOCATION} AS location, temperature, humidity FROM typed
+          WHERE temperature BETWEEN 10 AND 40 AND humidity BETWEEN 20 AND 95),
+fit AS (SELECT location, count(*) AS rows, var_pop(temperature) AS var_t, var_pop(humidity) AS var_h,
+               covar_pop(temperature, humidity) AS cov,
+               regr_slope(humidity, temperature) AS slope, regr_intercept(humidity, temperature) AS intercept
+        FROM rows_ GROUP BY location)
+SELECT location, rows, slope, intercept,
+       CASE WHEN var_h > 0 THEN cov * cov / (var_t * var_h) END AS r2
+FROM fit WHERE rows >= 30 AND var_t > 0
+"""
+)
+
+SENSOR_MESSAGES_SQL = "SELECT * FROM sensor_messages"
