@@ -20,6 +20,7 @@ from tierflow.functions.rides import parse_distance, parse_ride_time, ride_day
 from tierflow.functions.text import category_class, normalize_label, normalize_place
 from tierflow.functions.timeparts import utc_hour_start
 from tierflow.operators.joins import join_per_key
+from tierflow.workspace import checkpoint_root
 
 # ------------------------------------------------------------ ride purposes
 
@@ -83,7 +84,10 @@ def predict_purposes(model, labels: list[str], features: DataFrame) -> DataFrame
 
 def purpose_predictions(bronze: DataFrame) -> DataFrame:
     """Predict a purpose for rides that declare none, learned from those that do."""
-    features = purpose_features(bronze)
+    checkpoint_root(bronze.sparkSession)
+    # The estimators pass over the features several times; a checkpoint
+    # computes them once and keeps them on shared storage.
+    features = purpose_features(bronze).checkpoint()
     model, labels = train_purpose_model(features)
     unlabelled = features.where(F.col("purpose").isNull())
     scored = predict_purposes(model, labels, unlabelled)
@@ -124,6 +128,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="profile", k=k, seed=seed)
+    checkpoint_root(profiles.sparkSession)
+    # k-means iterates over the profiles; compute them once.
+    profiles = profiles.checkpoint()
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
     return model.transform(profiles).select("sensor_id", "readings", *cols, F.col("profile").cast("int"))
 

@@ -79,6 +79,17 @@ def _not_nan(c: Column) -> Column:
 # --------------------------------------------------------------------- silver
 
 
+def parsed_once(payload: Column) -> Column:
+    """Evaluate an expensive per-row expression exactly once.
+
+    Spark pushes filters below projections by inlining the projected
+    expression into each predicate, so a filter on three payload fields would
+    parse the JSON three more times. Exploding a one-element array yields the
+    same single row but is a generator, which filters are not pushed through.
+    """
+    return F.explode(F.array(payload))
+
+
 def bronze_to_silver(messages: DataFrame) -> DataFrame:
     """Flatten the JSON payload beside the envelope; ``value`` is dropped."""
     return messages.select(
@@ -88,7 +99,7 @@ def bronze_to_silver(messages: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         "timestampType",
-        parse_payload(F.col("value")).alias("_p"),
+        parsed_once(parse_payload(F.col("value"))).alias("_p"),
     ).select("key", "topic", "partition", "offset", "timestamp", "timestampType", "_p.*")
 
 
@@ -142,7 +153,10 @@ def quality_split(messages: DataFrame) -> DataFrame:
     )
     base = messages.select(
         "key", "topic", "partition", "offset", "timestamp", "timestampType", "value",
-        text.alias("_text"), parsed.alias("_p"),
+        parsed_once(F.struct(text.alias("text"), parsed.alias("p"))).alias("_t"),
+    ).select(
+        "key", "topic", "partition", "offset", "timestamp", "timestampType", "value",
+        F.col("_t.text").alias("_text"), F.col("_t.p").alias("_p"),
     ).select(
         "key", "topic", "partition", "offset", "timestamp", "timestampType",
         *[F.col(f"_p.{f}").alias(f) for f in PAYLOAD_FIELDS],
@@ -170,7 +184,8 @@ def quality_split(messages: DataFrame) -> DataFrame:
     reasons = F.array_compact(
         F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules])
     )
-    return base.withColumn("reasons", reasons).drop("_text", _CORRUPT)
+    checked = base.select(*base.columns, parsed_once(reasons).alias("reasons"))
+    return checked.drop("_text", _CORRUPT)
 
 
 # ------------------------------------------------------------ deduplication
