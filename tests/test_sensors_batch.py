@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
+from tierflow.plans import pipelines as pipes
 from tierflow.plans import sensors as jobs
 from tierflow.plans import sensors_sql as sql
 
@@ -46,3 +47,16 @@ MORE_CASES = [
 def test_reports_match_reference_sql(spark, request, folder, job, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, statement)
+
+
+QUALITY_CASES = [
+    (pipes.sensors_quality_silver, sql.SENSORS_QUALITY_SILVER_SQL),
+    (jobs.sensor_daily_quality, sql.SENSOR_DAILY_QUALITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", QUALITY_CASES, ids=[c[0].__name__ for c in QUALITY_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_quality_matches_reference_sql(spark, request, folder, job, statement):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), data_dir, statement)

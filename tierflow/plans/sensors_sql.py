@@ -31,7 +31,7 @@ parsed AS (
                  THEN CAST(mtxt AS JSON) END AS j
   FROM masked),
 fields AS (
-  SELECT key, topic, "partition", "offset", "timestamp", timestampType, j,
+  SELECT key, topic, "partition", "offset", "timestamp", timestampType, j, value, txt,
     """
     + _FIELDS
     + r"""
@@ -302,3 +302,61 @@ FROM fit WHERE rows >= 30 AND var_t > 0
 )
 
 SENSOR_MESSAGES_SQL = "SELECT * FROM sensor_messages"
+
+_BAD_NUMBER = """(json_type(j, '$.{f}') IN ('BOOLEAN', 'OBJECT', 'ARRAY')
+                  OR (json_type(j, '$.{f}') = 'VARCHAR' AND j->>'$.{f}' <> '__nan__'))"""
+
+_QUALITY_CTE = (
+    TYPED_CTE.replace(
+        """silver AS (
+  SELECT key, topic, "partition", "offset", "timestamp", timestampType,
+         sensor_id, device_id, location, ts, temperature, humidity, lat, lon
+  FROM fields)""",
+        """silver AS (
+  SELECT key, topic, "partition", "offset", "timestamp", timestampType,
+         sensor_id, device_id, location, ts, temperature, humidity, lat, lon, value,
+         (txt IS NULL OR txt = '' OR j IS NULL OR """
+        + " OR ".join(_BAD_NUMBER.replace("{f}", m) for m in ("temperature", "humidity", "lat", "lon"))
+        + """) AS bad_payload
+  FROM fields)""",
+    )
+    + """,
+checked AS (
+  SELECT key, topic, "partition", "offset", "timestamp", timestampType, sensor_id, device_id, location, ts,
+         temperature, humidity, lat, lon, value, event_time,
+         list_filter([
+           CASE WHEN bad_payload THEN 'payload' END,
+           CASE WHEN sensor_id IS NULL THEN 'sensor_id' END,
+           CASE WHEN event_time IS NULL THEN 'ts' END,
+           CASE WHEN temperature IS NULL OR isnan(temperature) THEN 'temperature' END,
+           CASE WHEN humidity IS NULL OR isnan(humidity) OR humidity < 0 OR humidity > 100 THEN 'humidity' END,
+           CASE WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) OR lat < -90 OR lat > 90
+                     OR lon < -180 OR lon > 180 THEN 'coordinates' END], lambda x: x IS NOT NULL) AS reasons
+  FROM timed)"""
+)
+
+SENSORS_QUALITY_SILVER_SQL = (
+    "WITH "
+    + _QUALITY_CTE
+    + """
+SELECT key, topic, "partition", "offset", "timestamp", timestampType, sensor_id, device_id, location, ts,
+       temperature, humidity, lat, lon, value, reasons
+FROM checked
+"""
+)
+
+SENSOR_DAILY_QUALITY_SQL = (
+    "WITH "
+    + _QUALITY_CTE
+    + """,
+kept AS (""" + SENSOR_REDELIVERY_DEDUP_SQL + """),
+kept_per_day AS (SELECT CAST("timestamp" AS DATE) AS day, count(*) AS kept FROM kept GROUP BY 1)
+SELECT CAST(c."timestamp" AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE list_contains(reasons, 'payload')) AS unparsable,
+       count(*) FILTER (WHERE len(reasons) > 0) AS rejected,
+       count(*) - any_value(k.kept) AS duplicates,
+       count(*) FILTER (WHERE epoch_us(CAST(c."timestamp" AS TIMESTAMP)) - epoch_us(event_time) > 600000000) AS late
+FROM checked c LEFT JOIN kept_per_day k ON CAST(c."timestamp" AS DATE) = k.day
+GROUP BY 1
+"""
+)
