@@ -165,3 +165,16 @@ def test_encoding_round_trips_exactly(spark):
                 assert w == g
     text = df.select(encode_reading().cast("string").alias("j")).first().j
     assert '"humidity":NaN' in text and '"lat":Infinity' in text and '"lon":-Infinity' in text
+
+
+def test_quoted_special_numbers_are_text(spark):
+    from tierflow.operators import sensors
+
+    # Made-up payloads: numbers given as the strings "NaN" and "Infinity".
+    rows = [(bytearray(b"1"), bytearray(b'{"sensor_id": "1", "temperature": "NaN", "humidity": "Infinity", "lat": NaN}'),
+             "t", 0, 1, None, 0)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    silver = sensors.bronze_to_silver(df).first()
+    assert silver.temperature is None and silver.humidity is None and math.isnan(silver.lat)
+    checked = sensors.quality_split(df).first()
+    assert "payload" in checked.reasons and checked.temperature is None

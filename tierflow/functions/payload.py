@@ -64,11 +64,28 @@ def parse_payload(value: Column) -> Column:
     Missing members, JSON null and text where a number belongs give NULL for
     that field only; unknown members are ignored; member names match case
     sensitively. Bytes that are not valid UTF-8, empty, truncated or not a JSON
-    object give NULL in every field.
+    object give NULL in every field. (Use ``number_field`` on the measurement
+    fields to also reject quoted "NaN"/"Infinity" text.)
     """
     return F.from_json(payload_text(value), PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
+def quoted_member(text: Column, name: str) -> Column:
+    """True when member ``name`` of the JSON text holds a string."""
+    return text.rlike('"' + name + r'"\s*:\s*"')
+
+
+def number_field(parsed: Column, text: Column, name: str) -> Column:
+    """A measurement as parsed, but NULL when the payload gave it as text.
+
+    The JSON reader accepts the strings "NaN" and "Infinity" for numbers;
+    such text is not a number, so it gives NULL like any other text. The
+    text check only runs for NaN and infinite values, which are rare.
+    """
+    special = F.isnan(parsed) | (F.abs(parsed) == float("inf"))
+    return F.when(special & quoted_member(text, name), F.lit(None).cast("double")).otherwise(parsed)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (NaN tokens allowed)."""
     # json_object_keys rejects the NaN token, so test a copy with NaN replaced

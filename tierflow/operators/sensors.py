@@ -9,6 +9,7 @@ combine, and the skew-safe ordered helpers of ``tierflow.operators.sequence``.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ from tierflow.functions.payload import (
     PAYLOAD_SCHEMA,
     encode_reading,
     is_json_object,
+    number_field,
     parse_event_time,
     parse_payload,
     payload_text,
@@ -92,15 +94,21 @@ def parsed_once(payload: Column) -> Column:
 
 def bronze_to_silver(messages: DataFrame) -> DataFrame:
     """Flatten the JSON payload beside the envelope; ``value`` is dropped."""
-    return messages.select(
+    text = payload_text(F.col("value"))
+    parsed = messages.select(
         "key",
         "topic",
         "partition",
         "offset",
         "timestamp",
         "timestampType",
-        parsed_once(parse_payload(F.col("value"))).alias("_p"),
-    ).select("key", "topic", "partition", "offset", "timestamp", "timestampType", "_p.*")
+        parsed_once(F.struct(text.alias("text"), parse_payload(F.col("value")).alias("p"))).alias("_t"),
+    )
+    fields = [
+        number_field(F.col(f"_t.p.{f}"), F.col("_t.text"), f).alias(f) if f in MEASUREMENTS else F.col(f"_t.p.{f}").alias(f)
+        for f in PAYLOAD_FIELDS
+    ]
+    return parsed.select("key", "topic", "partition", "offset", "timestamp", "timestampType", *fields)
 
 
 def typed(silver: DataFrame) -> DataFrame:
@@ -159,15 +167,22 @@ def quality_split(messages: DataFrame) -> DataFrame:
         F.col("_t.text").alias("_text"), F.col("_t.p").alias("_p"),
     ).select(
         "key", "topic", "partition", "offset", "timestamp", "timestampType",
-        *[F.col(f"_p.{f}").alias(f) for f in PAYLOAD_FIELDS],
+        *[
+            number_field(F.col(f"_p.{f}"), F.col("_text"), f).alias(f) if f in MEASUREMENTS else F.col(f"_p.{f}").alias(f)
+            for f in PAYLOAD_FIELDS
+        ],
         "value", "_text", F.col(f"_p.{_CORRUPT}").alias(_CORRUPT),
+        reduce(
+            lambda a, b: a | b,
+            [F.col(f"_p.{f}").isNotNull() & number_field(F.col(f"_p.{f}"), F.col("_text"), f).isNull() for f in MEASUREMENTS],
+        ).alias("_quoted_special"),
     )
 
     def nan_or_null(c: str) -> Column:
         return F.col(c).isNull() | F.isnan(c)
 
     bad_payload = (
-        F.col("_text").isNull() | (F.col("_text") == "") | F.col(_CORRUPT).isNotNull()
+        F.col("_text").isNull() | (F.col("_text") == "") | F.col(_CORRUPT).isNotNull() | F.col("_quoted_special")
     )
     bad_coordinates = (
         nan_or_null("lat") | nan_or_null("lon")
@@ -185,7 +200,7 @@ def quality_split(messages: DataFrame) -> DataFrame:
         F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules])
     )
     checked = base.select(*base.columns, parsed_once(reasons).alias("reasons"))
-    return checked.drop("_text", _CORRUPT)
+    return checked.drop("_text", _CORRUPT, "_quoted_special")
 
 
 # ------------------------------------------------------------ deduplication

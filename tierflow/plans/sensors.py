@@ -122,18 +122,21 @@ def sensor_payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame
     return sensors.payload_field_report(sensor_messages(spark, data_dir))
 
 
-def export_by_day(typed_rows: DataFrame, folder: str) -> DataFrame:
+def export_by_day(typed_rows: DataFrame, folder: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write typed silver partitioned by UTC day of reading time and read it back.
 
     Dynamic partition overwrite replaces exactly the day partitions being
     written, so a rerun over the same input leaves the row multiset unchanged.
-    Rows without a reading time land in one partition of their own.
+    Rows without a reading time land in one partition of their own. There is
+    no shuffle by day: every task writes its own rows into the day folders
+    they belong to (messages arrive roughly in time order, so a task touches
+    few days), and files are capped at ``max_records_per_file`` rows.
     """
     out = typed_rows.withColumn("day", utc_date(F.col("event_time")))
     (
-        out.repartition("day")
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("day")
         .parquet(folder)
     )
