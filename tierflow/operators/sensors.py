@@ -407,7 +407,7 @@ def zscore_anomalies(messages: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def heavy_hitters(messages: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` keys with the most messages, with their share of all messages."""
     counts = messages.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
-    total = messages.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("messages")).scalar()
     key_text = F.col("key").cast("string")
     order = [F.col("messages").desc(), key_text.asc_nulls_last()]
     best = counts.orderBy(*order).limit(n)
