@@ -1,9 +1,9 @@
 """Landed ride files as lines: records, header checks and per-file audits.
 
 A landed file is a set of ``(file_name, line_no, line)`` rows. The record
-reader below is the single definition of how a file becomes bronze rows; the
-batch reports use it on line tables and the streaming ingest uses it on files
-read whole, so both always agree:
+reader below turns such line tables into bronze rows exactly as Spark's CSV
+source reads the files themselves (``tierflow.sources.files``), so batch
+reports over line tables and the streaming ingest over files agree:
 
 * a trailing carriage return is removed from every line;
 * line 1 is the header and is skipped whatever it holds; empty lines are skipped;
@@ -61,14 +61,6 @@ def lines_to_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def file_text_to_lines(files: DataFrame) -> DataFrame:
-    """Lines of files read whole: ``(file_name, text)`` to numbered lines."""
-    return files.select(
-        "file_name",
-        F.posexplode(F.split(F.col("text"), "\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).alias("line_no"), "line")
-
-
 def header_check(lines: DataFrame) -> DataFrame:
     """Classify each file's header as 'ok', 'reordered' or 'invalid'.
 
