@@ -187,3 +187,18 @@ def test_stream_dedup_and_latest_state(spark, ws):
     tables.finish(sensor_hops.latest_state_hop(spark, silver, latest_table, latest_cp))
     latest = {r.sensor_id: r.temperature for r in sensor_hops.read_latest(spark, latest_table).collect()}
     assert latest == {"1": 21.0, "2": 19.0}
+
+
+def test_kafka_source_options():
+    # Made-up credentials for the test.
+    source = sensor_hops.TopicSource(
+        topic="sensor-telemetry", servers="broker:9092",
+        options=sensor_hops.sasl_plain_options("user", "secret"), max_offsets_per_trigger=1000,
+    )
+    opts = source.kafka_options()
+    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert opts["subscribe"] == "sensor-telemetry" and opts["startingOffsets"] == "earliest"
+    assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "PLAIN"
+    assert 'username="user" password="secret"' in opts["kafka.sasl.jaas.config"]
+    assert opts["kafka.ssl.endpoint.identification.algorithm"] == "https"
+    assert opts["maxOffsetsPerTrigger"] == "1000"
