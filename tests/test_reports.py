@@ -74,6 +74,16 @@ def test_distinct_devices_within_five_percent(spark, sf001):
         assert r.messages == n and abs(r.distinct_devices - d) <= 0.05 * d
 
 
+def _json_type(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    return {str: "string", list: "array", dict: "object"}[type(v)]
+
+
 def test_payload_field_report_matches_json_module(spark, sf001):
     want = Counter()
     for r in sensor_messages(spark, sf001).select("value").collect():
@@ -85,7 +95,7 @@ def test_payload_field_report_matches_json_module(spark, sf001):
             continue
         if isinstance(doc, dict):
             for k, v in doc.items():
-                want[(k, sensors._json_type(v))] += 1
+                want[(k, _json_type(v))] += 1
     got = sensor_jobs.sensor_payload_field_report(spark, sf001).collect()
     assert {(r.member, r.json_type): r.messages for r in got} == dict(want)
     assert all(r.declared == (r.member in PAYLOAD_FIELDS) for r in got)

@@ -580,27 +580,28 @@ def daily_quality(messages: DataFrame, late_after_seconds: float = 600.0) -> Dat
     )
 
 
-# JSON type names of Python values decoded by ``json.loads``.
-def _json_type(v) -> str:
-    if v is None:
-        return "null"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, (int, float)):
-        return "number"
-    if isinstance(v, str):
-        return "string"
-    if isinstance(v, list):
-        return "array"
-    return "object"
+_MEMBERS = T.ArrayType(T.StructType([T.StructField("member", T.StringType()), T.StructField("json_type", T.StringType())]))
 
 
-_MEMBERS = T.ArrayType(T.StructType([T.StructField("member", T.StringType()), T.StructField("json_type", T.StringType())]))
+def _payload_members_udf():
+    """A pandas UDF listing the top-level members and JSON types of each payload.
 
+    Built inside a function so it is shipped to the executors by value and
+    needs nothing but the standard library and pandas there.
+    """
 
-@F.pandas_udf(_MEMBERS)
-def _payload_members(values: pd.Series) -> pd.Series:
-    """Top-level members and JSON types of each payload that is a JSON object."""
+    def json_type(v) -> str:
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, (int, float)):
+            return "number"
+        if isinstance(v, str):
+            return "string"
+        if isinstance(v, list):
+            return "array"
+        return "object"
 
     def members(raw):
         if raw is None:
@@ -611,9 +612,13 @@ def _payload_members(values: pd.Series) -> pd.Series:
             return None
         if not isinstance(doc, dict):
             return None
-        return [{"member": k, "json_type": _json_type(v)} for k, v in doc.items()]
+        return [{"member": k, "json_type": json_type(v)} for k, v in doc.items()]
+
+    @F.pandas_udf(_MEMBERS)
+    def payload_members(values: pd.Series) -> pd.Series:
+        return values.map(members)
 
-    return values.map(members)
+    return payload_members
 
 
 def payload_field_report(messages: DataFrame, declared: tuple[str, ...] = PAYLOAD_FIELDS) -> DataFrame:
@@ -623,7 +628,7 @@ def payload_field_report(messages: DataFrame, declared: tuple[str, ...] = PAYLOA
     inspected by a vectorized (Arrow-batched) pandas UDF; counting is done by
     Spark with map-side combine.
     """
-    members = messages.select(F.explode(_payload_members(F.col("value"))).alias("_m")).select("_m.*")
+    members = messages.select(F.explode(_payload_members_udf()(F.col("value"))).alias("_m")).select("_m.*")
     return members.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("messages")).withColumn(
         "declared", F.col("member").isin(*declared)
     )
