@@ -74,3 +74,11 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert _close(g, w), f"{g} != {w}"
+
+
+def assert_same_multiset(got_rows, want_rows) -> None:
+    """Order-insensitive row comparison with a relative float tolerance."""
+    got, want = normalized(got_rows), normalized(want_rows)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w), f"{g} != {w}"

@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from compare import assert_same_multiset
 
 from tierflow.functions.payload import ENVELOPE_SCHEMA
 from tierflow.functions.rides import RIDE_COLUMNS, RIDE_HEADER
@@ -202,3 +203,17 @@ def test_kafka_source_options():
     assert 'username="user" password="secret"' in opts["kafka.sasl.jaas.config"]
     assert opts["kafka.ssl.endpoint.identification.algorithm"] == "https"
     assert opts["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_hourly_stats_stream_equals_batch(spark, ws, sf001):
+    messages = spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet"))
+    topic = ws.folder("topic")
+    early, late = messages.randomSplit([0.5, 0.5], seed=4)
+    source = sensor_hops.TopicSource(topic="sensor-telemetry", folder=topic)
+    table, cp = ws.table("hourly"), ws.checkpoint("hourly")
+    for part in (early, late):
+        part.write.mode("append").parquet(topic)
+        tables.finish(sensor_hops.hourly_stats_hop(spark, source, table, cp))
+    got = sensor_hops.read_latest(spark, table)
+    want = sensor_ops.hourly_stats(sensor_ops.silver_typed(messages))
+    assert_same_multiset(got.select(*want.columns).collect(), want.collect())

@@ -266,3 +266,12 @@ def sensor_session_windows_stream(spark: SparkSession, data_dir: str) -> DataFra
     sessions = sensor_hops.session_windows(typed)
     tables.finish(tables.append(sessions, ws.table("sessions"), ws.checkpoint("sessions")))
     return spark.read.parquet(ws.table("sessions"))
+
+
+def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sensor statistics kept by an update-mode stream, one file per batch."""
+    ws = new_workspace(spark, "sensors-hourly")
+    source = sensor_hops.TopicSource(topic=DEFAULT_TOPIC, folder=topic_files(data_dir), max_offsets_per_trigger=None)
+    query = sensor_hops.hourly_stats_hop(spark, source, ws.table("hourly"), ws.checkpoint("hourly"))
+    tables.finish(query)
+    return sensor_hops.read_latest(spark, ws.table("hourly"))

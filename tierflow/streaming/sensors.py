@@ -295,3 +295,39 @@ def session_windows(typed_stream: DataFrame, gap: str = "30 minutes", lateness:
         )
         .drop("s")
     )
+
+
+def upsert_by_keys(spark: SparkSession, table: str, keys: tuple[str, ...]):
+    """foreachBatch writer for update-mode aggregates: changed keys replace stored rows.
+
+    Batch ``epoch`` writes version ``v=<epoch>``: the previous version without
+    the batch's keys, plus the batch rows. A replayed epoch rewrites the same
+    version, so the table never double counts.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        current = read_latest(spark, table, before=epoch)
+        merged = batch
+        if current is not None:
+            merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(f"{table}/v={epoch}")
+
+    return write
+
+
+def hourly_stats_hop(spark: SparkSession, source: TopicSource, table: str, checkpoint: str, available_now: bool = True):
+    """Per sensor and UTC hour statistics kept current by a stream in update mode.
+
+    No watermark: a reading arriving days late still updates its hour. The
+    aggregation state holds one row per (sensor, hour).
+    """
+    typed = sensors.silver_typed(topic_stream(spark, source))
+    stats = sensors.hourly_stats(typed)
+    writer = (
+        stats.writeStream.outputMode("update")
+        .foreachBatch(upsert_by_keys(spark, table, ("sensor_id", "hour_start")))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
