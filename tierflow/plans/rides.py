@@ -8,7 +8,6 @@ reports and the streaming pipeline agree row for row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierflow.operators import landing, models, rides
 from tierflow.sources.tables import ride_bronze, ride_landing_lines
@@ -127,14 +126,3 @@ def ride_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     records = landing.lines_to_records(ride_landing_lines(spark, data_dir), keep=("arrived_at",))
     return rides.late_files(records)
-
-
-def landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze records of every landed file, as the ingest reads them."""
-    records = landing.lines_to_records(ride_landing_lines(spark, data_dir))
-    return records.drop("field_count")
-
-
-def layer_columns(df: DataFrame) -> DataFrame:
-    """Keep the seven raw ride columns and the source file name."""
-    return df.select(*rides.RIDE_COLUMNS, F.col("source_file"))
