@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.rides import (
     RIDE_COLUMNS,
-    SILVER_COLUMNS,
     minutes_between,
     parse_distance,
     parse_ride_time,
