@@ -8,12 +8,14 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from compare import assert_same_multiset
 
 from tierflow.functions.payload import ENVELOPE_SCHEMA
 from tierflow.functions.rides import RIDE_COLUMNS, RIDE_HEADER
 from tierflow.operators import rides as ride_ops
 from tierflow.operators import sensors as sensor_ops
+from tierflow.plans import pipelines
 from tierflow.streaming import rides as ride_hops
 from tierflow.streaming import sensors as sensor_hops
 from tierflow.streaming import tables
@@ -217,3 +219,18 @@ def test_hourly_stats_stream_equals_batch(spark, ws, sf001):
     got = sensor_hops.read_latest(spark, table)
     want = sensor_ops.hourly_stats(sensor_ops.silver_typed(messages))
     assert_same_multiset(got.select(*want.columns).collect(), want.collect())
+
+
+def test_windowed_stats_first_batch_equals_batch_windows(spark, sf001):
+    got = pipelines.sensor_windowed_stats_watermark(spark, sf001)
+    typed = sensor_ops.silver_typed(spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet")))
+    t = F.when(~F.isnan("temperature"), F.col("temperature"))
+    h = F.when(~F.isnan("humidity"), F.col("humidity"))
+    want = (
+        typed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("sensor_id", F.window("event_time", "10 minutes").alias("w"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg(t).alias("mean_temperature"), F.avg(h).alias("mean_humidity"))
+        .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "readings", "mean_temperature", "mean_humidity")
+    )
+    assert_same_multiset(got.select(*want.columns).collect(), want.collect())

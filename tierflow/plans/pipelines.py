@@ -251,12 +251,19 @@ def sensor_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_windowed_stats_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute window statistics per sensor, finalized by a watermark."""
+    """Ten-minute window statistics per sensor, kept current by an update-mode stream.
+
+    Each batch rewrites the windows it changed; the watermark lets the state
+    of windows older than the lateness limit go, and readings later than that
+    are ignored.
+    """
     ws = new_workspace(spark, "sensors-windows")
     typed = sensor_ops.silver_typed(sensor_hops.topic_stream(spark, _source(data_dir)))
     stats = sensor_hops.windowed_stats(typed)
-    tables.finish(tables.append(stats, ws.table("windows"), ws.checkpoint("windows")))
-    return spark.read.parquet(ws.table("windows"))
+    writer = sensor_hops.upsert_by_keys(spark, ws.table("windows"), ("sensor_id", "window_start"))
+    query = tables.replace_each_batch(stats, writer, ws.checkpoint("windows"), output_mode="update")
+    tables.finish(query)
+    return sensor_hops.read_latest(spark, ws.table("windows"))
 
 
 def sensor_session_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
