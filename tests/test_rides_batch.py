@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
+from tierflow.plans import pipelines as pipes
 from tierflow.plans import rides as jobs
 from tierflow.plans import rides_sql as sql
 
@@ -52,3 +53,28 @@ def test_place_components_on_a_chain(spark):
 
     got = {r.place: (r.component, r.component_size) for r in rides.place_components(silver).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 1), "f": ("f", 1)}
+
+
+LANDED_CASES = [
+    (jobs.ride_file_audit, sql.RIDE_FILE_AUDIT_SQL),
+    (jobs.rides_late_files, sql.RIDES_LATE_FILES_SQL),
+    (pipes.rides_gold_upsert_days, sql.RIDES_GOLD_UPSERT_DAYS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", LANDED_CASES, ids=[c[0].__name__ for c in LANDED_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_landed_file_jobs_match_reference_sql(spark, request, folder, job, statement):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), data_dir, statement)
+
+
+def test_line_reader_matches_reference_split(spark, sf001):
+    from tierflow.operators import landing
+    from tierflow.sources.tables import ride_landing_lines
+
+    records = landing.lines_to_records(ride_landing_lines(spark, sf001)).select(
+        *[c for c in ("DATA_INICIO", "DATA_FIM", "CATEGORIA", "LOCAL_INICIO", "LOCAL_FIM", "DISTANCIA", "PROPOSITO")],
+        "source_file",
+    )
+    assert_same_rows(records, sf001, sql.RIDES_LANDED_RECORDS_SQL)

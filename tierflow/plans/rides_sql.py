@@ -275,3 +275,102 @@ closure AS (
   SELECT * FROM walk)
 SELECT a AS place, min(b) AS component, count(DISTINCT b) AS component_size FROM closure GROUP BY a
 """
+
+# Records of landed files: line 1 and empty lines skipped, a trailing carriage
+# return removed, fields split at ';' outside double quotes, enclosing quotes
+# removed, empty fields NULL, bound by position.
+_FIELD = "nullif(regexp_replace(f[{i}], '^\"(.*)\"$', '\\1'), '')"
+_RECORDS = (
+    r"""
+landed AS (
+  SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text, arrived_at FROM ride_landing_lines),
+split AS (
+  SELECT file_name AS source_file, arrived_at, regexp_extract_all(text || ';', '((?:"[^"]*"|[^;"])*);', 1) AS f
+  FROM landed WHERE line_no > 1 AND text <> ''),
+records AS (
+  SELECT """
+    + ",\n         ".join(
+        f"{_FIELD.replace('{i}', str(i + 1))} AS {c}"
+        for i, c in enumerate(
+            ["DATA_INICIO", "DATA_FIM", "CATEGORIA", "LOCAL_INICIO", "LOCAL_FIM", "DISTANCIA", "PROPOSITO"]
+        )
+    )
+    + """,
+         source_file, arrived_at, len(f) AS field_count
+  FROM split)"""
+)
+
+_RIDE_COLUMN_LIST = "DATA_INICIO, DATA_FIM, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, DISTANCIA, PROPOSITO"
+
+RIDES_LANDED_RECORDS_SQL = "WITH " + _RECORDS + f"\nSELECT {_RIDE_COLUMN_LIST}, source_file FROM records"
+
+RIDES_GOLD_AFTER_LANDING_SQL = (
+    "WITH "
+    + _RECORDS
+    + f""",
+all_bronze AS (
+  SELECT {_RIDE_COLUMN_LIST} FROM ride_bronze
+  UNION ALL
+  SELECT {_RIDE_COLUMN_LIST} FROM records),"""
+    + _SILVER.replace("{source}", "all_bronze")
+    + ","
+    + _GOLD
+)
+
+_START_DAY = r"""CASE WHEN regexp_full_match(r.DATA_INICIO, '\d{2}-\d{2}-\d{4} \d{1,2}:\d{2}')
+     THEN strftime(try_strptime(r.DATA_INICIO, '%m-%d-%Y %H:%M'), '%Y-%m-%d') END"""
+
+# Gold rows of the days that landed rides touch, the NULL day included.
+RIDES_GOLD_UPSERT_DAYS_SQL = (
+    "SELECT * FROM ("
+    + RIDES_GOLD_AFTER_LANDING_SQL
+    + ") g WHERE EXISTS (WITH "
+    + _RECORDS
+    + " SELECT 1 FROM records r WHERE "
+    + _START_DAY
+    + " IS NOT DISTINCT FROM g.DT_REFE)"
+)
+
+RIDE_FILE_AUDIT_SQL = (
+    "WITH "
+    + _RECORDS
+    + r""",
+lines AS (
+  SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS lines,
+         count(*) FILTER (WHERE line_no > 1 AND regexp_replace(line, '\r$', '') = '') AS blank_lines
+  FROM ride_landing_lines GROUP BY file_name),
+recs AS (
+  SELECT source_file AS file_name, count(*) AS records,
+         count(*) FILTER (WHERE field_count <> 7) AS bad_field_count,
+         count(*) FILTER (WHERE NOT coalesce(regexp_full_match(DATA_INICIO, '\d{2}-\d{2}-\d{4} \d{1,2}:\d{2}')
+                                     AND try_strptime(DATA_INICIO, '%m-%d-%Y %H:%M') IS NOT NULL, false)) AS bad_start,
+         count(*) FILTER (WHERE NOT coalesce(regexp_full_match(trim(DISTANCIA), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+                                     AND TRY_CAST(trim(DISTANCIA) AS DOUBLE) IS NOT NULL, false)) AS bad_distance
+  FROM records GROUP BY source_file)
+SELECT l.file_name, l.arrived_at, l.lines, coalesce(r.records, 0) AS records, l.blank_lines,
+       coalesce(r.bad_field_count, 0) AS bad_field_count, coalesce(r.bad_start, 0) AS bad_start,
+       coalesce(r.bad_distance, 0) AS bad_distance
+FROM lines l LEFT JOIN recs r ON l.file_name = r.file_name
+"""
+)
+
+RIDES_LATE_FILES_SQL = (
+    "WITH "
+    + _RECORDS
+    + r""",
+starts AS (
+  SELECT source_file AS file_name, arrived_at,
+         CASE WHEN regexp_full_match(DATA_INICIO, '\d{2}-\d{2}-\d{4} \d{1,2}:\d{2}')
+              THEN try_strptime(DATA_INICIO, '%m-%d-%Y %H:%M') END AS t
+  FROM records),
+per_file AS (
+  SELECT file_name, max(arrived_at) AS arrived_at, max(t) AS last_start,
+         count(DISTINCT CAST(t AS DATE)) AS days, strftime(min(t), '%Y-%m-%d') AS earliest_day
+  FROM starts WHERE t IS NOT NULL GROUP BY file_name)
+SELECT file_name, arrived_at, last_start,
+       CAST(floor((epoch_us(CAST(arrived_at AS TIMESTAMP)) - epoch_us(last_start)) / 86400000000.0) AS BIGINT) AS lag_days,
+       days, earliest_day
+FROM per_file
+WHERE floor((epoch_us(CAST(arrived_at AS TIMESTAMP)) - epoch_us(last_start)) / 86400000000.0) > 7
+"""
+)
