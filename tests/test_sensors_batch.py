@@ -60,3 +60,20 @@ QUALITY_CASES = [
 def test_quality_matches_reference_sql(spark, request, folder, job, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, statement)
+
+
+STREAM_CASES = [
+    (jobs.sensor_silver_daily_export, sql.SENSOR_SILVER_DAILY_EXPORT_SQL),
+    (pipes.sensor_stream_dedup, sql.SENSOR_STREAM_DEDUP_SQL),
+    (pipes.sensor_latest_state_upsert, sql.SENSOR_LATEST_STATE_UPSERT_SQL),
+    (jobs.sensor_ewma, sql.SENSOR_EWMA_SQL),
+    (jobs.sensor_temperature_forecast, sql.SENSOR_TEMPERATURE_FORECAST_SQL),
+    (jobs.sensor_payload_field_report, sql.SENSOR_PAYLOAD_FIELD_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_state_and_export_match_reference_sql(spark, request, folder, job, statement):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), data_dir, statement)

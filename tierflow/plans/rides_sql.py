@@ -374,3 +374,25 @@ FROM per_file
 WHERE floor((epoch_us(CAST(arrived_at AS TIMESTAMP)) - epoch_us(last_start)) / 86400000000.0) > 7
 """
 )
+
+STAGE_ROUTES_SQL = (
+    "WITH validated AS ("
+    + RIDES_SILVER_VALIDATED_SQL
+    + """)
+SELECT DATA_INICIO AS DT_REFE, lower(trim(LOCAL_INICIO)) AS start_place, lower(trim(LOCAL_FIM)) AS end_place, DISTANCIA
+FROM validated WHERE len(failed_rules) = 0
+"""
+)
+
+LAYER_DAY_COUNTS_SQL = (
+    "WITH "
+    + _SILVER.replace("{source}", "ride_bronze")
+    + """,
+r AS (SELECT DATA_INICIO AS day, count(*) AS ride_records FROM silver GROUP BY DATA_INICIO),
+s AS (SELECT CAST(CAST("timestamp" AS DATE) AS VARCHAR) AS day, count(*) AS sensor_messages
+      FROM sensor_messages GROUP BY 1)
+SELECT coalesce(r.day, s.day) AS day, coalesce(ride_records, 0) AS ride_records,
+       coalesce(sensor_messages, 0) AS sensor_messages
+FROM r FULL OUTER JOIN s ON r.day = s.day
+"""
+)

@@ -360,3 +360,98 @@ FROM checked c LEFT JOIN kept_per_day k ON CAST(c."timestamp" AS DATE) = k.day
 GROUP BY 1
 """
 )
+
+SENSOR_SILVER_DAILY_EXPORT_SQL = (
+    "WITH " + TYPED_CTE + "\nSELECT *, CAST(event_time AS DATE) AS day FROM typed"
+)
+
+SENSOR_STREAM_DEDUP_SQL = "SELECT DISTINCT topic, key, value FROM sensor_messages WHERE value IS NOT NULL"
+
+SENSOR_LATEST_STATE_UPSERT_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """
+SELECT sensor_id, event_time, "timestamp", "partition", "offset", location, temperature, humidity, lat, lon
+FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC, "timestamp" DESC, "partition" DESC,
+                                                          "offset" DESC) = 1
+"""
+)
+
+SENSOR_EWMA_SQL = (
+    "WITH RECURSIVE "
+    + _DISTINCT_TYPED
+    + """,
+rows_ AS (
+  SELECT sensor_id, event_time, "partition", "offset", temperature,
+         row_number() OVER (PARTITION BY sensor_id ORDER BY event_time, "timestamp", "partition", "offset") AS rn
+  FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL
+               AND NOT isnan(temperature) AND NOT isinf(temperature)),
+smoothed AS (
+  SELECT sensor_id, event_time, "partition", "offset", temperature, rn, temperature AS ewma FROM rows_ WHERE rn = 1
+  UNION ALL
+  SELECT r.sensor_id, r.event_time, r."partition", r."offset", r.temperature, r.rn, 0.2 * r.temperature + 0.8 * s.ewma
+  FROM smoothed s JOIN rows_ r ON r.sensor_id = s.sensor_id AND r.rn = s.rn + 1)
+SELECT sensor_id, event_time, "partition", "offset", temperature, ewma FROM smoothed
+"""
+)
+
+SENSOR_TEMPERATURE_FORECAST_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """,
+hourly AS (
+  SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, avg(temperature) AS temperature
+  FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL
+               AND NOT isnan(temperature) AND NOT isinf(temperature)
+  GROUP BY 1, 2),
+latest AS (SELECT sensor_id, max(hour_start) AS last_hour FROM hourly GROUP BY sensor_id),
+recent AS (
+  SELECT h.sensor_id, h.hour_start, h.temperature, l.last_hour,
+         (epoch(h.hour_start) - epoch(l.last_hour)) / 3600.0 AS x
+  FROM hourly h JOIN latest l USING (sensor_id)
+  WHERE h.hour_start > l.last_hour - INTERVAL 24 HOUR),
+fit AS (
+  SELECT sensor_id, max(last_hour) AS last_hour, count(*) AS hours_used,
+         regr_slope(temperature, x) AS slope_per_hour, regr_intercept(temperature, x) AS intercept,
+         avg(temperature) AS mean
+  FROM recent GROUP BY sensor_id)
+SELECT sensor_id, last_hour, last_hour + INTERVAL 1 HOUR AS forecast_hour,
+       CASE WHEN slope_per_hour IS NOT NULL THEN intercept + slope_per_hour ELSE mean END AS forecast_temperature,
+       hours_used, slope_per_hour
+FROM fit
+"""
+)
+
+SENSOR_PAYLOAD_FIELD_REPORT_SQL = r"""
+WITH decoded AS (SELECT try(decode(value)) AS txt FROM sensor_messages),
+masked AS (SELECT regexp_replace(txt, '(:\s*-?)NaN(\s*[,}])', '\1"__nan__"\2', 'g') AS mtxt FROM decoded),
+objects AS (SELECT CAST(mtxt AS JSON) AS j FROM masked
+            WHERE mtxt IS NOT NULL AND json_valid(mtxt) AND json_type(CAST(mtxt AS JSON)) = 'OBJECT'),
+members AS (
+  SELECT e.key AS member,
+         CASE WHEN e.type = 'VARCHAR' AND e.value->>'$' = '__nan__' THEN 'number'
+              WHEN e.type = 'VARCHAR' THEN 'string'
+              WHEN e.type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number'
+              WHEN e.type = 'BOOLEAN' THEN 'boolean'
+              WHEN e.type = 'NULL' THEN 'null'
+              WHEN e.type = 'OBJECT' THEN 'object'
+              WHEN e.type = 'ARRAY' THEN 'array' END AS json_type
+  FROM objects, json_each(objects.j) AS e)
+SELECT member, json_type, count(*) AS messages,
+       member IN ('sensor_id', 'device_id', 'location', 'ts', 'temperature', 'humidity', 'lat', 'lon') AS declared
+FROM members GROUP BY member, json_type
+"""
+
+SENSOR_WINDOWED_STATS_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """
+SELECT sensor_id, time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, event_time) + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS readings,
+       avg(temperature) FILTER (WHERE NOT isnan(temperature)) AS mean_temperature,
+       avg(humidity) FILTER (WHERE NOT isnan(humidity)) AS mean_humidity
+FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+)
