@@ -42,9 +42,6 @@ PAYLOAD_SCHEMA = T.StructType(
 PAYLOAD_FIELDS = tuple(f.name for f in PAYLOAD_SCHEMA.fields)
 MEASUREMENTS = ("temperature", "humidity", "lat", "lon")
 
-# Silver: the envelope without ``value``, then the flattened payload.
-SILVER_COLUMNS = ("key", "topic", "partition", "offset", "timestamp", "timestampType") + PAYLOAD_FIELDS
-
 # Payload time: ISO-8601 with 'T', optional 1-6 fraction digits and a zone.
 _EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 _EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -67,7 +64,12 @@ def parse_payload(value: Column) -> Column:
     object give NULL in every field. (Use ``number_field`` on the measurement
     fields to also reject quoted "NaN"/"Infinity" text.)
     """
-    return F.from_json(payload_text(value), PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return parse_payload_text(payload_text(value))
+
+
+def parse_payload_text(text: Column) -> Column:
+    """``parse_payload`` for payload text already decoded by ``payload_text``."""
+    return F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
 def quoted_member(text: Column, name: str) -> Column:

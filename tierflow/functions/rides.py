@@ -23,17 +23,6 @@ RIDE_COLUMNS = (
     "PROPOSITO",
 )
 
-# Silver keeps the same columns but moves the distance to third place.
-SILVER_COLUMNS = (
-    "DATA_INICIO",
-    "DATA_FIM",
-    "DISTANCIA",
-    "CATEGORIA",
-    "LOCAL_INICIO",
-    "LOCAL_FIM",
-    "PROPOSITO",
-)
-
 RIDE_HEADER = ";".join(RIDE_COLUMNS)
 
 _RIDE_TIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{1,2}):(\d{2})$"

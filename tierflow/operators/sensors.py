@@ -26,6 +26,7 @@ from tierflow.functions.payload import (
     number_field,
     parse_event_time,
     parse_payload,
+    parse_payload_text,
     payload_text,
 )
 from tierflow.functions.text import normalize_location
@@ -45,22 +46,6 @@ NORMAL_RANGES = {
     "lon": LON_RANGE,
 }
 
-TYPED_COLUMNS = (
-    "key_text",
-    "topic",
-    "partition",
-    "offset",
-    "timestamp",
-    "sensor_id",
-    "device_id",
-    "location",
-    "event_time",
-    "temperature",
-    "humidity",
-    "lat",
-    "lon",
-)
-
 # One bucket of event time per hour keeps every ordered window task to one
 # hour of one sensor.
 HOUR_MICROS = 3_600_000_000
@@ -102,7 +87,7 @@ def bronze_to_silver(messages: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         "timestampType",
-        parsed_once(F.struct(text.alias("text"), parse_payload(F.col("value")).alias("p"))).alias("_t"),
+        parsed_once(F.struct(text.alias("text"), parse_payload_text(text).alias("p"))).alias("_t"),
     )
     fields = [
         number_field(F.col(f"_t.p.{f}"), F.col("_t.text"), f).alias(f) if f in MEASUREMENTS else F.col(f"_t.p.{f}").alias(f)
