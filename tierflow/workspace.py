@@ -22,17 +22,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster session without ``spark.checkpoint.dir`` is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions have no local SparkContext; the
+        # server's configuration is all there is.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    root = configured or context.getCheckpointDir()
     if root:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tierflow-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 
