@@ -8,6 +8,7 @@ sits near a bucket edge.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -15,7 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.operators import sequence
+from tierflow.operators import sensors, sequence
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,16 @@ def test_previous_and_carried_values(frame, rows, width):
             if p is None or t - p > 20:
                 current = t
             assert got_start[(key, t)] == current
+
+
+def test_sessions_and_silences_with_repeated_times(spark):
+    # Made-up readings: repeated times on both sides of a long silence, tiny buckets.
+    base = dt.datetime(2025, 6, 2, 0, 0, 0)
+    seconds = [0, 0, 4000, 4000, 4000, 4100, 9000]
+    rows = [("s", base + dt.timedelta(seconds=x), float(i)) for i, x in enumerate(seconds)]
+    typed = spark.createDataFrame(rows, "sensor_id string, event_time timestamp, temperature double")
+    for width in (60_000_000, 3_600_000_000):
+        got = sorted((r.session_start, r.readings) for r in sensors.sessions(typed, width=width).collect())
+        assert got == [(base, 2), (base + dt.timedelta(seconds=4000), 4), (base + dt.timedelta(seconds=9000), 1)]
+        gaps = sorted((r.silent_from, r.silent_seconds) for r in sensors.silence_periods(typed, width=width).collect())
+        assert gaps == [(base, 4000), (base + dt.timedelta(seconds=4100), 4900)]

@@ -299,12 +299,16 @@ def out_of_range_alerts(typed_rows: DataFrame) -> DataFrame:
 
 
 def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int = HOUR_MICROS) -> DataFrame:
-    """Gaps of more than ``min_seconds`` between a sensor's consecutive distinct times."""
-    times = typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
+    """Gaps of more than ``min_seconds`` between a sensor's consecutive distinct times.
+
+    Repeated readings at one time are consecutive rows with a zero gap, so each
+    silence is reported once.
+    """
+    rows = typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "sensor_id", "event_time"
-    ).distinct()
+    )
     with_prev = sequence.with_previous(
-        times, ["sensor_id"], "event_time", F.unix_micros("event_time"), width, out="_prev"
+        rows, ["sensor_id"], "event_time", F.unix_micros("event_time"), width, out="_prev"
     )
     gap = F.unix_micros("event_time") - F.unix_micros("_prev")
     return with_prev.where(gap > min_seconds * 1_000_000).select(
@@ -318,28 +322,23 @@ def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int =
 def sessions(typed_rows: DataFrame, gap_seconds: int = 1800, width: int = HOUR_MICROS) -> DataFrame:
     """Activity sessions per sensor, split where readings are more than ``gap_seconds`` apart.
 
-    Session boundaries are found on distinct (sensor, time) pairs; every
-    reading then takes the latest session start at or before its time, and
-    sessions are ordinary groups aggregated with map-side combine.
+    A reading opens a session when it comes more than ``gap_seconds`` after
+    the previous reading of its sensor; every reading then takes the latest
+    opening time at or before its own, and sessions are ordinary groups
+    aggregated with map-side combine.
     """
-    rows = typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
-    times = rows.select("sensor_id", "event_time").distinct()
-    times = sequence.with_previous(times, ["sensor_id"], "event_time", F.unix_micros("event_time"), width, "_prev")
-    opens = F.col("_prev").isNull() | (
-        F.unix_micros("event_time") - F.unix_micros("_prev") > gap_seconds * 1_000_000
-    )
-    times = times.withColumn("_opens", F.when(opens, F.col("event_time")))
-    times = sequence.carry_latest(
-        times, ["sensor_id"], "event_time", F.unix_micros("event_time"), width, "_opens", "session_start"
-    ).select("sensor_id", "event_time", "session_start")
-    return (
-        rows.join(times, ["sensor_id", "event_time"])
-        .groupBy("sensor_id", "session_start")
-        .agg(
-            F.max("event_time").alias("session_end"),
-            F.count(F.lit(1)).alias("readings"),
-            F.avg(_not_nan(F.col("temperature"))).alias("mean_temperature"),
-        )
+    rows = typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "sensor_id", "event_time", "temperature"
+    )
+    micros = F.unix_micros("event_time")
+    rows = sequence.with_previous(rows, ["sensor_id"], "event_time", micros, width, "_prev")
+    opens = F.col("_prev").isNull() | (micros - F.unix_micros("_prev") > gap_seconds * 1_000_000)
+    rows = rows.withColumn("_opens", F.when(opens, F.col("event_time")))
+    rows = sequence.carry_latest(rows, ["sensor_id"], "event_time", micros, width, "_opens", "session_start")
+    return rows.groupBy("sensor_id", "session_start").agg(
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(_not_nan(F.col("temperature"))).alias("mean_temperature"),
     )
 
 

@@ -31,9 +31,10 @@ def with_previous(
 ) -> DataFrame:
     """Add ``out``: the value of ``order`` on the previous row of the same key.
 
-    ``df`` must hold at most one row per ``keys + [order]``. ``order_value``
-    is a numeric expression increasing with ``order`` (epoch micros of a
-    time, or an offset) used to form buckets ``width`` wide.
+    ``order_value`` is a numeric expression increasing with ``order`` (epoch
+    micros of a time, or an offset) used to form buckets ``width`` wide. Rows
+    tied on ``order`` are consecutive: the first of them sees the previous
+    distinct value, the others see the tied value itself.
     """
     keys = list(keys)
     b = df.withColumn("_bucket", _bucket_of(order_value, width))
@@ -63,11 +64,11 @@ def carry_latest(
 
     ``value`` must not decrease along ``order`` where it is set (for example
     the start time of the session a row opens), so the greatest value seen so
-    far is the latest one.
+    far is the latest one. Rows tied on ``order`` all see each other.
     """
     keys = list(keys)
     b = df.withColumn("_bucket", _bucket_of(order_value, width))
-    upto = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
+    upto = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     b = b.withColumn("_in_bucket", F.max(value).over(upto))
