@@ -137,24 +137,58 @@ def rolling_mean(
     )
 
 
+# Rows folded per vectorized step; (1 - alpha)^-64 stays far from overflow.
+_EWMA_CHUNK = 64
+
+
 def _local_ewma(alpha: float, keys: list[str], value: str):
-    """Per-partition pass: EWMA of each (key, bucket) run as if it began there."""
+    """Per-partition pass: EWMA of each (key, bucket) run as if it began there.
+
+    Partitions arrive sorted by key, bucket and order; a run may span Arrow
+    batches, so the last value and position of the current run are carried
+    from one batch to the next. Everything the executors run is defined in
+    here, so it ships by value with the task.
+    """
+    import numpy as np
     import pandas as pd
 
+    group_cols = [*keys, "_bucket"]
+    chunk_rows = _EWMA_CHUNK
+    d = 1.0 - alpha
+
+    def fold(x, start):
+        """EWMA of ``x`` continuing from ``start`` (None: ``x[0]`` starts it).
+
+        Vectorized in chunks: e_k = d^(k+1) * prev + alpha * d^k * cumsum(x_i * d^-i).
+        """
+        out = np.empty(len(x), dtype="float64")
+        prev = x[0] if start is None else start
+        for lo in range(0, len(x), chunk_rows):
+            chunk = x[lo : lo + chunk_rows]
+            k = np.arange(len(chunk), dtype="float64")
+            scale = np.power(d, k)
+            values = np.power(d, k + 1.0) * prev + alpha * scale * np.cumsum(chunk / scale)
+            out[lo : lo + len(chunk)] = values
+            prev = values[-1]
+        return out
+
     def run(batches):
-        current, last, position = None, 0.0, 0
+        current, last, position = None, None, 0
         for pdf in batches:
-            group = list(zip(*(pdf[k] for k in keys), pdf["_bucket"]))
+            if pdf.empty:
+                continue
             xs = pdf[value].to_numpy(dtype="float64")
-            local = [0.0] * len(xs)
-            pos = [0] * len(xs)
-            for i, (g, x) in enumerate(zip(group, xs)):
-                if g != current:
-                    current, last, position = g, x, 0
-                else:
-                    last = alpha * x + (1.0 - alpha) * last
-                position += 1
-                local[i], pos[i] = last, position
+            groups = list(pdf[group_cols].itertuples(index=False, name=None))
+            starts = [i for i in range(len(groups)) if i == 0 or groups[i] != groups[i - 1]]
+            local = np.empty(len(xs), dtype="float64")
+            pos = np.empty(len(xs), dtype="int64")
+            for j, lo in enumerate(starts):
+                hi = starts[j + 1] if j + 1 < len(starts) else len(xs)
+                if groups[lo] != current:
+                    current, last, position = groups[lo], None, 0
+                local[lo:hi] = fold(xs[lo:hi], last)
+                pos[lo:hi] = np.arange(position + 1, position + 1 + hi - lo)
+                last, position = local[hi - 1], position + hi - lo
             yield pdf.assign(_local=pd.Series(local, index=pdf.index), _k=pd.Series(pos, index=pdf.index))
 
     return run
