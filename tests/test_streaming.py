@@ -234,3 +234,17 @@ def test_windowed_stats_first_batch_equals_batch_windows(spark, sf001):
                 "readings", "mean_temperature", "mean_humidity")
     )
     assert_same_multiset(got.select(*want.columns).collect(), want.collect())
+
+
+def test_session_windows_match_batch_sessions_once_closed(spark, sf001):
+    got = {(r.sensor_id, r.session_start): tuple(r) for r in pipelines.sensor_session_windows_stream(spark, sf001).collect()}
+    typed = sensor_ops.silver_typed(spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet")))
+    want = {(r.sensor_id, r.session_start): r for r in sensor_ops.sessions(typed).collect()}
+    latest = typed.select(F.max("event_time")).first()[0]
+    closed_before = latest - dt.timedelta(hours=1, minutes=30)
+    for key, row in got.items():
+        batch = want[key]
+        assert (row[2], row[3]) == (batch.session_end, batch.readings)
+    for key, batch in want.items():
+        if batch.session_end < closed_before:
+            assert key in got
