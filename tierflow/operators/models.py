@@ -184,7 +184,7 @@ def temperature_forecast(typed_rows: DataFrame, history_hours: int = 24) -> Data
 _MAD_TO_SIGMA = 1.4826
 
 
-def anomaly_scores(typed_rows: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
+def anomaly_scores(typed_rows: DataFrame, threshold: float = 3.5, accuracy: int = 1_000) -> DataFrame:
     """Robust per-sensor anomaly score for every reading.
 
     The model of normal behaviour is, per sensor, the median and the median

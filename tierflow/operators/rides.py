@@ -420,12 +420,13 @@ def purpose_share(silver: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("rides") / F.sum("rides").over(per_category))
 
 
-def distance_quantiles(silver: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def distance_quantiles(silver: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile of distance per category class.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so
-    the hot category is summarized in every task before the shuffle; its
-    rank error is at most ``n / accuracy``.
+    the hot category is summarized in every task before the shuffle. Its rank
+    error is at most ``n / accuracy``: the default keeps it within 0.1% of the
+    rows while each group's sketch stays a few thousand entries.
     """
     rides = silver.where(_finite(F.col("DISTANCIA")))
     q = F.percentile_approx("DISTANCIA", [0.5, 0.9], accuracy)

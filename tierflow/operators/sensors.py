@@ -476,10 +476,11 @@ def temperature_histogram(typed_rows: DataFrame, bucket: float = 2.0) -> DataFra
     )
 
 
-def temperature_quantiles(typed_rows: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def temperature_quantiles(typed_rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 5th, 50th and 95th temperature percentiles per location.
 
-    Rank error is at most ``n / accuracy`` per location.
+    Rank error is at most ``n / accuracy`` per location (0.1% by default),
+    and the per-location sketches stay small however many locations there are.
     """
     q = F.percentile_approx("temperature", [0.05, 0.5, 0.95], accuracy)
     return (
