@@ -248,3 +248,20 @@ def test_session_windows_match_batch_sessions_once_closed(spark, sf001):
     for key, batch in want.items():
         if batch.session_end < closed_before:
             assert key in got
+
+
+def test_published_stream_reaches_silver(spark, ws):
+    # Made-up pending readings, including a NULL sensor id and a NaN temperature.
+    ddl = ("reading_id long, sensor_id string, device_id string, location string, ts string, "
+           "temperature double, humidity double, lat double, lon double")
+    rows = [(1, "7", "d1", "São Paulo", "2025-06-02T10:00:00Z", 21.5, 60.0, -23.5, -46.6),
+            (2, None, "d2", None, "soon", float("nan"), None, 0.0, 0.0)]
+    pending = ws.folder("pending")
+    spark.createDataFrame(rows, ddl).write.parquet(pending)
+    topic = ws.folder("topic")
+    stream = spark.readStream.schema(ddl).parquet(pending)
+    tables.finish(sensor_hops.publish_stream(stream, ws.checkpoint("publish"), topic="sensor-telemetry", folder=topic))
+    silver = sensor_ops.bronze_to_silver(tables.read_table(spark, topic, ENVELOPE_SCHEMA))
+    got = {r.offset: r for r in silver.collect()}
+    assert got[1].sensor_id == "7" and got[1].location == "São Paulo" and got[1].temperature == 21.5
+    assert got[2].sensor_id is None and got[2].ts == "soon" and got[2].temperature != got[2].temperature

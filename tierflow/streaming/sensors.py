@@ -155,8 +155,14 @@ def publish(readings: DataFrame, folder: str, topic: str, partitions: int = 12)
     keyed producer would choose it; offsets follow ``reading_id``. Returns
     the published messages.
     """
+    envelopes_of(readings, topic, partitions).write.mode("append").parquet(folder)
+    return readings.sparkSession.read.schema(ENVELOPE_SCHEMA).parquet(folder)
+
+
+def envelopes_of(readings: DataFrame, topic: str, partitions: int = 12) -> DataFrame:
+    """Readings as topic envelopes: key, JSON value, key-hashed partition, offset = reading_id."""
     messages = sensors.publish_messages(readings, topic)
-    envelopes = messages.select(
+    return messages.select(
         "key",
         "value",
         "topic",
@@ -165,8 +171,34 @@ def publish(readings: DataFrame, folder: str, topic: str, partitions: int = 12)
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    envelopes.write.mode("append").parquet(folder)
-    return envelopes.sparkSession.read.schema(ENVELOPE_SCHEMA).parquet(folder)
+
+
+def publish_stream(
+    readings: DataFrame,
+    checkpoint: str,
+    *,
+    topic: str,
+    folder: str | None = None,
+    servers: str | None = None,
+    options: dict[str, str] | None = None,
+    available_now: bool = True,
+):
+    """Publish a stream of readings as they arrive.
+
+    With ``servers`` the messages go to Kafka (at-least-once, as Kafka writes
+    are); otherwise they are appended exactly once to the offline topic folder.
+    """
+    envelopes = envelopes_of(readings, topic)
+    if servers:
+        writer = (
+            envelopes.select("key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .options(**(options or {})).option("checkpointLocation", checkpoint)
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+    return tables.append(envelopes, folder, checkpoint, available_now=available_now)
 
 
 def kafka_publish(messages: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
