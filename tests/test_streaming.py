@@ -144,9 +144,11 @@ def test_stage_runs_batch_and_stream_alike(spark, ws):
     spark.createDataFrame(rows, ddl).write.parquet(source)
     batch = Stage("silver", ws.table("batch"), ride_ops.bronze_to_silver, output_mode="overwrite")
     batch.run(spark.read.parquet(source))
-    stream = Stage("silver", ws.table("stream"), ride_ops.bronze_to_silver, checkpoint=ws.checkpoint("stage"))
+    name = f"stage_silver_{uuid.uuid4().hex[:8]}"
+    stream = Stage("silver", ws.table("stream"), ride_ops.bronze_to_silver, checkpoint=ws.checkpoint("stage"), name=name)
     stream.run(spark.readStream.schema(ddl).parquet(source))
     assert Counter(map(tuple, batch.read(spark).collect())) == Counter(map(tuple, stream.read(spark).collect()))
+    assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n == len(rows)
     with pytest.raises(ValueError):
         Stage("silver", ws.table("x"), ride_ops.bronze_to_silver).run(spark.readStream.schema(ddl).parquet(source))
 
