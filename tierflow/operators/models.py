@@ -13,7 +13,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.rides import parse_distance, parse_ride_time, ride_day
@@ -155,8 +155,10 @@ def temperature_forecast(typed_rows: DataFrame, history_hours: int = 24) -> Data
     one hour after that. With a single hour the forecast is that hour's mean.
     """
     hourly = hourly_temperature(typed_rows).withColumn("_h", F.unix_seconds("hour_start") / 3600.0)
-    latest = hourly.groupBy("sensor_id").agg(F.max("_h").alias("_last"))
-    recent = join_per_key(hourly, latest, ["sensor_id"]).where(F.col("_h") > F.col("_last") - history_hours)
+    # The window sees one row per sensor and hour (the hourly means), so even
+    # the busiest sensor contributes only as many rows as it has hours.
+    latest = F.max("_h").over(Window.partitionBy("sensor_id"))
+    recent = hourly.withColumn("_last", latest).where(F.col("_h") > F.col("_last") - history_hours)
     x = F.col("_h") - F.col("_last")
     fit = recent.groupBy("sensor_id").agg(
         F.max("hour_start").alias("last_hour"),
