@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tierflow.functions.payload import encode_reading, is_json_object, parse_event_time, parse_payload
 from tierflow.functions.rides import parse_distance, parse_ride_time, ride_day
 from tierflow.functions.text import category_class, normalize_label, normalize_location, normalize_place
+from tierflow.operators import sensors
 
 
 def _one_column(spark, values, ddl="v string"):
@@ -168,8 +172,6 @@ def test_encoding_round_trips_exactly(spark):
 
 
 def test_quoted_special_numbers_are_text(spark):
-    from tierflow.operators import sensors
-
     # Made-up payloads: numbers given as the strings "NaN" and "Infinity".
     rows = [(bytearray(b"1"), bytearray(b'{"sensor_id": "1", "temperature": "NaN", "humidity": "Infinity", "lat": NaN}'),
              "t", 0, 1, None, 0)]
@@ -178,3 +180,31 @@ def test_quoted_special_numbers_are_text(spark):
     assert silver.temperature is None and silver.humidity is None and math.isnan(silver.lat)
     checked = sensors.quality_split(df).first()
     assert "payload" in checked.reasons and checked.temperature is None
+
+
+def _reference_fold(text):
+    """Trim spaces, lower-case, decompose (NFD) and drop nonspacing marks."""
+    decomposed = unicodedata.normalize("NFD", text.strip(" ").lower())
+    folded = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
+    return folded or None
+
+
+def test_label_folding_matches_unicode_decomposition(spark):
+    letters = "".join(
+        chr(cp) for cp in list(range(0x41, 0x5B)) + list(range(0xC0, 0x180)) + list(range(0x386, 0x3CF))
+        if unicodedata.category(chr(cp)).startswith("L") and chr(cp).lower().upper() == chr(cp).upper()
+        and len(chr(cp).lower()) == 1
+    )
+    marks = "".join(chr(cp) for cp in (0x300, 0x301, 0x302, 0x303, 0x308, 0x327))
+    alphabet = st.sampled_from(list(letters + marks + "  "))
+    samples = []
+
+    @settings(max_examples=300, derandomize=True)
+    @given(st.text(alphabet=alphabet, max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in samples], "v string").select("v", normalize_label(F.col("v")).alias("n"))
+    for r in df.collect():
+        assert r.n == _reference_fold(r.v), repr(r.v)

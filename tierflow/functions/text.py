@@ -12,28 +12,29 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin letters with diacritics live in these blocks: Latin-1 Supplement,
-# Latin Extended-A/B and Latin Extended Additional.
-_LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
+# Precomposed characters are looked up in the Basic Multilingual Plane.
+_PLANE = range(0x00C0, 0x10000)
 
 
 def _accent_table() -> tuple[str, str]:
-    """Map every precomposed Latin letter to its base letter.
+    """Map every precomposed letter to its base letter.
 
     The table is derived from Unicode canonical decomposition (NFD): a
-    letter qualifies when it decomposes into one base character followed by
-    nonspacing marks only. Letters such as 'ß' or 'ø' have no canonical
-    decomposition and stay as they are, exactly as NFD leaves them.
+    character qualifies when it decomposes into one base character followed
+    by nonspacing marks only (Latin, Greek, Cyrillic and other accented
+    letters). Letters such as 'ß' or 'ø' have no canonical decomposition and
+    stay as they are, exactly as NFD leaves them.
     """
     src, dst = [], []
-    for block in _LATIN_BLOCKS:
-        for cp in block:
-            decomposed = unicodedata.normalize("NFD", chr(cp))
-            if len(decomposed) < 2 or unicodedata.category(decomposed[0]) == "Mn":
-                continue
-            if all(unicodedata.category(m) == "Mn" for m in decomposed[1:]):
-                src.append(chr(cp))
-                dst.append(decomposed[0])
+    for cp in _PLANE:
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        decomposed = unicodedata.normalize("NFD", chr(cp))
+        if len(decomposed) < 2 or unicodedata.category(decomposed[0]) == "Mn":
+            continue
+        if all(unicodedata.category(m) == "Mn" for m in decomposed[1:]):
+            src.append(chr(cp))
+            dst.append(decomposed[0])
     return "".join(src), "".join(dst)
 
 
