@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import re
 import unicodedata
 
 from hypothesis import given, settings
@@ -208,3 +210,36 @@ def test_label_folding_matches_unicode_decomposition(spark):
     df = spark.createDataFrame([(t,) for t in samples], "v string").select("v", normalize_label(F.col("v")).alias("n"))
     for r in df.collect():
         assert r.n == _reference_fold(r.v), repr(r.v)
+
+
+def _reference_ride_time(text):
+    match = re.fullmatch(r"(\d{2})-(\d{2})-(\d{4}) (\d{1,2}):(\d{2})", text or "")
+    if not match:
+        return None
+    month, day, year, hour, minute = (int(g) for g in match.groups())
+    try:
+        return dt.datetime(year, month, day, hour, minute).strftime("%Y-%m-%d %H:%M")
+    except ValueError:
+        return None
+
+
+def test_ride_time_matches_calendar_rules(spark):
+    samples = []
+    fields = st.tuples(
+        st.integers(0, 14), st.integers(0, 33), st.integers(1999, 2101), st.integers(0, 25), st.integers(0, 61),
+        st.booleans(), st.sampled_from(["", " ", "x", ":00"]),
+    )
+
+    @settings(max_examples=400, derandomize=True)
+    @given(fields)
+    def collect(parts):
+        month, day, year, hour, minute, pad_hour, tail = parts
+        hour_text = f"{hour:02d}" if pad_hour else str(hour)
+        samples.append(f"{month:02d}-{day:02d}-{year:04d} {hour_text}:{minute:02d}{tail}")
+
+    collect()
+    df = _one_column(spark, samples).select(
+        "v", F.date_format(parse_ride_time(F.col("v")), "yyyy-MM-dd HH:mm").alias("t")
+    )
+    for r in df.collect():
+        assert r.t == _reference_ride_time(r.v), r.v
