@@ -78,3 +78,9 @@ def test_line_reader_matches_reference_split(spark, sf001):
         "source_file",
     )
     assert_same_rows(records, sf001, sql.RIDES_LANDED_RECORDS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_bronze_file_summary_matches_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(jobs.rides_bronze_file_summary(spark, data_dir), data_dir, sql.RIDES_BRONZE_FILE_SUMMARY_SQL)

@@ -77,3 +77,9 @@ STREAM_CASES = [
 def test_state_and_export_match_reference_sql(spark, request, folder, job, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, statement)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_device_health_matches_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(jobs.sensor_device_health(spark, data_dir), data_dir, sql.SENSOR_DEVICE_HEALTH_SQL)

@@ -485,3 +485,25 @@ def place_components(silver: DataFrame) -> DataFrame:
     )
     links = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     return connected_components(nodes, links).withColumnRenamed("node", "place")
+
+
+def bronze_file_summary(bronze: DataFrame) -> DataFrame:
+    """Per ingested file: rows, distinct and repeated rides, start-day span, unparsed starts.
+
+    Rides are compared on their seven raw columns, NULL equal to NULL, by
+    grouping on them first (a plain distinct count would skip rows holding a
+    NULL); the second aggregation is then per file over those groups.
+    """
+    per_ride = bronze.groupBy("source_file", *RIDE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("ingested_at").alias("_ingested")
+    )
+    day = ride_day(parse_ride_time(F.col("DATA_INICIO")))
+    return per_ride.groupBy("source_file").agg(
+        F.max("_ingested").alias("ingested_at"),
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rides"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.coalesce(F.sum(F.when(day.isNull(), F.col("_n"))), F.lit(0)).alias("unparsed_starts"),
+    )

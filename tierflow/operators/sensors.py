@@ -627,3 +627,43 @@ def publish_messages(readings: DataFrame, topic: str) -> DataFrame:
         F.lit(topic).alias("topic"),
         F.col("reading_id").alias("offset"),
     )
+
+
+# Device members some sensors add to the payload beside the declared fields.
+DEVICE_SCHEMA = T.StructType([T.StructField("battery", T.DoubleType()), T.StructField("fw", T.StringType())])
+
+
+def device_health(messages: DataFrame) -> DataFrame:
+    """Battery and firmware per sensor, from the optional ``battery`` and ``fw`` members.
+
+    Sensors id as in typed silver (payload id, else key text). Per sensor:
+    messages, messages reporting a battery level, the lowest and the latest
+    level, how many firmware versions were seen and the latest one. "Latest"
+    follows message time, then partition and offset. One parse per message;
+    aggregation with map-side combine.
+    """
+    text = payload_text(F.col("value"))
+    parsed = messages.select(
+        "key", "partition", "offset", "timestamp",
+        parsed_once(
+            F.struct(
+                parse_payload_text(text).alias("p"),
+                F.from_json(text, DEVICE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}).alias("d"),
+            )
+        ).alias("_t"),
+    )
+    rows = parsed.select(
+        F.coalesce(F.col("_t.p.sensor_id"), F.col("key").cast("string")).alias("sensor_id"),
+        F.struct("timestamp", "partition", "offset").alias("_order"),
+        F.col("_t.d.battery").alias("battery"),
+        F.col("_t.d.fw").alias("fw"),
+    ).where(F.col("sensor_id").isNotNull())
+    battery = F.when(~F.isnan("battery"), F.col("battery"))
+    return rows.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(battery).alias("battery_reports"),
+        F.min(battery).alias("min_battery"),
+        F.max_by(battery, F.when(battery.isNotNull(), F.col("_order"))).alias("latest_battery"),
+        F.count_distinct("fw").alias("firmware_versions"),
+        F.max_by("fw", F.when(F.col("fw").isNotNull(), F.col("_order"))).alias("latest_fw"),
+    )

@@ -115,6 +115,11 @@ def rides_purpose_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.purpose_predictions(ride_bronze(spark, data_dir))
 
 
+def rides_bronze_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingested file: rows, repeated rides and the span of start days."""
+    return rides.bronze_file_summary(ride_bronze(spark, data_dir))
+
+
 def ride_file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.header_check(ride_landing_lines(spark, data_dir))
 

@@ -396,3 +396,18 @@ SELECT coalesce(r.day, s.day) AS day, coalesce(ride_records, 0) AS ride_records,
 FROM r FULL OUTER JOIN s ON r.day = s.day
 """
 )
+
+RIDES_BRONZE_FILE_SUMMARY_SQL = (
+    "WITH "
+    + _TIMED
+    + f""",
+per_ride AS (
+  SELECT source_file, {_RIDE_COLUMN_LIST}, count(*) AS n, max(ingested_at) AS ingested,
+         strftime(any_value(t_start), '%Y-%m-%d') AS day
+  FROM timed GROUP BY ALL)
+SELECT source_file, max(ingested) AS ingested_at, sum(n) AS rows, count(*) AS distinct_rides,
+       sum(n) - count(*) AS repeated_rows, min(day) AS first_day, max(day) AS last_day,
+       coalesce(sum(n) FILTER (WHERE day IS NULL), 0) AS unparsed_starts
+FROM per_ride GROUP BY source_file
+"""
+)

@@ -167,3 +167,8 @@ def sensor_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust unsupervised anomaly score for every reading."""
     rows = sensors.silver_typed(sensors.distinct_envelopes(sensor_messages(spark, data_dir)))
     return models.anomaly_scores(rows)
+
+
+def sensor_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery and firmware state per sensor from the optional device members."""
+    return sensors.device_health(sensor_messages(spark, data_dir))

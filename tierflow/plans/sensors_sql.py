@@ -455,3 +455,23 @@ SELECT sensor_id, time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
 FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
 """
 )
+
+SENSOR_DEVICE_HEALTH_SQL = (
+    "WITH "
+    + SILVER_CTE
+    + """,
+device AS (
+  SELECT coalesce(sensor_id, try(decode(key))) AS sensor_id, "timestamp", "partition", "offset",
+         CASE WHEN json_type(j, '$.battery') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+              THEN CAST(j->>'$.battery' AS DOUBLE) END AS battery,
+         CASE json_type(j, '$.fw') WHEN 'VARCHAR' THEN j->>'$.fw' WHEN 'NULL' THEN NULL
+              ELSE CAST(json_extract(j, '$.fw') AS VARCHAR) END AS fw
+  FROM fields)
+SELECT sensor_id, count(*) AS messages, count(battery) AS battery_reports, min(battery) AS min_battery,
+       arg_max(battery, struct_pack(t := "timestamp", p := "partition", o := "offset")) FILTER (WHERE battery IS NOT NULL)
+         AS latest_battery,
+       count(DISTINCT fw) AS firmware_versions,
+       arg_max(fw, struct_pack(t := "timestamp", p := "partition", o := "offset")) FILTER (WHERE fw IS NOT NULL) AS latest_fw
+FROM device WHERE sensor_id IS NOT NULL GROUP BY sensor_id
+"""
+)
