@@ -190,7 +190,7 @@ def test_stream_dedup_and_latest_state(spark, ws):
     latest_table, latest_cp = ws.table("latest"), ws.checkpoint("latest")
     silver = sensor_ops.bronze_to_silver(sensor_hops.topic_stream(spark, source, max_files_per_trigger=1))
     tables.finish(sensor_hops.latest_state_hop(spark, silver, latest_table, latest_cp))
-    latest = {r.sensor_id: r.temperature for r in sensor_hops.read_latest(spark, latest_table).collect()}
+    latest = {r.sensor_id: r.temperature for r in tables.read_latest(spark, latest_table).collect()}
     assert latest == {"1": 21.0, "2": 19.0}
 
 
@@ -218,7 +218,7 @@ def test_hourly_stats_stream_equals_batch(spark, ws, sf001):
     for part in (early, late):
         part.write.mode("append").parquet(topic)
         tables.finish(sensor_hops.hourly_stats_hop(spark, source, table, cp))
-    got = sensor_hops.read_latest(spark, table)
+    got = tables.read_latest(spark, table)
     want = sensor_ops.hourly_stats(sensor_ops.silver_typed(messages))
     assert_same_multiset(got.select(*want.columns).collect(), want.collect())
 

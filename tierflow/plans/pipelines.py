@@ -247,7 +247,7 @@ def sensor_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = sensor_hops.topic_stream(spark, _source(data_dir), max_files_per_trigger=1)
     query = sensor_hops.latest_state_hop(spark, sensor_ops.bronze_to_silver(silver), ws.table("latest"), ws.checkpoint("latest"))
     tables.finish(query)
-    return sensor_hops.read_latest(spark, ws.table("latest")).select(*sensor_hops.LATEST_COLUMNS)
+    return tables.read_latest(spark, ws.table("latest")).select(*sensor_hops.LATEST_COLUMNS)
 
 
 def sensor_windowed_stats_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def sensor_windowed_stats_watermark(spark: SparkSession, data_dir: str) -> DataF
     writer = sensor_hops.upsert_by_keys(spark, ws.table("windows"), ("sensor_id", "window_start"))
     query = tables.replace_each_batch(stats, writer, ws.checkpoint("windows"), output_mode="update")
     tables.finish(query)
-    return sensor_hops.read_latest(spark, ws.table("windows"))
+    return tables.read_latest(spark, ws.table("windows"))
 
 
 def sensor_session_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,4 +281,4 @@ def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = sensor_hops.TopicSource(topic=DEFAULT_TOPIC, folder=topic_files(data_dir), max_offsets_per_trigger=None)
     query = sensor_hops.hourly_stats_hop(spark, source, ws.table("hourly"), ws.checkpoint("hourly"))
     tables.finish(query)
-    return sensor_hops.read_latest(spark, ws.table("hourly"))
+    return tables.read_latest(spark, ws.table("hourly"))

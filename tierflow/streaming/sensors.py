@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -234,31 +233,6 @@ def _latest_per_sensor(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sensor_id").agg(best.alias("_b")).select("sensor_id", "_b.*").select(*LATEST_COLUMNS)
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """All versions of a versioned table, with their number in column ``v``."""
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-
-
-def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned table, optionally the newest older than ``before``.
-
-    Versions are partitions ``v=<epoch>``; the newest is chosen by a scalar
-    subquery over the partition values, so only its files are read.
-    """
-    versions = _versions(spark, table)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("v") < before)
-    newest = versions.select(F.max("v")).scalar()
-    return versions.where(F.col("v") == newest).drop("v")
-
-
 def merge_latest(spark: SparkSession, table: str):
     """A foreachBatch writer that merges a batch into the latest-state table.
 
@@ -270,11 +244,10 @@ def merge_latest(spark: SparkSession, table: str):
 
     def write(batch: DataFrame, epoch: int) -> None:
         rows = batch.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
-        current = read_latest(spark, table, before=epoch)
+        current = tables.read_latest(spark, table, before=epoch)
         if current is not None:
             rows = current.select(*LATEST_COLUMNS).unionByName(rows)
-        merged = _latest_per_sensor(rows)
-        merged.write.mode("overwrite").parquet(f"{table}/v={epoch}")
+        tables.write_version(_latest_per_sensor(rows), table, epoch)
 
     return write
 
@@ -338,11 +311,11 @@ def upsert_by_keys(spark: SparkSession, table: str, keys: tuple[str, ...]):
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        current = read_latest(spark, table, before=epoch)
+        current = tables.read_latest(spark, table, before=epoch)
         merged = batch
         if current is not None:
             merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{table}/v={epoch}")
+        tables.write_version(merged, table, epoch)
 
     return write
 

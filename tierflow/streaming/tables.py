@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -100,3 +101,41 @@ def drain(query: StreamingQuery) -> None:
     """Process everything available to a continuous query, then stop it."""
     query.processAllAvailable()
     query.stop()
+
+
+# ---------------------------------------------------------- versioned tables
+#
+# Tables that a stream replaces or merges after every micro-batch are kept as
+# versions: batch ``epoch`` writes the whole new state to ``<table>/v=<epoch>``
+# and readers take the newest version. A failed or replayed batch rewrites its
+# own version only, so readers always see a complete earlier version.
+
+
+def write_version(df: DataFrame, table: str, epoch: int) -> None:
+    """Write ``df`` as version ``epoch`` of ``table``."""
+    df.write.mode("overwrite").parquet(f"{table}/v={epoch}")
+
+
+def _versions(spark: SparkSession, table: str) -> DataFrame | None:
+    """All versions of a versioned table, with their number in column ``v``."""
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+
+
+def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest version of a versioned table, optionally the newest older than ``before``.
+
+    Versions are partitions ``v=<epoch>``; the newest is chosen by a scalar
+    subquery over the partition values, so only its files are read.
+    """
+    versions = _versions(spark, table)
+    if versions is None:
+        return None
+    if before is not None:
+        versions = versions.where(F.col("v") < before)
+    newest = versions.select(F.max("v")).scalar()
+    return versions.where(F.col("v") == newest).drop("v")
