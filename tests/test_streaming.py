@@ -267,3 +267,19 @@ def test_published_stream_reaches_silver(spark, ws):
     got = {r.offset: r for r in silver.collect()}
     assert got[1].sensor_id == "7" and got[1].location == "São Paulo" and got[1].temperature == 21.5
     assert got[2].sensor_id is None and got[2].ts == "soon" and got[2].temperature != got[2].temperature
+
+
+def test_sensor_layers_are_laid_out_by_day(spark, ws, sf001):
+    paths = sensor_hops.SensorPaths(
+        landing=ws.table("landing"), bronze=ws.table("bronze"), silver=ws.table("silver"),
+        landing_checkpoint=ws.checkpoint("landing"), bronze_checkpoint=ws.checkpoint("bronze"),
+        silver_checkpoint=ws.checkpoint("silver"),
+    )
+    source = sensor_hops.TopicSource(topic="sensor-telemetry", folder=pipelines.topic_files(sf001))
+    silver = sensor_hops.run_pipeline(spark, source, paths)
+    assert sensor_hops.DAY not in silver.columns
+    folders = {name for name in os.listdir(paths.silver) if name.startswith("day=")}
+    assert len(folders) > 1
+    one_day = spark.read.parquet(paths.silver).where(F.col("day") == F.lit("2025-06-10").cast("date"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan

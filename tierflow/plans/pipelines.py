@@ -224,7 +224,8 @@ def sensors_quality_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tables.finish(accepted)
     tables.finish(rejected)
-    return spark.read.parquet(ws.table("silver")).unionByName(spark.read.parquet(ws.table("quarantine")))
+    accepted_rows = spark.read.parquet(ws.table("silver")).drop(sensor_hops.DAY)
+    return accepted_rows.unionByName(spark.read.parquet(ws.table("quarantine")).drop(sensor_hops.DAY))
 
 
 def sensor_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.functions.payload import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from tierflow.functions.timeparts import utc_date
 from tierflow.operators import sensors
 from tierflow.streaming import tables
 
@@ -76,7 +77,7 @@ def topic_stream(spark: SparkSession, source: TopicSource, max_files_per_trigger
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source.folder).where(F.col("topic") == source.topic)
+    return reader.parquet(source.folder).select(*ENVELOPE_COLUMNS).where(F.col("topic") == source.topic)
 
 
 @dataclass(frozen=True)
@@ -91,22 +92,31 @@ class SensorPaths:
     silver_checkpoint: str
 
 
+# Sensor layer tables are laid out by UTC day of message time, so jobs that
+# read a range of days only list and read those folders.
+DAY = "day"
+
+
+def _by_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(DAY, utc_date(F.col("timestamp")))
+
+
 def land(spark: SparkSession, source: TopicSource, landing: str, checkpoint: str, available_now: bool = True):
     """Append every new topic message, unchanged, to the landing table."""
-    stream = topic_stream(spark, source).select(*ENVELOPE_COLUMNS)
-    return tables.append(stream, landing, checkpoint, available_now=available_now)
+    stream = _by_day(topic_stream(spark, source).select(*ENVELOPE_COLUMNS))
+    return tables.append(stream, landing, checkpoint, available_now=available_now, partition_by=(DAY,))
 
 
 def copy_to_bronze(spark: SparkSession, landing: str, bronze: str, checkpoint: str, available_now: bool = True):
     """Copy landing rows unchanged to bronze, so raw messages can be replayed."""
-    stream = tables.stream_table(spark, landing, ENVELOPE_SCHEMA)
-    return tables.append(stream, bronze, checkpoint, available_now=available_now)
+    stream = _by_day(tables.stream_table(spark, landing, ENVELOPE_SCHEMA))
+    return tables.append(stream, bronze, checkpoint, available_now=available_now, partition_by=(DAY,))
 
 
 def parse_to_silver(spark: SparkSession, bronze: str, silver: str, checkpoint: str, available_now: bool = False):
     """Parse bronze payloads into silver; by default keeps running until stopped."""
-    stream = sensors.bronze_to_silver(tables.stream_table(spark, bronze, ENVELOPE_SCHEMA))
-    return tables.append(stream, silver, checkpoint, available_now=available_now)
+    stream = _by_day(sensors.bronze_to_silver(tables.stream_table(spark, bronze, ENVELOPE_SCHEMA)))
+    return tables.append(stream, silver, checkpoint, available_now=available_now, partition_by=(DAY,))
 
 
 def run_pipeline(spark: SparkSession, source: TopicSource, paths: SensorPaths) -> DataFrame:
@@ -138,12 +148,12 @@ def quality_hop(
     available_now: bool = True,
 ):
     """Accepted rows to silver, rejected rows (raw value and reasons) to quarantine."""
-    checked = sensors.quality_split(envelopes)
+    checked = _by_day(sensors.quality_split(envelopes))
     accepted = checked.where(F.size("reasons") == 0)
     rejected = checked.where(F.size("reasons") > 0)
     return (
-        tables.append(accepted, silver, checkpoint, available_now=available_now),
-        tables.append(rejected, quarantine, quarantine_checkpoint, available_now=available_now),
+        tables.append(accepted, silver, checkpoint, available_now=available_now, partition_by=(DAY,)),
+        tables.append(rejected, quarantine, quarantine_checkpoint, available_now=available_now, partition_by=(DAY,)),
     )
 
 
@@ -218,7 +228,9 @@ def dedup_stream(spark: SparkSession, source: TopicSource, table: str, checkpoin
     """
     stream = topic_stream(spark, source).where(F.col("value").isNotNull())
     deduped = stream.dropDuplicates(["topic", "key", "value"])
-    return tables.append(deduped.select(*ENVELOPE_COLUMNS), table, checkpoint, available_now=available_now)
+    return tables.append(
+        _by_day(deduped.select(*ENVELOPE_COLUMNS)), table, checkpoint, available_now=available_now, partition_by=(DAY,)
+    )
 
 
 LATEST_COLUMNS = (

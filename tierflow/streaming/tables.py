@@ -21,9 +21,13 @@ from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Batch read of a layer table; an unwritten table reads as empty."""
+    """Batch read of a layer table's ``schema`` columns; an unwritten table reads as empty.
+
+    Partition columns of the folder (such as ``day``) are left out unless the
+    schema names them; filters on them still prune folders.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -31,11 +35,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a layer table: its existing rows first, then every later append."""
+    """Stream a layer table's ``schema`` columns: existing rows first, then every later append."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.fieldNames())
 
 
 def append(
@@ -44,13 +48,14 @@ def append(
     checkpoint: str,
     *,
     available_now: bool = True,
-    name: str | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Start appending ``stream`` to the table at ``path``.
 
     ``available_now`` processes the backlog present at start (in as many
     batches as the source limits allow) and then stops; otherwise the query
     keeps running on the default micro-batch trigger until stopped.
+    ``partition_by`` lays the table out in folders by those columns.
     """
     writer = (
         stream.writeStream.format("parquet")
@@ -58,8 +63,8 @@ def append(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
-    if name:
-        writer = writer.queryName(name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
