@@ -110,3 +110,9 @@ def test_sessions_and_silences_with_repeated_times(spark):
         assert got == [(base, 2), (base + dt.timedelta(seconds=4000), 4), (base + dt.timedelta(seconds=9000), 1)]
         gaps = sorted((r.silent_from, r.silent_seconds) for r in sensors.silence_periods(typed, width=width).collect())
         assert gaps == [(base, 4000), (base + dt.timedelta(seconds=4100), 4900)]
+
+
+def test_bucket_width_narrows_for_hot_keys(spark, frame):
+    assert sequence.bucket_width(frame, ["k"], F.col("t"), 1000, max_rows=10_000) == 1000
+    narrowed = sequence.bucket_width(frame, ["k"], F.col("t"), 1000, max_rows=60)
+    assert 1 <= narrowed < 1000

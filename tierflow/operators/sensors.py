@@ -46,8 +46,8 @@ NORMAL_RANGES = {
     "lon": LON_RANGE,
 }
 
-# One bucket of event time per hour keeps every ordered window task to one
-# hour of one sensor.
+# Ordered per-sensor work runs per sensor and bucket of event time: an hour by
+# default, narrower when one sensor's hour would be too big for one task.
 HOUR_MICROS = 3_600_000_000
 
 
@@ -298,7 +298,7 @@ def out_of_range_alerts(typed_rows: DataFrame) -> DataFrame:
     return exploded.where(F.col("reading").isNotNull() & (F.isnan("reading") | outside))
 
 
-def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int = HOUR_MICROS) -> DataFrame:
+def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int | None = None) -> DataFrame:
     """Gaps of more than ``min_seconds`` between a sensor's consecutive distinct times.
 
     Repeated readings at one time are consecutive rows with a zero gap, so each
@@ -307,9 +307,9 @@ def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int =
     rows = typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "sensor_id", "event_time"
     )
-    with_prev = sequence.with_previous(
-        rows, ["sensor_id"], "event_time", F.unix_micros("event_time"), width, out="_prev"
-    )
+    micros = F.unix_micros("event_time")
+    width = width or sequence.bucket_width(rows, ["sensor_id"], micros, HOUR_MICROS)
+    with_prev = sequence.with_previous(rows, ["sensor_id"], "event_time", micros, width, out="_prev")
     gap = F.unix_micros("event_time") - F.unix_micros("_prev")
     return with_prev.where(gap > min_seconds * 1_000_000).select(
         "sensor_id",
@@ -319,7 +319,7 @@ def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int =
     )
 
 
-def sessions(typed_rows: DataFrame, gap_seconds: int = 1800, width: int = HOUR_MICROS) -> DataFrame:
+def sessions(typed_rows: DataFrame, gap_seconds: int = 1800, width: int | None = None) -> DataFrame:
     """Activity sessions per sensor, split where readings are more than ``gap_seconds`` apart.
 
     A reading opens a session when it comes more than ``gap_seconds`` after
@@ -331,6 +331,7 @@ def sessions(typed_rows: DataFrame, gap_seconds: int = 1800, width: int = HOUR_M
         "sensor_id", "event_time", "temperature"
     )
     micros = F.unix_micros("event_time")
+    width = width or sequence.bucket_width(rows, ["sensor_id"], micros, HOUR_MICROS)
     rows = sequence.with_previous(rows, ["sensor_id"], "event_time", micros, width, "_prev")
     opens = F.col("_prev").isNull() | (micros - F.unix_micros("_prev") > gap_seconds * 1_000_000)
     rows = rows.withColumn("_opens", F.when(opens, F.col("event_time")))
@@ -352,9 +353,10 @@ def _ordered_readings(messages: DataFrame) -> DataFrame:
     ).select("sensor_id", "event_time", "timestamp", "partition", "offset", "temperature")
 
 
-def rolling_average(messages: DataFrame, rows: int = 10, width: int = HOUR_MICROS) -> DataFrame:
+def rolling_average(messages: DataFrame, rows: int = 10, width: int | None = None) -> DataFrame:
     """Per sensor, mean temperature of each reading and the ``rows - 1`` before it."""
     readings = _ordered_readings(messages)
+    width = width or sequence.bucket_width(readings, ["sensor_id"], F.unix_micros("event_time"), HOUR_MICROS)
     rolled = sequence.rolling_mean(
         readings, ["sensor_id"], _READING_ORDER, F.unix_micros("event_time"), width, "temperature", rows
     )
@@ -364,9 +366,10 @@ def rolling_average(messages: DataFrame, rows: int = 10, width: int = HOUR_MICRO
     )
 
 
-def temperature_ewma(messages: DataFrame, alpha: float = 0.2, width: int = HOUR_MICROS) -> DataFrame:
+def temperature_ewma(messages: DataFrame, alpha: float = 0.2, width: int | None = None) -> DataFrame:
     """Per sensor, exponentially weighted moving average of temperature."""
     readings = _ordered_readings(messages)
+    width = width or sequence.bucket_width(readings, ["sensor_id"], F.unix_micros("event_time"), HOUR_MICROS)
     smoothed = sequence.ewma(
         readings, ["sensor_id"], _READING_ORDER, F.unix_micros("event_time"), width, "temperature", alpha
     )

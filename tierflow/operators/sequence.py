@@ -21,6 +21,32 @@ def _bucket_of(order: Column, width: int) -> Column:
     return F.floor(order / F.lit(width)).cast("long")
 
 
+# Rows one (key, bucket) window task should hold at most: a few hundred MB.
+DEFAULT_BUCKET_ROWS = 2_000_000
+
+
+def bucket_width(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_value: Column,
+    base_width: int,
+    max_rows: int = DEFAULT_BUCKET_ROWS,
+) -> int:
+    """A bucket width at which no (key, bucket) should exceed ``max_rows`` rows.
+
+    Counts rows per key and ``base_width`` bucket (one aggregation, combined
+    map-side, whose result has one small row per bucket) and, when the
+    fullest bucket is over the limit, narrows the width in proportion. A
+    sensor sending a third of all messages thus gets buckets of seconds
+    instead of hours, while quiet data keeps the base width.
+    """
+    counts = df.groupBy(*keys, _bucket_of(order_value, base_width).alias("_bucket")).count()
+    fullest = counts.agg(F.max("count")).first()[0] or 0
+    if fullest <= max_rows:
+        return base_width
+    return max(1, base_width * max_rows // fullest)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
