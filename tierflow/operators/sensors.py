@@ -51,6 +51,16 @@ NORMAL_RANGES = {
 HOUR_MICROS = 3_600_000_000
 
 
+def event_bucket_width(messages: DataFrame) -> int:
+    """Event-time bucket width for ordered per-sensor jobs over ``messages``.
+
+    Sized from the raw envelopes (message key and message time stand in for
+    sensor id and reading time), which needs no payload parsing: a scan of two
+    small columns and one map-side combined count per key and hour.
+    """
+    return sequence.bucket_width(messages, ["key"], F.unix_micros("timestamp"), HOUR_MICROS)
+
+
 def _between(c: Column, bounds: tuple[float, float]) -> Column:
     return (c >= bounds[0]) & (c <= bounds[1])
 
@@ -356,7 +366,7 @@ def _ordered_readings(messages: DataFrame) -> DataFrame:
 def rolling_average(messages: DataFrame, rows: int = 10, width: int | None = None) -> DataFrame:
     """Per sensor, mean temperature of each reading and the ``rows - 1`` before it."""
     readings = _ordered_readings(messages)
-    width = width or sequence.bucket_width(readings, ["sensor_id"], F.unix_micros("event_time"), HOUR_MICROS)
+    width = width or event_bucket_width(messages)
     rolled = sequence.rolling_mean(
         readings, ["sensor_id"], _READING_ORDER, F.unix_micros("event_time"), width, "temperature", rows
     )
@@ -369,7 +379,7 @@ def rolling_average(messages: DataFrame, rows: int = 10, width: int | None = Non
 def temperature_ewma(messages: DataFrame, alpha: float = 0.2, width: int | None = None) -> DataFrame:
     """Per sensor, exponentially weighted moving average of temperature."""
     readings = _ordered_readings(messages)
-    width = width or sequence.bucket_width(readings, ["sensor_id"], F.unix_micros("event_time"), HOUR_MICROS)
+    width = width or event_bucket_width(messages)
     smoothed = sequence.ewma(
         readings, ["sensor_id"], _READING_ORDER, F.unix_micros("event_time"), width, "temperature", alpha
     )

@@ -59,11 +59,13 @@ def sensor_out_of_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_silence_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensors.silence_periods(_typed(spark, data_dir))
+    messages = sensor_messages(spark, data_dir)
+    return sensors.silence_periods(sensors.silver_typed(messages), width=sensors.event_bucket_width(messages))
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensors.sessions(_typed(spark, data_dir))
+    messages = sensor_messages(spark, data_dir)
+    return sensors.sessions(sensors.silver_typed(messages), width=sensors.event_bucket_width(messages))
 
 
 def sensor_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
