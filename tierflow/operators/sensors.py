@@ -8,10 +8,8 @@ combine, and the skew-safe ordered helpers of ``tierflow.operators.sequence``.
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -578,56 +576,37 @@ def daily_quality(messages: DataFrame, late_after_seconds: float = 600.0) -> Dat
     )
 
 
-_MEMBERS = T.ArrayType(T.StructType([T.StructField("member", T.StringType()), T.StructField("json_type", T.StringType())]))
-
-
-def _payload_members_udf():
-    """A pandas UDF listing the top-level members and JSON types of each payload.
-
-    Built inside a function so it is shipped to the executors by value and
-    needs nothing but the standard library and pandas there.
-    """
-
-    def json_type(v) -> str:
-        if v is None:
-            return "null"
-        if isinstance(v, bool):
-            return "boolean"
-        if isinstance(v, (int, float)):
-            return "number"
-        if isinstance(v, str):
-            return "string"
-        if isinstance(v, list):
-            return "array"
-        return "object"
-
-    def members(raw):
-        if raw is None:
-            return None
-        try:
-            doc = json.loads(bytes(raw).decode("utf-8"))
-        except (UnicodeDecodeError, ValueError):
-            return None
-        if not isinstance(doc, dict):
-            return None
-        return [{"member": k, "json_type": json_type(v)} for k, v in doc.items()]
-
-    @F.pandas_udf(_MEMBERS)
-    def payload_members(values: pd.Series) -> pd.Series:
-        return values.map(members)
-
-    return payload_members
+def _json_type_name(schema: Column) -> Column:
+    """JSON type name of a value from its variant schema (``schema_of_variant``)."""
+    return (
+        F.when(schema == "STRING", "string")
+        .when(schema == "BOOLEAN", "boolean")
+        .when(schema == "VOID", "null")
+        .when(schema.startswith("OBJECT"), "object")
+        .when(schema.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
 
 
 def payload_field_report(messages: DataFrame, declared: tuple[str, ...] = PAYLOAD_FIELDS) -> DataFrame:
     """How often each top-level member occurs in payloads, per JSON type.
 
-    Decoding member types needs a JSON tokenizer, so each payload is
-    inspected by a vectorized (Arrow-batched) pandas UDF; counting is done by
-    Spark with map-side combine.
+    Payloads are parsed into Spark's VARIANT type (bare NaN and Infinity
+    tokens, which sensors write, are read as numbers) and their top-level
+    members are exploded with ``variant_explode``; payloads that are not
+    valid UTF-8 or not a complete JSON object contribute nothing. All of it
+    runs in the JVM, and counting uses map-side combine.
     """
-    members = messages.select(F.explode(_payload_members_udf()(F.col("value"))).alias("_m")).select("_m.*")
-    return members.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("messages")).withColumn(
+    text = F.regexp_replace(
+        payload_text(F.col("value")), r"(?<head>:\s*-?)(NaN|Infinity)(?<tail>\s*[,}])", "${head}0${tail}"
+    )
+    parsed = messages.select(F.try_parse_json(text).alias("_v"))
+    spark = messages.sparkSession
+    members = parsed.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer())).where(F.col("key").isNotNull())
+    typed_members = members.select(
+        F.col("key").alias("member"), _json_type_name(F.schema_of_variant("value")).alias("json_type")
+    )
+    return typed_members.groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("messages")).withColumn(
         "declared", F.col("member").isin(*declared)
     )
 
