@@ -88,12 +88,18 @@ def number_field(parsed: Column, text: Column, name: str) -> Column:
     return F.when(special & quoted_member(text, name), F.lit(None).cast("double")).otherwise(parsed)
 
 
+def bare_numbers_as_zero(text: Column) -> Column:
+    """The JSON text with bare ``NaN``/``Infinity`` member values written as 0.
+
+    Sensors write these tokens; strict JSON readers reject them. Replacing
+    them keeps the document's shape and makes them plain numbers.
+    """
+    return F.regexp_replace(text, r"(?<head>:\s*-?)(NaN|Infinity)(?<tail>\s*[,}])", "${head}0${tail}")
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (NaN tokens allowed)."""
-    # json_object_keys rejects the NaN token, so test a copy with NaN replaced
-    # by a number outside string literals.
-    masked = F.regexp_replace(text, r"(?<head>:\s*-?)NaN(?<tail>\s*[,}])", "${head}0${tail}")
-    return F.json_object_keys(masked).isNotNull()
+    """True when the text is one complete JSON object (NaN and Infinity tokens allowed)."""
+    return F.json_object_keys(bare_numbers_as_zero(text)).isNotNull()
 
 
 def parse_event_time(ts: Column) -> Column:

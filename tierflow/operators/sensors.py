@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.functions.payload import (
+    bare_numbers_as_zero,
     ENVELOPE_COLUMNS,
     MEASUREMENTS,
     PAYLOAD_FIELDS,
@@ -597,10 +598,7 @@ def payload_field_report(messages: DataFrame, declared: tuple[str, ...] = PAYLOA
     valid UTF-8 or not a complete JSON object contribute nothing. All of it
     runs in the JVM, and counting uses map-side combine.
     """
-    text = F.regexp_replace(
-        payload_text(F.col("value")), r"(?<head>:\s*-?)(NaN|Infinity)(?<tail>\s*[,}])", "${head}0${tail}"
-    )
-    parsed = messages.select(F.try_parse_json(text).alias("_v"))
+    parsed = messages.select(F.try_parse_json(bare_numbers_as_zero(payload_text(F.col("value")))).alias("_v"))
     spark = messages.sparkSession
     members = parsed.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer())).where(F.col("key").isNotNull())
     typed_members = members.select(
