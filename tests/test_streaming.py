@@ -283,3 +283,13 @@ def test_sensor_layers_are_laid_out_by_day(spark, ws, sf001):
     one_day = spark.read.parquet(paths.silver).where(F.col("day") == F.lit("2025-06-10").cast("date"))
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_versioned_table_ignores_an_uncommitted_first_version(spark, ws):
+    table = ws.table("versions")
+    os.makedirs(os.path.join(table, "v=0", "_temporary"))
+    assert tables.read_latest(spark, table) is None
+    tables.write_version(spark.createDataFrame([(1,)], "n long"), table, 0)
+    tables.write_version(spark.createDataFrame([(2,)], "n long"), table, 1)
+    assert [r.n for r in tables.read_latest(spark, table).collect()] == [2]
+    assert [r.n for r in tables.read_latest(spark, table, before=1).collect()] == [1]

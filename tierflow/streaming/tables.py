@@ -122,11 +122,15 @@ def write_version(df: DataFrame, table: str, epoch: int) -> None:
 
 
 def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """All versions of a versioned table, with their number in column ``v``."""
+    """All versions of a versioned table, with their number in column ``v``.
+
+    A table never written, or whose only version was interrupted before its
+    files were committed, has no versions.
+    """
     try:
         return spark.read.parquet(table)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return None
 
