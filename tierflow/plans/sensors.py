@@ -18,6 +18,7 @@ DEFAULT_TOPIC = "sensor-telemetry"
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed silver of the topic messages."""
     return sensors.silver_typed(sensor_messages(spark, data_dir))
 
 
@@ -27,100 +28,124 @@ def sensors_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensors_silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed silver: key text, UTC event time from the payload, sensor id and location defaults."""
     return _typed(spark, data_dir)
 
 
 def sensors_quality_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with its silver fields, raw value and the data-contract rules it breaks."""
     return sensors.quality_split(sensor_messages(spark, data_dir))
 
 
 def sensor_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with redeliveries and replays removed, keeping each payload's first delivery."""
     return sensors.redelivery_dedup(sensor_messages(spark, data_dir))
 
 
 def sensor_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and min/max/mean temperature and humidity per sensor and UTC hour."""
     return sensors.hourly_stats(_typed(spark, data_dir))
 
 
 def sensor_daily_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, distinct sensors and in-range means per UTC day and normalized location."""
     return sensors.daily_location_stats(_typed(spark, data_dir))
 
 
 def sensor_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing offsets per topic partition, to spot messages lost before landing."""
     return sensors.offset_gaps(sensor_messages(spark, data_dir))
 
 
 def sensor_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: lag from reading time to message time, and late or early readings, to set lateness limits."""
     return sensors.arrival_lag(_typed(spark, data_dir))
 
 
 def sensor_out_of_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per measurement that is NaN or outside its normal range."""
     return sensors.out_of_range_alerts(_typed(spark, data_dir))
 
 
 def sensor_silence_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than an hour between a sensor's consecutive readings."""
     messages = sensor_messages(spark, data_dir)
     return sensors.silence_periods(sensors.silver_typed(messages), width=sensors.event_bucket_width(messages))
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions per sensor, split at gaps of more than thirty minutes."""
     messages = sensor_messages(spark, data_dir)
     return sensors.sessions(sensors.silver_typed(messages), width=sensors.event_bucket_width(messages))
 
 
 def sensor_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the mean temperature of each reading and the nine before it."""
     return sensors.rolling_average(sensor_messages(spark, data_dir))
 
 
 def sensor_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, exponentially weighted moving average of temperature (smoothing 0.2)."""
     return sensors.temperature_ewma(sensor_messages(spark, data_dir))
 
 
 def sensor_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their sensor's mean temperature."""
     return sensors.zscore_anomalies(sensor_messages(spark, data_dir))
 
 
 def sensor_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest message keys and their share of all traffic, to spot hot sensors."""
     return sensors.heavy_hitters(sensor_messages(spark, data_dir))
 
 
 def sensor_key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose key and payload sensor id are missing or differ, for producer debugging."""
     return sensors.key_payload_mismatch(sensor_messages(spark, data_dir))
 
 
 def sensor_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, distinct keys, busiest-key share, offset and time ranges."""
     return sensors.partition_skew(sensor_messages(spark, data_dir))
 
 
 def sensor_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, distinct sensors and in-range mean temperature per one-degree cell."""
     return sensors.geo_grid(sensors_bronze_to_silver(spark, data_dir))
 
 
 def sensor_temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per normalized location and two-degree temperature bucket."""
     return sensors.temperature_histogram(_typed(spark, data_dir))
 
 
 def sensor_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th/50th/95th temperature percentiles per normalized location."""
     return sensors.temperature_quantiles(_typed(spark, data_dir))
 
 
 def sensor_humidity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares humidity-on-temperature line per location over in-range readings."""
     return sensors.humidity_regression(sensor_messages(spark, data_dir))
 
 
 def sensor_approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and approximate distinct device ids per UTC day (HyperLogLog++, 1% error)."""
     return sensors.approx_distinct_devices(sensors_bronze_to_silver(spark, data_dir))
 
 
 def sensor_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors reporting several locations or coordinates spread over more than a degree."""
     return sensors.location_conflicts(_typed(spark, data_dir))
 
 
 def sensor_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: messages, parse failures, rejects, redeliveries and late readings."""
     return sensors.daily_quality(sensor_messages(spark, data_dir))
 
 
 def sensor_payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level payload members by JSON type and count, flagging drift from the declared fields."""
     return sensors.payload_field_report(sensor_messages(spark, data_dir))
 
 
@@ -146,6 +171,7 @@ def export_by_day(typed_rows: DataFrame, folder: str, max_records_per_file: int
 
 
 def sensor_silver_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed silver written to a folder partitioned by UTC day of reading time, read back."""
     folder = new_workspace(spark, "sensor-export").folder("silver_by_day")
     return export_by_day(_typed(spark, data_dir), folder)
 
