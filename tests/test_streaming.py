@@ -293,3 +293,13 @@ def test_versioned_table_ignores_an_uncommitted_first_version(spark, ws):
     tables.write_version(spark.createDataFrame([(2,)], "n long"), table, 1)
     assert [r.n for r in tables.read_latest(spark, table).collect()] == [2]
     assert [r.n for r in tables.read_latest(spark, table, before=1).collect()] == [1]
+
+
+def test_layer_tables_take_their_format_as_a_setting(spark, ws):
+    source = ws.folder("source")
+    spark.createDataFrame([(1, "a"), (2, None)], "n long, s string").write.parquet(source)
+    schema = spark.read.parquet(source).schema
+    table, cp = ws.table("as_json"), ws.checkpoint("as_json")
+    tables.finish(tables.append(spark.readStream.schema(schema).parquet(source), table, cp, fmt="json"))
+    assert sorted(map(tuple, tables.read_table(spark, table, schema, fmt="json").collect())) == [(1, "a"), (2, None)]
+    assert any(name.endswith(".json") for name in os.listdir(table))

@@ -20,26 +20,37 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+# Storage format of layer tables. Parquet works everywhere; where a table
+# format such as Delta is deployed, pass its name to get transactional tables.
+DEFAULT_FORMAT = "parquet"
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Batch read of a layer table's ``schema`` columns; an unwritten table reads as empty.
 
     Partition columns of the folder (such as ``day``) are left out unless the
     schema names them; filters on them still prune folders.
     """
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    fmt: str = DEFAULT_FORMAT,
+) -> DataFrame:
     """Stream a layer table's ``schema`` columns: existing rows first, then every later append."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select(*schema.fieldNames())
+    return reader.load(path).select(*schema.fieldNames())
 
 
 def append(
@@ -49,6 +60,7 @@ def append(
     *,
     available_now: bool = True,
     partition_by: tuple[str, ...] = (),
+    fmt: str = DEFAULT_FORMAT,
 ) -> StreamingQuery:
     """Start appending ``stream`` to the table at ``path``.
 
@@ -58,7 +70,7 @@ def append(
     ``partition_by`` lays the table out in folders by those columns.
     """
     writer = (
-        stream.writeStream.format("parquet")
+        stream.writeStream.format(fmt)
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
