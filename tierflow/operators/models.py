@@ -223,6 +223,10 @@ def anomaly_scores(typed_rows: DataFrame, threshold: float = 3.5, accuracy: int
     rows = typed_rows.where(
         F.col("sensor_id").isNotNull() & _finite(F.col("temperature")) & _finite(F.col("humidity"))
     ).select("sensor_id", "event_time", "partition", "offset", "temperature", "humidity")
+    # Three passes follow (medians, deviations, scores); checkpoint the six
+    # narrow columns once instead of parsing the payloads three times.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     medians = rows.groupBy("sensor_id").agg(
         F.percentile_approx("temperature", 0.5, accuracy).alias("_t_med"),
         F.percentile_approx("humidity", 0.5, accuracy).alias("_h_med"),
