@@ -32,6 +32,7 @@ from tierflow.functions.text import normalize_location
 from tierflow.functions.timeparts import seconds_between, utc_date, utc_hour_start
 from tierflow.operators import sequence
 from tierflow.operators.joins import join_per_key
+from tierflow.workspace import checkpoint_root
 
 # Normal operating ranges, inclusive.
 TEMPERATURE_RANGE = (10.0, 40.0)
@@ -356,10 +357,18 @@ _READING_ORDER = ("event_time", "timestamp", "partition", "offset")
 
 
 def _ordered_readings(messages: DataFrame) -> DataFrame:
+    """Distinct readings with a sensor, a time and a finite temperature, checkpointed.
+
+    The ordered helpers read their input several times (bucket tails,
+    edges, the windows themselves); a checkpoint of these six narrow columns
+    replaces repeated deduplication and payload parsing.
+    """
     rows = silver_typed(distinct_envelopes(messages))
-    return rows.where(
+    readings = rows.where(
         F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & _finite(F.col("temperature"))
     ).select("sensor_id", "event_time", "timestamp", "partition", "offset", "temperature")
+    checkpoint_root(readings.sparkSession)
+    return readings.checkpoint()
 
 
 def rolling_average(messages: DataFrame, rows: int = 10, width: int | None = None) -> DataFrame:

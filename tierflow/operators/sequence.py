@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.workspace import checkpoint_root
+
 
 def _bucket_of(order: Column, width: int) -> Column:
     return F.floor(order / F.lit(width)).cast("long")
@@ -245,7 +247,10 @@ def ewma(
     b = df.withColumn("_bucket", _bucket_of(order_value, width))
     schema = b.schema.add("_local", "double").add("_k", "long")
     ordered = b.repartition(*keys, "_bucket").sortWithinPartitions(*keys, "_bucket", *order)
-    local = ordered.mapInPandas(_local_ewma(alpha, keys, value), schema)
+    # The local pass feeds both the per-run summary and the final rows; a
+    # checkpoint runs the Python fold once.
+    checkpoint_root(df.sparkSession)
+    local = ordered.mapInPandas(_local_ewma(alpha, keys, value), schema).checkpoint()
 
     runs = local.groupBy(*keys, "_bucket").agg(
         F.max("_k").alias("_n"),
