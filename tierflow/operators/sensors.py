@@ -398,7 +398,10 @@ def zscore_anomalies(messages: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Readings more than ``sigmas`` population standard deviations from their sensor's mean."""
     rows = silver_typed(distinct_envelopes(messages)).where(
         F.col("sensor_id").isNotNull() & _finite(F.col("temperature"))
-    )
+    ).select("sensor_id", "event_time", "partition", "offset", "temperature")
+    # Statistics, their size check and the scoring all read these rows.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     stats = rows.groupBy("sensor_id").agg(
         F.avg("temperature").alias("sensor_mean"), F.stddev_pop("temperature").alias("sensor_stddev")
     )
