@@ -317,6 +317,8 @@ def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int |
     rows = typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "sensor_id", "event_time"
     )
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     micros = F.unix_micros("event_time")
     width = width or sequence.bucket_width(rows, ["sensor_id"], micros, HOUR_MICROS)
     with_prev = sequence.with_previous(rows, ["sensor_id"], "event_time", micros, width, out="_prev")
@@ -340,6 +342,9 @@ def sessions(typed_rows: DataFrame, gap_seconds: int = 1800, width: int | None =
     rows = typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "sensor_id", "event_time", "temperature"
     )
+    # The ordered passes read the readings several times; parse them once.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     micros = F.unix_micros("event_time")
     width = width or sequence.bucket_width(rows, ["sensor_id"], micros, HOUR_MICROS)
     rows = sequence.with_previous(rows, ["sensor_id"], "event_time", micros, width, "_prev")
