@@ -303,3 +303,16 @@ def test_layer_tables_take_their_format_as_a_setting(spark, ws):
     tables.finish(tables.append(spark.readStream.schema(schema).parquet(source), table, cp, fmt="json"))
     assert sorted(map(tuple, tables.read_table(spark, table, schema, fmt="json").collect())) == [(1, "a"), (2, None)]
     assert any(name.endswith(".json") for name in os.listdir(table))
+
+
+def test_checked_ingest_holds_back_files_without_the_declared_header(spark, ws):
+    landing, bronze, held = ws.folder("landing"), ws.table("bronze"), ws.table("held_back")
+    reordered = FILE_C.replace("DISTANCIA;PROPOSITO", "PROPOSITO;DISTANCIA", 1)
+    _land(landing, "a.csv", FILE_A)
+    _land(landing, "b.csv", FILE_B)
+    _land(landing, "d.csv", reordered)
+    for _ in range(2):
+        tables.finish(ride_hops.ingest_checked_files(spark, landing, bronze, held, ws.checkpoint("checked")))
+    assert _bronze(spark, bronze) == Counter(EXPECTED_A)
+    held_back = {(r.file_name, r.header_status) for r in spark.read.parquet(held).collect()}
+    assert held_back == {("b.csv", "invalid"), ("d.csv", "reordered")}

@@ -70,17 +70,21 @@ def header_check(lines: DataFrame) -> DataFrame:
     """
     text = clean_line(F.col("line"))
     per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", ""))).alias("header"),
+        F.max(F.when(F.col("line_no") == 1, text)).alias("header"),
         F.count_if((F.col("line_no") > 1) & (text != "")).alias("data_lines"),
     )
+    return per_file.select("file_name", header_status(F.col("header")).alias("header_status"), "data_lines")
+
+
+def header_status(first_line: Column) -> Column:
+    """'ok', 'reordered' or 'invalid' for a file's first line (BOM and CR ignored)."""
+    header = F.regexp_replace(clean_line(first_line), "^\ufeff", "")
     expected = F.array(*[F.lit(c) for c in sorted(RIDE_COLUMNS)])
-    header = F.col("header")
-    status = (
+    return (
         F.when(header == RIDE_HEADER, "ok")
         .when(F.array_sort(F.split(header, ";", -1)) == expected, "reordered")
         .otherwise("invalid")
     )
-    return per_file.select("file_name", status.alias("header_status"), "data_lines")
 
 
 def ingestible_lines(lines: DataFrame) -> DataFrame:

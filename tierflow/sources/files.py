@@ -30,8 +30,9 @@ RIDE_CSV_OPTIONS = {
 }
 
 
-def _with_source(df: DataFrame) -> DataFrame:
-    return df.select(*RIDE_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+def _with_source(df: DataFrame, with_path: bool = False) -> DataFrame:
+    path = [F.col("_metadata.file_path").alias("file_path")] if with_path else []
+    return df.select(*RIDE_COLUMNS, F.col("_metadata.file_name").alias("source_file"), *path)
 
 
 def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -39,9 +40,23 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
     return _with_source(spark.read.schema(RIDE_CSV_SCHEMA).options(**RIDE_CSV_OPTIONS).csv(path))
 
 
-def stream_ride_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly landed ride files as a stream; the checkpoint remembers files already taken."""
+def stream_ride_csv(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, with_path: bool = False
+) -> DataFrame:
+    """Newly landed ride files as a stream; the checkpoint remembers files already taken.
+
+    ``with_path`` adds each record's full file path as ``file_path``.
+    """
     reader = spark.readStream.schema(RIDE_CSV_SCHEMA).options(**RIDE_CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _with_source(reader.csv(path))
+    return _with_source(reader.csv(path), with_path)
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(file_path, first_line)`` of the given files."""
+    files = spark.read.text(paths, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.substring_index(F.col("value"), "\n", 1).alias("first_line"),
+    )
