@@ -59,3 +59,35 @@ def test_layer_row_counts_are_preserved(spark, odd_dir):
     assert sensors.bronze_to_silver(messages).count() == m
     split = sensors.quality_split(messages)
     assert split.where(F.size("reasons") == 0).count() + split.where(F.size("reasons") > 0).count() == m
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import types as T
+
+    from tierflow.plans import rides as ride_jobs
+    from tierflow.plans import sensors as sensor_jobs
+
+    jobs = [
+        sensor_jobs.sensor_hourly_stats,
+        sensor_jobs.sensor_daily_location_stats,
+        ride_jobs.rides_late_files,
+        ride_jobs.rides_overnight,
+        sensor_jobs.sensor_approx_distinct_devices,
+    ]
+
+    def snapshot(job):
+        df = job(spark, sf001)
+        cols = [
+            F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
+
+    try:
+        for job in jobs:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            in_utc = snapshot(job)
+            spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+            assert snapshot(job) == in_utc, job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
