@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
+from tierflow.functions.rides import RIDE_COLUMNS
+from tierflow.operators import landing, rides
 from tierflow.plans import pipelines as pipes
 from tierflow.plans import rides as jobs
 from tierflow.plans import rides_sql as sql
+from tierflow.sources.tables import ride_landing_lines
 
 CASES = [
     (jobs.rides_bronze_to_silver, sql.RIDES_SILVER_SQL),
@@ -49,8 +52,6 @@ def test_place_components_on_a_chain(spark):
         [(None, None, None, None, s, e, None) for s, e in rows],
         "DATA_INICIO string, DATA_FIM string, DISTANCIA double, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, PROPOSITO string",
     )
-    from tierflow.operators import rides
-
     got = {r.place: (r.component, r.component_size) for r in rides.place_components(silver).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 1), "f": ("f", 1)}
 
@@ -70,13 +71,7 @@ def test_landed_file_jobs_match_reference_sql(spark, request, folder, job, state
 
 
 def test_line_reader_matches_reference_split(spark, sf001):
-    from tierflow.operators import landing
-    from tierflow.sources.tables import ride_landing_lines
-
-    records = landing.lines_to_records(ride_landing_lines(spark, sf001)).select(
-        *[c for c in ("DATA_INICIO", "DATA_FIM", "CATEGORIA", "LOCAL_INICIO", "LOCAL_FIM", "DISTANCIA", "PROPOSITO")],
-        "source_file",
-    )
+    records = landing.lines_to_records(ride_landing_lines(spark, sf001)).select(*RIDE_COLUMNS, "source_file")
     assert_same_rows(records, sf001, sql.RIDES_LANDED_RECORDS_SQL)
 
 
@@ -84,3 +79,32 @@ def test_line_reader_matches_reference_split(spark, sf001):
 def test_bronze_file_summary_matches_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(jobs.rides_bronze_file_summary(spark, data_dir), data_dir, sql.RIDES_BRONZE_FILE_SUMMARY_SQL)
+
+
+# A made-up seven-ride file: one- and two-digit hours, both spellings of the
+# labels, a ride over midnight, a day without declared purpose, a rounding tie
+# (mean 1.005), an end before its start, a decimal comma and an impossible date.
+GOLDEN_FILE = [
+    "DATA_INICIO;DATA_FIM;CATEGORIA;LOCAL_INICIO;LOCAL_FIM;DISTANCIA;PROPOSITO",
+    "03-01-2024 7:05;03-01-2024 7:40;Negocio;A;B;5.0;Reuniao",
+    "03-01-2024 09:00;03-01-2024 9:20;Negócio;B;C;2.5;Reunião",
+    "03-01-2024 23:50;03-02-2024 0:15;Pessoal;C;A;10;Entregas",
+    "03-02-2024 8:00;03-02-2024 8:30;Pessoal;A;B;1.00;",
+    "03-02-2024 9:00;03-02-2024 8:45;Negocio;B;A;1.01;",
+    "03-03-2024 10:00;03-03-2024 10:10;Negocio;A;C;5,1;Entregas",
+    "13-45-2024 1:00;03-03-2024 1:30;Negocio;A;B;4;Reuniao",
+]
+
+
+def test_golden_rides_give_the_expected_gold(spark):
+    lines = spark.createDataFrame(
+        [("golden.csv", i + 1, text) for i, text in enumerate(GOLDEN_FILE)], "file_name string, line_no int, line string"
+    )
+    records = landing.lines_to_records(lines)
+    gold = {tuple(r)[0]: tuple(r)[1:] for r in rides.daily_summary(rides.bronze_to_silver(records)).collect()}
+    assert gold == {
+        "2024-03-01": (3, 2, 1, 10.0, 2.5, 5.83, 2, 1),
+        "2024-03-02": (2, 1, 1, 1.01, 1.0, 1.01, 0, 0),
+        "2024-03-03": (1, 1, 0, None, None, None, 0, 1),
+        None: (1, 1, 0, 4.0, 4.0, 4.0, 1, 0),
+    }
