@@ -316,3 +316,15 @@ def test_checked_ingest_holds_back_files_without_the_declared_header(spark, ws):
     assert _bronze(spark, bronze) == Counter(EXPECTED_A)
     held_back = {(r.file_name, r.header_status) for r in spark.read.parquet(held).collect()}
     assert held_back == {("b.csv", "invalid"), ("d.csv", "reordered")}
+
+
+def test_silver_follows_a_header_checked_bronze(spark, ws):
+    landing, bronze, held = ws.folder("landing"), ws.table("bronze"), ws.table("held_back")
+    _land(landing, "a.csv", FILE_A)
+    tables.finish(ride_hops.ingest_checked_files(spark, landing, bronze, held, ws.checkpoint("checked")))
+    tables.finish(ride_hops.silver_hop(spark, bronze, ws.table("silver"), ws.checkpoint("silver")))
+    _land(landing, "c.csv", FILE_C)
+    tables.finish(ride_hops.ingest_checked_files(spark, landing, bronze, held, ws.checkpoint("checked")))
+    tables.finish(ride_hops.silver_hop(spark, bronze, ws.table("silver"), ws.checkpoint("silver")))
+    silver = tables.read_table(spark, ws.table("silver"), ride_hops.SILVER_SCHEMA)
+    assert sorted(r.DATA_INICIO or "" for r in silver.collect()) == ["", "2024-03-01", "2024-03-01"]
