@@ -243,3 +243,27 @@ def test_ride_time_matches_calendar_rules(spark):
     )
     for r in df.collect():
         assert r.t == _reference_ride_time(r.v), r.v
+
+
+def _reference_distance(text):
+    if text is None:
+        return None
+    trimmed = text.strip(" ")
+    if not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", trimmed):
+        return None
+    return float(trimmed)
+
+
+def test_distance_parsing_matches_a_decimal_reader(spark):
+    samples = []
+    pieces = st.sampled_from(["", " ", "-", "+", "1", "0", "9", ".", ",", "e", "E", "5", "n/a", "x", "00"])
+
+    @settings(max_examples=400, derandomize=True)
+    @given(st.lists(pieces, max_size=6))
+    def collect(parts):
+        samples.append("".join(parts))
+
+    collect()
+    df = _one_column(spark, samples).select("v", parse_distance(F.col("v")).alias("d"))
+    for r in df.collect():
+        assert r.d == _reference_distance(r.v), repr(r.v)
