@@ -328,3 +328,16 @@ def test_silver_follows_a_header_checked_bronze(spark, ws):
     tables.finish(ride_hops.silver_hop(spark, bronze, ws.table("silver"), ws.checkpoint("silver")))
     silver = tables.read_table(spark, ws.table("silver"), ride_hops.SILVER_SCHEMA)
     assert sorted(r.DATA_INICIO or "" for r in silver.collect()) == ["", "2024-03-01", "2024-03-01"]
+
+
+def test_digest_dedup_keeps_the_same_messages(spark, ws, sf001):
+    source = sensor_hops.TopicSource(topic="sensor-telemetry", folder=pipelines.topic_files(sf001))
+    exact, hashed = ws.table("exact"), ws.table("hashed")
+    tables.finish(sensor_hops.dedup_stream(spark, source, exact, ws.checkpoint("exact")))
+    tables.finish(sensor_hops.dedup_stream(spark, source, hashed, ws.checkpoint("hashed"), exact=False))
+
+    def kept(path):
+        rows = tables.read_table(spark, path, ENVELOPE_SCHEMA).select("topic", "key", "value").collect()
+        return Counter((r.topic, r.key and bytes(r.key), bytes(r.value)) for r in rows)
+
+    assert kept(exact) == kept(hashed)

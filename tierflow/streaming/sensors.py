@@ -219,15 +219,29 @@ def kafka_publish(messages: DataFrame, servers: str, topic: str, options: dict[s
 # ------------------------------------------------------------ stateful hops
 
 
-def dedup_stream(spark: SparkSession, source: TopicSource, table: str, checkpoint: str, available_now: bool = True):
+def dedup_stream(
+    spark: SparkSession,
+    source: TopicSource,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    exact: bool = True,
+):
     """Drop redelivered messages from the live stream: one row per (topic, key, value).
 
     The deduplication keys live in the checkpoint's state store with no
     expiry, so a copy arriving any time later, or after a restart, is
-    dropped. Messages without a value are dropped.
+    dropped. Messages without a value are dropped. With ``exact=False`` the
+    state keeps a SHA-256 digest and the length of each value instead of its
+    bytes, which shrinks the state roughly tenfold for typical payloads at a
+    collision risk of about 2^-128.
     """
     stream = topic_stream(spark, source).where(F.col("value").isNotNull())
-    deduped = stream.dropDuplicates(["topic", "key", "value"])
+    if exact:
+        deduped = stream.dropDuplicates(["topic", "key", "value"])
+    else:
+        digest = stream.withColumn("_digest", F.sha2(F.col("value"), 256)).withColumn("_length", F.length("value"))
+        deduped = digest.dropDuplicates(["topic", "key", "_digest", "_length"]).drop("_digest", "_length")
     return tables.append(
         _by_day(deduped.select(*ENVELOPE_COLUMNS)), table, checkpoint, available_now=available_now, partition_by=(DAY,)
     )
