@@ -245,10 +245,12 @@ def sensor_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reading per sensor, merged batch by batch from the silver stream."""
     ws = new_workspace(spark, "sensors-latest")
-    silver = sensor_hops.topic_stream(spark, _source(data_dir), max_files_per_trigger=1)
-    query = sensor_hops.latest_state_hop(spark, sensor_ops.bronze_to_silver(silver), ws.table("latest"), ws.checkpoint("latest"))
+    messages = sensor_hops.topic_stream(spark, _source(data_dir), max_files_per_trigger=1)
+    silver = sensor_ops.bronze_to_silver(messages)
+    query = sensor_hops.latest_state_hop(spark, silver, ws.table("latest"), ws.checkpoint("latest"))
     tables.finish(query)
-    return tables.read_latest(spark, ws.table("latest")).select(*sensor_hops.LATEST_COLUMNS)
+    schema = sensor_ops.typed(silver).select(*sensor_hops.LATEST_COLUMNS).schema
+    return _newest(spark, ws.table("latest"), schema)
 
 
 def sensor_windowed_stats_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +266,7 @@ def sensor_windowed_stats_watermark(spark: SparkSession, data_dir: str) -> DataF
     writer = sensor_hops.upsert_by_keys(spark, ws.table("windows"), ("sensor_id", "window_start"))
     query = tables.replace_each_batch(stats, writer, ws.checkpoint("windows"), output_mode="update")
     tables.finish(query)
-    return tables.read_latest(spark, ws.table("windows"))
+    return _newest(spark, ws.table("windows"), stats.schema)
 
 
 def sensor_session_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,9 +279,17 @@ def sensor_session_windows_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sensor statistics kept by an update-mode stream, one file per batch."""
+    """Hourly sensor statistics kept by an update-mode stream, merged into a new version per batch."""
     ws = new_workspace(spark, "sensors-hourly")
-    source = sensor_hops.TopicSource(topic=DEFAULT_TOPIC, folder=topic_files(data_dir), max_offsets_per_trigger=None)
-    query = sensor_hops.hourly_stats_hop(spark, source, ws.table("hourly"), ws.checkpoint("hourly"))
+    query = sensor_hops.hourly_stats_hop(spark, _source(data_dir), ws.table("hourly"), ws.checkpoint("hourly"))
     tables.finish(query)
-    return tables.read_latest(spark, ws.table("hourly"))
+    schema = sensor_ops.hourly_stats(sensor_ops.silver_typed(spark.read.schema(ENVELOPE_SCHEMA).parquet(topic_files(data_dir)))).schema
+    return _newest(spark, ws.table("hourly"), schema)
+
+
+def _newest(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The newest version of a versioned table, or no rows if nothing was written."""
+    latest = tables.read_latest(spark, table)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return latest.select(*schema.fieldNames())
