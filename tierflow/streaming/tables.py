@@ -147,6 +147,11 @@ def _versions(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
+    """All versions of a versioned table, their number in column ``v``; None if none exist."""
+    return _versions(spark, table)
+
+
 def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The newest version of a versioned table, optionally the newest older than ``before``.
 
