@@ -89,3 +89,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
             assert snapshot(job) == in_utc, job.__name__
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_per_sensor_statistics_are_broadcast_not_shuffled_by_sensor(spark, sf001):
+    plan = _plan(sensor_jobs.sensor_zscore_anomalies(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_ordered_windows_partition_by_sensor_and_bucket(spark, sf001):
+    plan = _plan(sensor_jobs.sensor_rolling_average(spark, sf001))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(sensor_id" in line]
+    assert windows
+    sliding = [line for line in windows if "-9" in line]
+    assert sliding and all("_bucket" in line for line in sliding)
