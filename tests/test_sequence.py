@@ -116,3 +116,24 @@ def test_bucket_width_narrows_for_hot_keys(spark, frame):
     assert sequence.bucket_width(frame, ["k"], F.col("t"), 1000, max_rows=10_000) == 1000
     narrowed = sequence.bucket_width(frame, ["k"], F.col("t"), 1000, max_rows=60)
     assert 1 <= narrowed < 1000
+
+
+def test_per_key_widths_narrow_only_the_hot_key(spark, frame, rows):
+    widths = sequence.bucket_widths(frame, ["k"], F.col("t"), 1000, max_rows=60)
+    narrowed = {r.k: r._width for r in widths.narrowed.collect()}
+    assert set(narrowed) == {"hot"} and 1 <= narrowed["hot"] < 1000
+
+    got = sequence.rolling_mean(frame, ["k"], ["t", "seq"], F.col("t"), widths, "x", 10)
+    got = {(r.k, r.seq): (r.rolling_x, r.window_rows) for r in got.collect()}
+    pdf = _expected(rows)
+    pdf["mean"] = pdf.groupby("k")["x"].transform(lambda s: s.rolling(10, min_periods=1).mean())
+    for r in pdf.itertuples():
+        mean, n = got[(r.k, r.seq)]
+        assert math.isclose(mean, r.mean, rel_tol=1e-9, abs_tol=1e-9)
+
+    smoothed = {(r.k, r.seq): r.ewma for r in sequence.ewma(frame, ["k"], ["t", "seq"], F.col("t"), widths, "x", 0.2).collect()}
+    for key, group in pdf.groupby("k"):
+        value = None
+        for r in group.itertuples():
+            value = r.x if value is None else 0.2 * r.x + 0.8 * value
+            assert math.isclose(smoothed[(key, r.seq)], value, rel_tol=1e-9, abs_tol=1e-9)

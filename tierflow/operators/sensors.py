@@ -51,14 +51,22 @@ NORMAL_RANGES = {
 HOUR_MICROS = 3_600_000_000
 
 
-def event_bucket_width(messages: DataFrame) -> int:
-    """Event-time bucket width for ordered per-sensor jobs over ``messages``.
-
-    Sized from the raw envelopes (message key and message time stand in for
-    sensor id and reading time), which needs no payload parsing: a scan of two
-    small columns and one map-side combined count per key and hour.
+def event_bucket_width(messages: DataFrame) -> sequence.BucketWidths:
+    """Event-time bucket widths per sensor for ordered per-sensor jobs over ``messages``.
+
+    An hour for every sensor except those whose busiest hour would overload a
+    task, which get proportionally narrower buckets. Sized from the raw
+    envelopes (key text and message time stand in for sensor id and reading
+    time), which needs no payload parsing: a scan of two small columns and
+    one map-side combined count per key and hour.
     """
-    return sequence.bucket_width(messages, ["key"], F.unix_micros("timestamp"), HOUR_MICROS)
+    return sequence.bucket_widths(
+        messages,
+        ["sensor_id"],
+        F.unix_micros("timestamp"),
+        HOUR_MICROS,
+        key_columns=[F.col("key").cast("string").alias("sensor_id")],
+    )
 
 
 def _between(c: Column, bounds: tuple[float, float]) -> Column:
@@ -308,7 +316,9 @@ def out_of_range_alerts(typed_rows: DataFrame) -> DataFrame:
     return exploded.where(F.col("reading").isNotNull() & (F.isnan("reading") | outside))
 
 
-def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int | None = None) -> DataFrame:
+def silence_periods(
+    typed_rows: DataFrame, min_seconds: int = 3600, width: int | sequence.BucketWidths | None = None
+) -> DataFrame:
     """Gaps of more than ``min_seconds`` between a sensor's consecutive distinct times.
 
     Repeated readings at one time are consecutive rows with a zero gap, so each
@@ -320,7 +330,7 @@ def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int |
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
     micros = F.unix_micros("event_time")
-    width = width or sequence.bucket_width(rows, ["sensor_id"], micros, HOUR_MICROS)
+    width = width or sequence.bucket_widths(rows, ["sensor_id"], micros, HOUR_MICROS)
     with_prev = sequence.with_previous(rows, ["sensor_id"], "event_time", micros, width, out="_prev")
     gap = F.unix_micros("event_time") - F.unix_micros("_prev")
     return with_prev.where(gap > min_seconds * 1_000_000).select(
@@ -331,7 +341,9 @@ def silence_periods(typed_rows: DataFrame, min_seconds: int = 3600, width: int |
     )
 
 
-def sessions(typed_rows: DataFrame, gap_seconds: int = 1800, width: int | None = None) -> DataFrame:
+def sessions(
+    typed_rows: DataFrame, gap_seconds: int = 1800, width: int | sequence.BucketWidths | None = None
+) -> DataFrame:
     """Activity sessions per sensor, split where readings are more than ``gap_seconds`` apart.
 
     A reading opens a session when it comes more than ``gap_seconds`` after
@@ -346,7 +358,7 @@ def sessions(typed_rows: DataFrame, gap_seconds: int = 1800, width: int | None =
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
     micros = F.unix_micros("event_time")
-    width = width or sequence.bucket_width(rows, ["sensor_id"], micros, HOUR_MICROS)
+    width = width or sequence.bucket_widths(rows, ["sensor_id"], micros, HOUR_MICROS)
     rows = sequence.with_previous(rows, ["sensor_id"], "event_time", micros, width, "_prev")
     opens = F.col("_prev").isNull() | (micros - F.unix_micros("_prev") > gap_seconds * 1_000_000)
     rows = rows.withColumn("_opens", F.when(opens, F.col("event_time")))
@@ -376,7 +388,9 @@ def _ordered_readings(messages: DataFrame) -> DataFrame:
     return readings.checkpoint()
 
 
-def rolling_average(messages: DataFrame, rows: int = 10, width: int | None = None) -> DataFrame:
+def rolling_average(
+    messages: DataFrame, rows: int = 10, width: int | sequence.BucketWidths | None = None
+) -> DataFrame:
     """Per sensor, mean temperature of each reading and the ``rows - 1`` before it."""
     readings = _ordered_readings(messages)
     width = width or event_bucket_width(messages)
@@ -389,7 +403,9 @@ def rolling_average(messages: DataFrame, rows: int = 10, width: int | None = Non
     )
 
 
-def temperature_ewma(messages: DataFrame, alpha: float = 0.2, width: int | None = None) -> DataFrame:
+def temperature_ewma(
+    messages: DataFrame, alpha: float = 0.2, width: int | sequence.BucketWidths | None = None
+) -> DataFrame:
     """Per sensor, exponentially weighted moving average of temperature."""
     readings = _ordered_readings(messages)
     width = width or event_bucket_width(messages)

@@ -12,6 +12,7 @@ of the single ordered pass while no task holds more than one bucket of one key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,30 @@ from pyspark.sql import functions as F
 from tierflow.workspace import checkpoint_root
 
 
-def _bucket_of(order: Column, width: int) -> Column:
-    return F.floor(order / F.lit(width)).cast("long")
+def _bucket_of(order: Column, width: int | Column) -> Column:
+    width = F.lit(width) if isinstance(width, int) else width
+    return F.floor(order / width).cast("long")
+
+
+@dataclass(frozen=True)
+class BucketWidths:
+    """Bucket widths per key: ``base`` for most keys, narrower for the keys in ``narrowed``.
+
+    ``narrowed`` has the key columns and ``_width``; it lists only keys whose
+    busiest base-width bucket is over the row limit, so it stays small.
+    """
+
+    base: int
+    narrowed: DataFrame
+
+
+def _with_bucket(df: DataFrame, keys: list[str], order_value: Column, width: int | BucketWidths) -> DataFrame:
+    if isinstance(width, int):
+        return df.withColumn("_bucket", _bucket_of(order_value, width))
+    # Only keys over the row limit are listed: at most rows / limit of them.
+    joined = df.join(F.broadcast(width.narrowed), keys, "left")
+    bucket = _bucket_of(order_value, F.coalesce(F.col("_width"), F.lit(width.base)))
+    return joined.withColumn("_bucket", bucket).drop("_width")
 
 
 # Rows one (key, bucket) window task should hold at most: a few hundred MB.
@@ -49,12 +72,37 @@ def bucket_width(
     return max(1, base_width * max_rows // fullest)
 
 
+def bucket_widths(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_value: Column,
+    base_width: int,
+    max_rows: int = DEFAULT_BUCKET_ROWS,
+    key_columns: Sequence[Column] | None = None,
+) -> BucketWidths:
+    """Per-key bucket widths: narrower only for keys whose busiest bucket is too full.
+
+    Like ``bucket_width`` but per key, so a hot sensor gets buckets of seconds
+    while every other sensor keeps the base width (and its small per-bucket
+    tables stay small). ``key_columns`` computes the keys from ``df`` when it
+    is not yet in their final form (for example key bytes as text).
+    """
+    keyed = df.select(*(key_columns or [F.col(k) for k in keys]), order_value.alias("_order"))
+    counts = keyed.groupBy(*keys, _bucket_of(F.col("_order"), base_width).alias("_bucket")).count()
+    fullest = counts.groupBy(*keys).agg(F.max("count").alias("_fullest")).where(F.col("_fullest") > max_rows)
+    narrowed = fullest.select(
+        *keys,
+        F.greatest(F.lit(1), F.floor(F.lit(base_width) * max_rows / F.col("_fullest"))).cast("long").alias("_width"),
+    )
+    return BucketWidths(base_width, narrowed)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
     order_value: Column,
-    width: int,
+    width: int | BucketWidths,
     out: str = "previous",
 ) -> DataFrame:
     """Add ``out``: the value of ``order`` on the previous row of the same key.
@@ -65,7 +113,7 @@ def with_previous(
     distinct value, the others see the tied value itself.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", _bucket_of(order_value, width))
+    b = _with_bucket(df, keys, order_value, width)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
     b = b.withColumn("_prev_in_bucket", F.lag(order).over(in_bucket))
     # Per (key, bucket): the last value, and the last value of the previous
@@ -84,7 +132,7 @@ def carry_latest(
     keys: Sequence[str],
     order: str,
     order_value: Column,
-    width: int,
+    width: int | BucketWidths,
     value: str,
     out: str,
 ) -> DataFrame:
@@ -95,7 +143,7 @@ def carry_latest(
     far is the latest one. Rows tied on ``order`` all see each other.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", _bucket_of(order_value, width))
+    b = _with_bucket(df, keys, order_value, width)
     upto = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -114,7 +162,7 @@ def rolling_mean(
     keys: Sequence[str],
     order: Sequence[str],
     order_value: Column,
-    width: int,
+    width: int | BucketWidths,
     value: str,
     rows: int,
 ) -> DataFrame:
@@ -127,7 +175,7 @@ def rolling_mean(
     """
     keys, order = list(keys), list(order)
     lookback = rows - 1
-    b = df.withColumn("_bucket", _bucket_of(order_value, width))
+    b = _with_bucket(df, keys, order_value, width)
 
     # The last `lookback` rows of every bucket: any row among the `lookback`
     # rows before a bucket is among the tail of its own bucket.
@@ -227,7 +275,7 @@ def ewma(
     keys: Sequence[str],
     order: Sequence[str],
     order_value: Column,
-    width: int,
+    width: int | BucketWidths,
     value: str,
     alpha: float,
 ) -> DataFrame:
@@ -244,7 +292,7 @@ def ewma(
     """
     keys, order = list(keys), list(order)
     decay = 1.0 - alpha
-    b = df.withColumn("_bucket", _bucket_of(order_value, width))
+    b = _with_bucket(df, keys, order_value, width)
     schema = b.schema.add("_local", "double").add("_k", "long")
     ordered = b.repartition(*keys, "_bucket").sortWithinPartitions(*keys, "_bucket", *order)
     # The local pass feeds both the per-run summary and the final rows; a
