@@ -51,7 +51,7 @@ NORMAL_RANGES = {
 HOUR_MICROS = 3_600_000_000
 
 
-def event_bucket_width(messages: DataFrame) -> sequence.BucketWidths:
+def event_bucket_widths(messages: DataFrame) -> sequence.BucketWidths:
     """Event-time bucket widths per sensor for ordered per-sensor jobs over ``messages``.
 
     An hour for every sensor except those whose busiest hour would overload a
@@ -393,7 +393,7 @@ def rolling_average(
 ) -> DataFrame:
     """Per sensor, mean temperature of each reading and the ``rows - 1`` before it."""
     readings = _ordered_readings(messages)
-    width = width or event_bucket_width(messages)
+    width = width or event_bucket_widths(messages)
     rolled = sequence.rolling_mean(
         readings, ["sensor_id"], _READING_ORDER, F.unix_micros("event_time"), width, "temperature", rows
     )
@@ -408,7 +408,7 @@ def temperature_ewma(
 ) -> DataFrame:
     """Per sensor, exponentially weighted moving average of temperature."""
     readings = _ordered_readings(messages)
-    width = width or event_bucket_width(messages)
+    width = width or event_bucket_widths(messages)
     smoothed = sequence.ewma(
         readings, ["sensor_id"], _READING_ORDER, F.unix_micros("event_time"), width, "temperature", alpha
     )

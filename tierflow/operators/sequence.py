@@ -7,6 +7,8 @@ into buckets of its ordering value (for example one hour of event time), run
 the window per ``(key, bucket)``, and then repair the bucket edges with small
 per-bucket tables (one row per key and bucket), so results are exactly those
 of the single ordered pass while no task holds more than one bucket of one key.
+Bucket widths can be one number for all keys or per key (``bucket_widths``),
+so only a hot key gets narrow buckets and quiet keys keep few, wide ones.
 """
 
 from __future__ import annotations

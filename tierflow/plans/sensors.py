@@ -70,13 +70,13 @@ def sensor_out_of_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_silence_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of more than an hour between a sensor's consecutive readings."""
     messages = sensor_messages(spark, data_dir)
-    return sensors.silence_periods(sensors.silver_typed(messages), width=sensors.event_bucket_width(messages))
+    return sensors.silence_periods(sensors.silver_typed(messages), width=sensors.event_bucket_widths(messages))
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions per sensor, split at gaps of more than thirty minutes."""
     messages = sensor_messages(spark, data_dir)
-    return sensors.sessions(sensors.silver_typed(messages), width=sensors.event_bucket_width(messages))
+    return sensors.sessions(sensors.silver_typed(messages), width=sensors.event_bucket_widths(messages))
 
 
 def sensor_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
