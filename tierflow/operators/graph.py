@@ -7,24 +7,35 @@ until no label changes, so the result is exact: every node ends with the
 least node of its component. Each round's labels are checkpointed to the
 session's checkpoint folder, which keeps the plan small and lets a lost
 executor recompute one round instead of the whole history.
+
+Up to a counted number of nodes the labels are broadcast to the links, so a
+large component never meets in one task. Beyond it both sides of each join
+are stored first, which lets Spark split a frequent label.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.workspace import checkpoint_root
 
+# Labels of at most this many nodes are broadcast (16 bytes each).
+BROADCAST_NODES = 500_000
+
+# Small graphs run in few tasks: one for this many links and nodes.
+ROWS_PER_TASK = 100_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
     """Label every node with the least node reachable from it.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``
     (direction is ignored). Returns ``node, component, component_size``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     links = (
         edges.where(F.col("src") != F.col("dst"))
         .select("src", "dst")
@@ -33,25 +44,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .checkpoint()
     )
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    n_nodes = labels.count()
+    n_tasks = math.ceil((n_nodes + links.count() + 1) / ROWS_PER_TASK)
+    small = n_nodes <= broadcast_nodes
+    joined = F.broadcast if small else (lambda df: df)
+    links, labels = links.coalesce(n_tasks), labels.coalesce(n_tasks)
     while True:
-        offered = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
+        offered = links.join(joined(labels.withColumnRenamed("node", "dst")), "dst").select(
+            F.col("src").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before")
         )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "before"), "node")
-            .where(F.col("label") != F.col("before"))
-            .limit(1)
-            .count()
+        hooked = (
+            labels.select("node", "label", F.col("label").alias("before"))
+            .unionByName(offered)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("before").alias("before"))
+            .coalesce(n_tasks)
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = hooked.join(joined(parents), "label", "left").select(
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "before"
+        ).coalesce(n_tasks).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("before")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(joined(sizes), "label").select(
         "node", F.col("label").alias("component"), "component_size"
     )
