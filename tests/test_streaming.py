@@ -16,6 +16,7 @@ from tierflow.functions.rides import RIDE_COLUMNS, RIDE_HEADER
 from tierflow.operators import rides as ride_ops
 from tierflow.operators import sensors as sensor_ops
 from tierflow.plans import pipelines
+from tierflow.sources.files import stream_ride_csv
 from tierflow.streaming import rides as ride_hops
 from tierflow.streaming import sensors as sensor_hops
 from tierflow.streaming import tables
@@ -341,3 +342,21 @@ def test_digest_dedup_keeps_the_same_messages(spark, ws, sf001):
         return Counter((r.topic, r.key and bytes(r.key), bytes(r.value)) for r in rows)
 
     assert kept(exact) == kept(hashed)
+
+
+def test_files_with_old_modification_times_are_taken_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target = (str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+
+    def land(name, age_days):
+        file = landing / name
+        file.write_text(f"{RIDE_HEADER}\n06-01-2025 8:00;06-01-2025 9:00;Negocio;A;B;3;{name}\n", encoding="utf-8")
+        then = dt.datetime.now().timestamp() - age_days * 86_400
+        os.utime(file, (then, then))
+        tables.append(stream_ride_csv(spark, str(landing)), *target).awaitTermination()
+        return sorted(r.PROPOSITO for r in spark.read.parquet(target[0]).collect())
+
+    assert land("new.csv", 0) == ["new.csv"]
+    assert land("old.csv", 30) == ["new.csv", "old.csv"]
+    assert land("newer.csv", 0) == ["new.csv", "newer.csv", "old.csv"]

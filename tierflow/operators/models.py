@@ -58,39 +58,24 @@ def purpose_features(bronze: DataFrame) -> DataFrame:
 _PURPOSE_INPUTS = ["f_category", "f_hour", "f_weekday", "f_distance", "f_start", "f_end"]
 
 
-# Purposes learned as classes of their own; rarer ones share the class "other".
-MAX_PURPOSE_CLASSES = 20
+# What a purpose looks like: words. Numbers and codes come from files whose
+# columns are swapped.
+PURPOSE_PATTERN = r"^\p{L}[\p{L}\p{M} .'-]*$"
 
 
 def train_purpose_model(
     features: DataFrame,
     hash_features: int = 1 << 14,
     smoothing: float = 1.0,
-    max_classes: int = MAX_PURPOSE_CLASSES,
 ):
     """Fit a multinomial naive Bayes model on rides with a declared purpose.
 
     Categorical inputs are hashed into one sparse count vector, so the model
-    size does not grow with the number of places. Free-text purposes can take
-    any number of values (mistyped or shifted fields included), so only the
-    ``max_classes`` most frequent purposes are classes of their own and the
-    rest are learned together as "other"; the model stays
-    ``max_classes x hash_features`` whatever the data. Returns the fitted
-    (features -> prediction) pipeline and the purpose labels by index.
+    size does not grow with the number of places. Every purpose made of words
+    is a class of its own. Returns the fitted (features -> prediction)
+    pipeline and the purpose labels by index.
     """
-    labelled = features.where(F.col("purpose").isNotNull())
-    frequent = (
-        labelled.groupBy("purpose")
-        .count()
-        .orderBy(F.col("count").desc(), F.col("purpose"))
-        .limit(max_classes)
-        .select(F.col("purpose").alias("_frequent"))
-    )
-    # At most max_classes rows: a broadcast of proven size.
-    labelled = labelled.join(F.broadcast(frequent), F.col("purpose") == F.col("_frequent"), "left").select(
-        *[c for c in labelled.columns if c != "purpose"],
-        F.coalesce(F.col("_frequent"), F.lit("other")).alias("purpose"),
-    )
+    labelled = features.where(F.col("purpose").rlike(PURPOSE_PATTERN))
     indexer = StringIndexer(inputCol="purpose", outputCol="label").fit(labelled)
     hasher = FeatureHasher(inputCols=_PURPOSE_INPUTS, outputCol="features", numFeatures=hash_features)
     bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")

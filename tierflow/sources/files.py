@@ -30,6 +30,11 @@ RIDE_CSV_OPTIONS = {
 }
 
 
+# Files count as new whatever their modification time: copies keep old times,
+# and Spark's own limit would skip them a week after the newest file.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def _with_source(df: DataFrame, with_path: bool = False) -> DataFrame:
     path = [F.col("_metadata.file_path").alias("file_path")] if with_path else []
     return df.select(*RIDE_COLUMNS, F.col("_metadata.file_name").alias("source_file"), *path)
@@ -47,7 +52,7 @@ def stream_ride_csv(
 
     ``with_path`` adds each record's full file path as ``file_path``.
     """
-    reader = spark.readStream.schema(RIDE_CSV_SCHEMA).options(**RIDE_CSV_OPTIONS)
+    reader = spark.readStream.schema(RIDE_CSV_SCHEMA).options(**RIDE_CSV_OPTIONS, **ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _with_source(reader.csv(path), with_path)

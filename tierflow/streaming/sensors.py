@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tierflow.functions.payload import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from tierflow.functions.timeparts import utc_date
 from tierflow.operators import sensors
+from tierflow.sources.files import ANY_AGE
 from tierflow.streaming import tables
 
 SILVER_SCHEMA = T.StructType(
@@ -74,7 +75,7 @@ def topic_stream(spark: SparkSession, source: TopicSource, max_files_per_trigger
     """The topic as a stream of envelopes, from the earliest offset on."""
     if source.servers:
         return spark.readStream.format("kafka").options(**source.kafka_options()).load()
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source.folder).select(*ENVELOPE_COLUMNS).where(F.col("topic") == source.topic)
@@ -287,7 +288,7 @@ def latest_state_hop(spark: SparkSession, silver: DataFrame, table: str, checkpo
     return writer.start()
 
 
-def windowed_stats(typed_stream: DataFrame, window: str = "10 minutes", lateness: str = "1 hour") -> DataFrame:
+def windowed_stats(typed_stream: DataFrame, window: str = "10 minutes", lateness: str = "4 days") -> DataFrame:
     """Per sensor and tumbling event-time window: readings, mean temperature and humidity.
 
     The watermark bounds the state: a window is final once event time has

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierflow.sources.files import ANY_AGE
 
 # Storage format of layer tables. Parquet works everywhere; where a table
 # format such as Delta is deployed, pass its name to get transactional tables.
@@ -48,6 +49,8 @@ def stream_table(
 ) -> DataFrame:
     """Stream a layer table's ``schema`` columns: existing rows first, then every later append."""
     reader = spark.readStream.schema(schema).format(fmt)
+    if fmt == DEFAULT_FORMAT:
+        reader = reader.options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(*schema.fieldNames())
