@@ -113,8 +113,8 @@ def test_payload_fields_fail_one_at_a_time(spark):
 
 
 def test_broken_payloads_give_null_fields(spark):
-    # Made-up broken payloads: truncated, plain text, JSON null, array, empty, invalid UTF-8.
-    payloads = [b'{"sensor_id": "1"', b"hot", b"null", b"[]", b"", b'{"location": "S\xe3o"}', None]
+    # Made-up broken payloads: truncated, text after the object, plain text, JSON null, array, empty, invalid UTF-8.
+    payloads = [b'{"sensor_id": "1"', b'{"sensor_id": "1"} xyz', b"hot", b"null", b"[]", b"", b'{"location": "S\xe3o"}', None]
     for p in _parse(spark, payloads):
         assert p is None or all(v is None for v in p)
 

@@ -108,3 +108,9 @@ def test_golden_rides_give_the_expected_gold(spark):
         "2024-03-03": (1, 1, 0, None, None, None, 0, 1),
         None: (1, 1, 0, 4.0, 4.0, 4.0, 1, 0),
     }
+
+
+def test_mean_distance_is_exact_for_large_distances(spark):
+    rows = [("2024-03-01", None, d, None) for d in (1e18, 3.0, -1e18, 1.0, 0.0)]
+    silver = spark.createDataFrame(rows, "DATA_INICIO string, CATEGORIA string, DISTANCIA double, PROPOSITO string")
+    assert rides.daily_summary(silver).first().VL_AVG_DIST == 0.8

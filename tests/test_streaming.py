@@ -127,12 +127,14 @@ def test_upsert_rewrites_only_touched_days(spark, ws):
         [("03-02-2024 9:00", None, "Negocio", "C", "D", "2.0", "Reunião"), ("also bad", None, None, None, None, "3", None)],
         ddl,
     )
-    state, gold = ws.table("partials"), ws.table("gold")
-    ride_hops.write_gold_days(ride_ops.gold_partials(ride_ops.bronze_to_silver(old)), state, gold)
+    gold = ws.table("gold")
+    ride_hops.write_gold_days(ride_ops.daily_summary(ride_ops.bronze_to_silver(old)), gold)
     untouched = os.path.join(gold, "DT_REFE=2024-03-01")
     before = sorted(os.listdir(untouched))
-    touched = ride_hops.upsert_gold_days(spark, ride_ops.bronze_to_silver(new), state, gold, ws.table("staging"))
-    assert {(r.DT_REFE, r.QT_CORR) for r in touched.collect()} == {("2024-03-02", 2), (None, 2)}
+    silver = ride_ops.bronze_to_silver(old.unionByName(new))
+    for _ in range(2):  # a retry changes nothing
+        touched = ride_hops.upsert_gold_days(spark, silver, ride_ops.bronze_to_silver(new), gold)
+        assert {(r.DT_REFE, r.QT_CORR) for r in touched.collect()} == {("2024-03-02", 2), (None, 2)}
     assert sorted(os.listdir(untouched)) == before
     stored = {r.DT_REFE: (r.QT_CORR, r.VL_AVG_DIST) for r in ride_hops.read_gold_days(spark, gold).collect()}
     assert stored == {"2024-03-01": (1, 5.0), "2024-03-02": (2, 1.5), None: (2, 3.0)}
@@ -288,7 +290,7 @@ def test_sensor_layers_are_laid_out_by_day(spark, ws, sf001):
 
 def test_versioned_table_ignores_an_uncommitted_first_version(spark, ws):
     table = ws.table("versions")
-    os.makedirs(os.path.join(table, "v=0", "_temporary"))
+    os.makedirs(os.path.join(table, "rows", "v=0", "_temporary"))
     assert tables.read_latest(spark, table) is None
     tables.write_version(spark.createDataFrame([(1,)], "n long"), table, 0)
     tables.write_version(spark.createDataFrame([(2,)], "n long"), table, 1)
@@ -296,6 +298,41 @@ def test_versioned_table_ignores_an_uncommitted_first_version(spark, ws):
     assert [r.n for r in tables.read_latest(spark, table, before=1).collect()] == [1]
 
 
+def test_versioned_table_ignores_a_version_cut_short(spark, ws):
+    table = ws.table("versions")
+    tables.write_version(spark.range(10), table, 0)
+    spark.range(4).write.parquet(os.path.join(table, "rows", "v=1"))
+    assert tables.read_latest(spark, table).count() == 10
+    assert tables.read_versions(spark, table).count() == 10
+    tables.write_version(spark.range(12), table, 1)
+    assert tables.read_latest(spark, table).count() == 12
+
+
+def test_new_checkpoint_on_a_written_table_is_refused(spark, ws):
+    source, table = ws.folder("source"), ws.table("numbers")
+    spark.range(3).write.parquet(source)
+    stream = spark.readStream.schema("id long").parquet(source)
+    for _ in range(2):
+        tables.finish(tables.append(stream, table, ws.checkpoint("numbers")))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        tables.append(stream, table, ws.checkpoint("other"))
+    assert spark.read.parquet(table).count() == 3
+
+
+def test_history_is_imported_once_between_other_runs(spark, ws):
+    paths = ride_hops.RidePaths(
+        landing=ws.folder("landing"), bronze=ws.table("bronze"), silver=ws.table("silver"), gold=ws.table("gold"),
+        bronze_checkpoint=ws.checkpoint("bronze"), silver_checkpoint=ws.checkpoint("silver"),
+        gold_checkpoint=ws.checkpoint("gold"),
+    )
+    _land(paths.landing, "a.csv", FILE_A)
+    history = ws.folder("history")
+    row = ("03-05-2024 9:00", "03-05-2024 9:30", "Pessoal", "A", "B", "3", None, "old.csv", None)
+    spark.createDataFrame([row], ride_hops.BRONZE_SCHEMA).write.parquet(history)
+    counts = [sum(r.QT_CORR for r in ride_hops.run_pipeline(spark, paths, given).collect()) for given in (None, history, None, history)]
+    assert counts == [2, 3, 3, 3]
+
+
 def test_layer_tables_take_their_format_as_a_setting(spark, ws):
     source = ws.folder("source")
     spark.createDataFrame([(1, "a"), (2, None)], "n long, s string").write.parquet(source)

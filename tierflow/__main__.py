@@ -2,6 +2,7 @@
 
     python -m tierflow rides   --landing DIR --root DIR [--history GLOB]
     python -m tierflow sensors --root DIR (--topic-folder GLOB | --servers HOSTS) [--topic NAME]
+                              [--topic-options FILE]
 
 ``--root`` holds the layer tables and checkpoints (``tables/<name>`` and
 ``checkpoints/<name>``); it must be on storage every executor can reach.
@@ -10,6 +11,8 @@
 from __future__ import annotations
 
 import argparse
+import json
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -53,18 +56,19 @@ def main(argv: list[str] | None = None) -> None:
     sensors.add_argument("--topic", default="sensor-telemetry")
     sensors.add_argument("--topic-folder")
     sensors.add_argument("--servers")
+    sensors.add_argument("--topic-options", help="JSON file of Kafka source options, such as kafka.security.protocol and credentials")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tierflow-{args.pipeline}").getOrCreate()
     ws = Workspace(args.root.rstrip("/"))
     if args.pipeline == "rides":
-        history = ride_hops.bronze_history(spark, args.history) if args.history else None
-        gold = ride_hops.run_pipeline(spark, _ride_paths(ws, args.landing), backfill=history)
+        gold = ride_hops.run_pipeline(spark, _ride_paths(ws, args.landing), args.history)
         print(f"gold days: {gold.count()}")
     else:
         if not (args.topic_folder or args.servers):
             parser.error("give --topic-folder or --servers")
-        source = sensor_hops.TopicSource(topic=args.topic, servers=args.servers, folder=args.topic_folder)
+        options = json.loads(Path(args.topic_options).read_text()) if args.topic_options else {}
+        source = sensor_hops.TopicSource(args.topic, args.servers, args.topic_folder, tuple(options.items()))
         silver = sensor_hops.run_pipeline(spark, source, _sensor_paths(ws))
         print(f"silver rows: {silver.count()}")
 

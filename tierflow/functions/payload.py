@@ -46,7 +46,7 @@ MEASUREMENTS = ("temperature", "humidity", "lat", "lon")
 _EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 _EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -69,7 +69,12 @@ def parse_payload(value: Column) -> Column:
 
 def parse_payload_text(text: Column) -> Column:
     """``parse_payload`` for payload text already decoded by ``payload_text``."""
-    return F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(F.when(ends_as_object(text), text), PAYLOAD_SCHEMA, JSON_OPTIONS)
+
+
+def ends_as_object(text: Column) -> Column:
+    """True when the text ends with a closing brace; the JSON reader ignores what follows an object."""
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
 def quoted_member(text: Column, name: str) -> Column:

@@ -107,19 +107,17 @@ def distinct_rides(bronze: DataFrame) -> DataFrame:
 
 
 def gold_partials(silver: DataFrame, category: str = "CATEGORIA", purpose: str = "PROPOSITO") -> DataFrame:
-    """Mergeable per-day partial aggregates behind the gold metrics.
+    """Per-day aggregates behind the gold metrics, which ``finalize_gold`` turns into gold rows.
 
-    Counts, extremes and exact decimal sums can be combined across batches
-    or table partitions (``merge_partials``) and turned into the gold row
-    (``finalize_gold``) at any time, so batch, streaming and incremental
-    upserts all produce identical rows. Labels are compared in normalized
+    Sums are exact decimals, so batch, streaming and incremental upserts all
+    produce identical rows. Labels are compared in normalized
     form, so 'Negócio', ' negocio ' and decomposed accents all count as
     business. ``category`` names the column tested for business and personal.
     """
     cat = normalize_label(F.col(category))
     purp = normalize_label(F.col(purpose))
     distance = F.col("DISTANCIA")
-    exact = distance.try_cast("decimal(28,10)")
+    exact = distance.try_cast("decimal(38,10)")
     return silver.groupBy(F.col("DATA_INICIO").alias("DT_REFE")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(cat == BUSINESS).alias("business"),
@@ -129,39 +127,23 @@ def gold_partials(silver: DataFrame, category: str = "CATEGORIA", purpose: str =
         F.count(distance).alias("distances"),
         F.sum(distance).alias("distance_sum"),
         F.count(exact).alias("exact_distances"),
-        F.sum(exact).alias("exact_distance_sum"),
+        F.try_sum(exact).alias("exact_distance_sum"),
         F.count_if(purp == MEETING).alias("meetings"),
         F.count_if(purp.isNotNull() & (purp != MEETING)).alias("other_purposes"),
     )
 
 
-PARTIAL_COLUMNS = (
-    "DT_REFE", "rides", "business", "personal", "max_distance", "min_distance", "distances",
-    "distance_sum", "exact_distances", "exact_distance_sum", "meetings", "other_purposes",
-)
-
-
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial rows of the same day into one."""
-    summed = ("rides", "business", "personal", "distances", "distance_sum", "exact_distances",
-              "exact_distance_sum", "meetings", "other_purposes")
-    return partials.groupBy("DT_REFE").agg(
-        *[F.sum(c).alias(c) for c in summed],
-        F.max("max_distance").alias("max_distance"),
-        F.min("min_distance").alias("min_distance"),
-    ).select(*PARTIAL_COLUMNS)
-
-
 def finalize_gold(partials: DataFrame) -> DataFrame:
     """Gold rows from partial aggregates.
 
     The mean is exact: the decimal sum divided by the count, rounded half-up
-    to two places. Only when some distance does not fit the decimal type
-    (magnitudes of 10^18 or more) does it fall back to the double mean.
+    to two places. Only when a distance or the sum does not fit the decimal type
+    (magnitudes of 10^28 or more) does it fall back to the double mean.
     """
     exact_mean = F.round(F.col("exact_distance_sum") / F.col("exact_distances"), 2).cast("double")
     double_mean = F.round(F.col("distance_sum") / F.col("distances"), 2)
-    mean = F.when(F.col("exact_distances") == F.col("distances"), exact_mean).otherwise(double_mean)
+    is_exact = (F.col("exact_distances") == F.col("distances")) & F.col("exact_distance_sum").isNotNull()
+    mean = F.when(is_exact, exact_mean).otherwise(double_mean)
     return partials.select(
         "DT_REFE",
         F.col("rides").alias("QT_CORR"),

@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 
 from tierflow.functions.payload import (
     ENVELOPE_COLUMNS,
+    JSON_OPTIONS,
     MEASUREMENTS,
     PAYLOAD_FIELDS,
     PAYLOAD_SCHEMA,
     bare_numbers_as_zero,
     encode_reading,
+    ends_as_object,
     is_json_object,
     number_field,
     parse_event_time,
@@ -160,7 +162,7 @@ def quality_split(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(
         text,
         _CHECKED_SCHEMA,
-        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": _CORRUPT},
+        {**JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT},
     )
     base = messages.select(
         "key", "topic", "partition", "offset", "timestamp", "timestampType", "value",
@@ -185,7 +187,7 @@ def quality_split(messages: DataFrame) -> DataFrame:
         return F.col(c).isNull() | F.isnan(c)
 
     bad_payload = (
-        F.col("_text").isNull() | (F.col("_text") == "") | F.col(_CORRUPT).isNotNull() | F.col("_quoted_special")
+        F.col("_text").isNull() | ~ends_as_object(F.col("_text")) | F.col(_CORRUPT).isNotNull() | F.col("_quoted_special")
     )
     bad_coordinates = (
         nan_or_null("lat") | nan_or_null("lon")

@@ -73,17 +73,17 @@ def rides_silver_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides_gold_upsert_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the days touched by newly landed rides into the stored gold table.
 
-    Gold (with its mergeable partials) is first built from bronze; the
-    landed records are then merged in, rewriting only the touched days.
-    Returns the rewritten rows.
+    Gold is first built from bronze; the days of the landed records are then
+    recomputed over all their rides and only those days rewritten. Returns
+    the rewritten rows.
     """
     ws = new_workspace(spark, "rides-upsert")
-    state, gold = ws.table("gold_partials"), ws.table("gold")
+    gold = ws.table("gold")
     existing = rides.bronze_to_silver(ride_bronze(spark, data_dir))
-    ride_hops.write_gold_days(rides.gold_partials(existing), state, gold)
+    ride_hops.write_gold_days(rides.daily_summary(existing), gold)
     new_records = landing.lines_to_records(ride_landing_lines(spark, data_dir)).select(*RIDE_COLUMNS)
     new_silver = rides.bronze_to_silver(new_records)
-    touched = ride_hops.upsert_gold_days(spark, new_silver, state, gold, ws.table("gold_staging"))
+    touched = ride_hops.upsert_gold_days(spark, existing.unionByName(new_silver), new_silver, gold)
     return touched.select(*rides.GOLD_COLUMNS)
 
 

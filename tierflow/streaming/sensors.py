@@ -282,10 +282,8 @@ def merge_latest(spark: SparkSession, table: str):
 def latest_state_hop(spark: SparkSession, silver: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep the latest reading of every sensor, merged after each micro-batch."""
     typed = sensors.typed(silver).select(*LATEST_COLUMNS)
-    writer = typed.writeStream.foreachBatch(merge_latest(spark, table)).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    write = merge_latest(spark, table)
+    return tables.replace_each_batch(typed, write, checkpoint, table=table, output_mode="append", available_now=available_now)
 
 
 def windowed_stats(typed_stream: DataFrame, window: str = "10 minutes", lateness: str = "4 days") -> DataFrame:
@@ -355,11 +353,5 @@ def hourly_stats_hop(spark: SparkSession, source: TopicSource, table: str, check
     """
     typed = sensors.silver_typed(topic_stream(spark, source))
     stats = sensors.hourly_stats(typed)
-    writer = (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(upsert_by_keys(spark, table, ("sensor_id", "hour_start")))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    write = upsert_by_keys(spark, table, ("sensor_id", "hour_start"))
+    return tables.replace_each_batch(stats, write, checkpoint, table=table, output_mode="update", available_now=available_now)

@@ -5,8 +5,8 @@ commit log (``_spark_metadata``) makes every micro-batch visible exactly once,
 for batch readers and for downstream streams alike, and a restarted query
 replays an unfinished batch without duplicating it. Each table has exactly
 one writer query and that query's checkpoint; a different checkpoint on the
-same folder would restart batch numbering and silently skip data, so the
-pair is treated as one unit.
+same folder would restart batch numbering and silently skip data, so a new
+checkpoint on a written table is refused.
 """
 
 from __future__ import annotations
@@ -72,6 +72,8 @@ def append(
     keeps running on the default micro-batch trigger until stopped.
     ``partition_by`` lays the table out in folders by those columns.
     """
+    if fmt == DEFAULT_FORMAT:
+        _refuse_new_checkpoint(stream.sparkSession, path, checkpoint)
     writer = (
         stream.writeStream.format(fmt)
         .outputMode("append")
@@ -90,6 +92,7 @@ def replace_each_batch(
     write_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     *,
+    table: str | None = None,
     output_mode: str = "complete",
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -97,8 +100,11 @@ def replace_each_batch(
 
     Used for tables that are replaced (complete mode) or merged (update mode)
     rather than appended. ``write_batch`` must be idempotent per epoch,
-    because a restart replays the last unfinished epoch.
+    because a restart replays the last unfinished epoch. Name the versioned
+    ``table`` it writes, if any, to have its checkpoint checked.
     """
+    if table:
+        _refuse_new_checkpoint(stream.sparkSession, _complete(table), checkpoint)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(write_batch)
@@ -109,6 +115,28 @@ def replace_each_batch(
     return writer.start()
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no file was committed."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return None
+
+
+def _refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Raise where a query that has not run yet would continue the table of another one."""
+    if _written(spark, table) is None:
+        return
+    try:
+        spark.read.text(f"{checkpoint}/metadata")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        raise ValueError(f"{table} was written with another checkpoint than {checkpoint}; its batches would be skipped") from err
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait for a run-once query and surface its failure, if any."""
     query.awaitTermination()
@@ -126,45 +154,48 @@ def drain(query: StreamingQuery) -> None:
 # ---------------------------------------------------------- versioned tables
 #
 # Tables that a stream replaces or merges after every micro-batch are kept as
-# versions: batch ``epoch`` writes the whole new state to ``<table>/v=<epoch>``
-# and readers take the newest version. A failed or replayed batch rewrites its
-# own version only, so readers always see a complete earlier version.
+# versions: batch ``epoch`` writes the whole new state to
+# ``<table>/rows/v=<epoch>`` and then a marker to ``<table>/complete/v=<epoch>``.
+# Readers take the newest version with a marker, so they never see one whose
+# write was cut short.
 
 
-def write_version(df: DataFrame, table: str, epoch: int) -> None:
-    """Write ``df`` as version ``epoch`` of ``table``."""
-    df.write.mode("overwrite").parquet(f"{table}/v={epoch}")
+def _rows(table: str) -> str:
+    return f"{table}/rows"
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """All versions of a versioned table, with their number in column ``v``.
+def _complete(table: str) -> str:
+    return f"{table}/complete"
 
-    A table never written, or whose only version was interrupted before its
-    files were committed, has no versions.
-    """
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return None
+
+def write_version(df: DataFrame, table: str, epoch: int) -> None:
+    """Write ``df`` as version ``epoch`` of ``table``; a complete version stays as it is."""
+    spark = df.sparkSession
+    complete = _written(spark, _complete(table))
+    if complete is not None and not complete.where(F.col("v") == epoch).isEmpty():
+        return
+    df.write.mode("overwrite").parquet(f"{_rows(table)}/v={epoch}")
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{_complete(table)}/v={epoch}")
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """All versions of a versioned table, their number in column ``v``; None if none exist."""
-    return _versions(spark, table)
+    """All complete versions of a versioned table, their number in column ``v``; None if none exist."""
+    complete = _written(spark, _complete(table))
+    if complete is None:
+        return None
+    return spark.read.parquet(_rows(table)).join(F.broadcast(complete.select("v")), "v", "left_semi")
 
 
 def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned table, optionally the newest older than ``before``.
+    """The newest complete version of a versioned table, optionally the newest older than ``before``.
 
     Versions are partitions ``v=<epoch>``; the newest is chosen by a scalar
-    subquery over the partition values, so only its files are read.
+    subquery over the markers, so only its files are read.
     """
-    versions = _versions(spark, table)
-    if versions is None:
+    complete = _written(spark, _complete(table))
+    if complete is None:
         return None
     if before is not None:
-        versions = versions.where(F.col("v") < before)
-    newest = versions.select(F.max("v")).scalar()
-    return versions.where(F.col("v") == newest).drop("v")
+        complete = complete.where(F.col("v") < before)
+    newest = complete.select(F.max("v")).scalar()
+    return spark.read.parquet(_rows(table)).where(F.col("v") == newest).drop("v")
