@@ -73,3 +73,18 @@ def test_repeated_rows(spark):
     text = "one line that is long enough\nanother line that is long enough"
     docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, text, "x")], SCHEMA)
     assert sorted((r.doc_id, r.repeated) for r in repeated_lines(docs).collect()) == [(1, []), (1, []), (2, [0, 1])]
+
+
+def test_many_lines_with_a_common_passage(spark):
+    rng = random.Random(5)
+    passage = "a passage that many lines have in common"
+    lines = ["".join(rng.choices("abcdefgh ", k=29)) + "x" + passage for _ in range(40)]
+    for line in lines[:20]:
+        at, other = sorted(rng.sample(range(1, len(line) - 1), 2))
+        lines.append(rng.choice([line[:at] + "é" + line[at:], line[:at] + line[at + 1 :], line[:at] + "é" + line[at + 1 : other] + line[other + 1 :], line[:at] + line[at + 1 : other] + line[other + 1 :]]))
+    rng.shuffle(lines)
+    rows = [(i, line) for i, line in enumerate(lines)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+    expected = brute(rows, 2, 20)
+    assert sum(map(len, expected.values())) == 20
+    assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == expected

@@ -5,14 +5,18 @@ Two lines within ``edits`` edits of each other agree in at least one of
 own segments and probes those that a line of about its length could have.
 Lines that share one are candidates, and a banded edit distance decides.
 
-Lines that share a segment are first compared with one of them. Only those it
-does not match are compared with all others, so the many variants of one line
-cost one comparison each.
+Lines that share a segment are first compared with one of them, so the many
+variants of one line cost one comparison each. Those it does not match are
+compared with the others. Where many lines share a segment, such as a passage
+that stands in different lines, they are first split into more segments, of
+which all but ``edits`` must agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import combinations, product
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.graph import connected_components
@@ -24,25 +28,60 @@ MAX_EDITS = 2
 # Shorter lines, such as headings, are left alone.
 LEAST_CHARACTERS = 20
 
+# Segments that must agree where more than this many lines share one.
+JOINT_SEGMENTS = 3
+FEW_LINES = 16
+
 # Tables of at most this many keys are broadcast (16 bytes each).
 BROADCAST_KEYS = 500_000
 
 
-def segment_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """Hashes of a line's own segments and of those it probes in lines up to ``edits`` shorter."""
-    n = edits + 1
-    keys = []
+def segment_choices(edits: int) -> list[list[int]]:
+    """For each key of a line: how much shorter the other line may be, a segment of it and how far that has moved."""
+    choices = []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
-        width = F.floor(length / n).cast("int")
-        for i in range(n):
-            size = width if i < edits else length - width * edits
+        for i in range(edits + 1):
             # The segment may have moved by the edits before it, and by those after it.
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            for shift in range(low, high + 1):
-                part = F.substring(line, width * i + 1 + shift, size)
-                keys.append(F.when((width * i + shift >= 0) & (length > n), F.xxhash64(length, F.lit(i), part)))
-    return F.array_compact(F.array(*keys))
+            choices += [[shorter, i, shift] for shift in range(low, high + 1)]
+    return choices
+
+
+def joint_choices(edits: int) -> list[list[int]]:
+    """Like ``segment_choices``, with ``JOINT_SEGMENTS`` segments in each key.
+
+    Of ``edits + JOINT_SEGMENTS`` segments the edits touch at most ``edits``.
+    Every choice of those, with the characters that each may add or remove,
+    gives the places of the others.
+    """
+    n = edits + JOINT_SEGMENTS
+    choices = set()
+    for touched in combinations(range(n), edits):
+        for added in product(range(-edits, edits + 1), repeat=edits):
+            if sum(added) >= 0 and sum(map(abs, added)) <= edits:
+                places = [(i, sum(a for t, a in zip(touched, added, strict=True) if t < i)) for i in range(n) if i not in touched]
+                choices.add((sum(added), *(x for place in places for x in place)))
+    return sorted(map(list, choices))
+
+
+def with_keys(lines: DataFrame, choices: list[list[int]], edits: int) -> DataFrame:
+    """``line_id, key``: hashes of the segments that each choice names, as the other line would have them.
+
+    The choices are rows, not columns, which keeps the compiled code small.
+    """
+    kept = len(choices[0]) // 2
+    n = edits + kept
+    chosen = lines.select("line_id", "line", F.length("line").alias("length"), F.explode(F.lit(choices)).alias("choice"))
+    choice = F.col("choice")
+    sized = chosen.withColumn("length", F.col("length") - choice[0]).withColumn("width", F.floor(F.col("length") / n).cast("int"))
+    length, width = F.col("length"), F.col("width")
+    parts, inside = [length], F.lit(True)
+    for i, shift in ((choice[k], choice[k + 1]) for k in range(1, 2 * kept, 2)):
+        start = width * i + shift
+        size = F.when(i < n - 1, width).otherwise(length - width * (n - 1))
+        parts += [i, F.substring("line", start + 1, size)]
+        inside &= start >= 0
+    return sized.where(inside).select("line_id", F.xxhash64(*parts).alias("key"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
@@ -83,22 +122,41 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
 
 def _near_lines(lines: DataFrame, edits: int, saved, small) -> DataFrame:
     """Links (src, dst) between different lines, enough to connect all within ``edits`` edits."""
-    keyed = lines.select("line_id", F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-    shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least <> most").select("key", "least"), "shared-keys")
-    members = saved(keyed.join(small(shared), "key").select("key", "line_id", "least").distinct(), "members")
-    ids = saved(members.select("line_id").distinct(), "candidates")
-    texts = saved(lines.join(small(ids), "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), "texts")
+    links, crowded = _links_by_keys(lines, segment_choices(edits), edits, FEW_LINES, "segments", saved, small)
+    if crowded.isEmpty():
+        return links
+    more, _ = _links_by_keys(crowded, joint_choices(edits), edits, None, "joint-segments", saved, small)
+    return links.unionByName(more)
+
+
+def _links_by_keys(lines: DataFrame, choices: list[list[int]], edits: int, few: int | None, name: str, saved, small) -> tuple[DataFrame, DataFrame]:
+    """Links between lines that share a key, and the lines of crowded keys that are left to compare.
+
+    All lines of a key are compared with the least one. Those it does not match
+    are compared with the others, unless more than ``few`` lines have the key.
+    """
+    keyed = with_keys(lines, choices, edits)
+    shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least <> most").select("key", "least"), f"{name}-shared")
+    members = saved(keyed.join(small(shared), "key").select("key", "line_id", "least").distinct(), f"{name}-members")
+    ids = saved(members.select("line_id").distinct(), f"{name}-candidates")
+    texts = saved(lines.join(small(ids), "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), f"{name}-texts")
 
     def near(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(texts.select(F.col("line_id").alias("src"), F.col("line").alias("one")), "src").join(texts.select(F.col("line_id").alias("dst"), F.col("line").alias("other")), "dst")
         return sides.where(F.levenshtein("one", "other", edits) >= 0).select("src", "dst")
 
     starts = members.where("line_id <> least").select(F.col("line_id").alias("src"), F.col("least").alias("dst")).distinct()
-    links = saved(near(starts), "links")
-    rest = members.where("line_id <> least").join(links.select(F.col("src").alias("line_id"), F.col("dst").alias("least")), ["line_id", "least"], "left_anti")
-    others = rest.select("key", F.col("line_id").alias("a")).join(members.select("key", F.col("line_id").alias("b")), "key").where("a <> b")
+    links = saved(near(starts), f"{name}-links")
+    matched = links.select(F.col("src").alias("line_id"), F.col("dst").alias("least"))
+    rest = saved(members.where("line_id <> least").join(matched, ["line_id", "least"], "left_anti").select("key", "line_id"), f"{name}-rest")
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).join(rest.select("key").distinct(), "key", "left_semi")
+    open_keys = saved(sizes.where("n > 2"), f"{name}-open")
+    direct = open_keys if few is None else open_keys.where(F.col("n") <= few)
+    others = rest.join(small(direct.select("key")), "key", "left_semi").withColumnRenamed("line_id", "a").join(members.select("key", F.col("line_id").alias("b")), "key").where("a <> b")
     pairs = others.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
-    return links.unionByName(saved(near(pairs), "more-links"))
+    links = links.unionByName(saved(near(pairs), f"{name}-more-links"))
+    crowded = members.join(small(open_keys.join(direct, "key", "left_anti").select("key")), "key", "left_semi").select("line_id").distinct()
+    return links, texts.join(crowded, "line_id", "left_semi")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
