@@ -65,13 +65,15 @@ def joint_choices(edits: int) -> list[list[int]]:
 
 
 def with_keys(lines: DataFrame, choices: list[list[int]], edits: int) -> DataFrame:
-    """``line_id, key``: hashes of the segments that each choice names, as the other line would have them.
+    """The columns of ``lines`` but ``line``, with the ``key`` of each choice.
 
-    The choices are rows, not columns, which keeps the compiled code small.
+    A key hashes the segments that its choice names, as the other line would
+    have them. ``first`` marks the first choice. The choices are rows, not
+    columns, which keeps the compiled code small.
     """
     kept = len(choices[0]) // 2
     n = edits + kept
-    chosen = lines.select("line_id", "line", F.length("line").alias("length"), F.explode(F.lit(choices)).alias("choice"))
+    chosen = lines.select("*", F.length("line").alias("length"), F.posexplode(F.lit(choices)).alias("number", "choice"))
     choice = F.col("choice")
     sized = chosen.withColumn("length", F.col("length") - choice[0]).withColumn("width", F.floor(F.col("length") / n).cast("int"))
     length, width = F.col("length"), F.col("width")
@@ -81,7 +83,8 @@ def with_keys(lines: DataFrame, choices: list[list[int]], edits: int) -> DataFra
         size = F.when(i < n - 1, width).otherwise(length - width * (n - 1))
         parts += [i, F.substring("line", start + 1, size)]
         inside &= start >= 0
-    return sized.where(inside).select("line_id", F.xxhash64(*parts).alias("key"))
+    named = [name for name in lines.columns if name != "line"]
+    return sized.where(inside).select(*named, F.xxhash64(*parts).alias("key"), (F.col("number") == 0).alias("first"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
@@ -106,36 +109,38 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.split("text", "\n").alias("lines"))
     placed = split.select("doc_id", "row_key", F.posexplode("lines").alias("place", "line")).withColumn("line", F.trim("line"))
     placed = placed.where(F.length("line") >= least_characters).withColumn("line_id", F.xxhash64("line"))
-    links = _near_lines(placed.select("line_id", "line"), edits, saved, small)
+    # The first key of a line is its own first segment, which every line has.
+    keyed = saved(with_keys(placed, segment_choices(edits), edits), "keys")
+    links = _near_lines(placed.select("line_id", "line"), keyed, edits, saved, small)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = saved(connected_components(nodes, links).select(F.col("node").alias("line_id"), "component"), "groups")
-    places = placed.select("doc_id", "row_key", "place", "line_id").join(small(groups), "line_id", "left")
+    places = keyed.where("first").select("doc_id", "row_key", "place", "line_id").join(small(groups), "line_id", "left")
     places = saved(places.select("doc_id", "row_key", "place", F.coalesce("component", "line_id").alias("component")), "places")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "place")
     first = saved(places.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-places")
     later = places.join(first, "component").where(F.struct("row_key", "place") != F.struct("first.row_key", "first.place"))
     dropped = saved(later.groupBy("row_key").agg(F.array_sort(F.collect_set("place")).alias("repeated")), "repeated")
-    counted = split.select("doc_id", "row_key", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    counted = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(breaks + 1, F.lit(0)).alias("n_lines"))
     none = F.array().cast("array<int>")
-    return counted.join(dropped, "row_key", "left").select("doc_id", "row_key", F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("repeated", none).alias("repeated"))
+    return counted.join(dropped, "row_key", "left").select("doc_id", "row_key", "n_lines", F.coalesce("repeated", none).alias("repeated"))
 
 
-def _near_lines(lines: DataFrame, edits: int, saved, small) -> DataFrame:
+def _near_lines(lines: DataFrame, keyed: DataFrame, edits: int, saved, small) -> DataFrame:
     """Links (src, dst) between different lines, enough to connect all within ``edits`` edits."""
-    links, crowded = _links_by_keys(lines, segment_choices(edits), edits, FEW_LINES, "segments", saved, small)
+    links, crowded = _links_by_keys(lines, keyed, edits, FEW_LINES, "segments", saved, small)
     if crowded.isEmpty():
         return links
-    more, _ = _links_by_keys(crowded, joint_choices(edits), edits, None, "joint-segments", saved, small)
+    more, _ = _links_by_keys(crowded, with_keys(crowded, joint_choices(edits), edits), edits, None, "joint-segments", saved, small)
     return links.unionByName(more)
 
 
-def _links_by_keys(lines: DataFrame, choices: list[list[int]], edits: int, few: int | None, name: str, saved, small) -> tuple[DataFrame, DataFrame]:
+def _links_by_keys(lines: DataFrame, keyed: DataFrame, edits: int, few: int | None, name: str, saved, small) -> tuple[DataFrame, DataFrame]:
     """Links between lines that share a key, and the lines of crowded keys that are left to compare.
 
     All lines of a key are compared with the least one. Those it does not match
     are compared with the others, unless more than ``few`` lines have the key.
     """
-    keyed = with_keys(lines, choices, edits)
     shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least <> most").select("key", "least"), f"{name}-shared")
     members = saved(keyed.join(small(shared), "key").select("key", "line_id", "least").distinct(), f"{name}-members")
     ids = saved(members.select("line_id").distinct(), f"{name}-candidates")
