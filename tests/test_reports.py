@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from compare import normalized
 from tierflow.functions.payload import PAYLOAD_FIELDS, parse_event_time
+from tierflow.functions.rides import RIDE_COLUMNS
 from tierflow.functions.text import category_class, normalize_location
 from tierflow.functions.timeparts import utc_date
 from tierflow.operators import models, sensors
@@ -265,3 +266,16 @@ def test_late_files_match_brute_force(spark, request, folder):
             days = sorted({t.date() for t in times})
             want[name] = (lag, len(days), days[0].isoformat())
     assert got == want
+
+
+def test_purpose_accuracy_counts_only_held_out_rides(spark):
+    # Made-up rides: purposes follow the category, except on the held-out 10th.
+    ride = lambda day, category, purpose: (f"05-{day}-2025 9:00", f"05-{day}-2025 9:30", category, "a", "b", "2.0", purpose)
+    rows = [ride("11", "Negocio", "Reunião")] * 5 + [ride("12", "Pessoal", "Lazer")] * 5
+    rows += [ride("10", "Negocio", "reuniao "), ride("10", "Negocio", "Visita"), ride("10", "Pessoal", "Lazer"), ride("10", "outro", "Lazer")]
+    rows += [ride("10", "Negocio", "12.5"), ride("10", "Negocio", "n/a"), ride("10", "Negocio", None)]
+    found = models.purpose_accuracy(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RIDE_COLUMNS))).collect()
+    by_category = {row.category: tuple(row)[1:] for row in found}
+    assert by_category["negocio"] == (2, 1, 0.5, 0.5)
+    assert by_category["pessoal"] == (1, 1, 1.0, 1.0)
+    assert by_category["other"][0] == 1 and by_category["other"][3] == 0.0

@@ -16,6 +16,7 @@ from tierflow.functions.rides import RIDE_COLUMNS, RIDE_HEADER
 from tierflow.operators import rides as ride_ops
 from tierflow.operators import sensors as sensor_ops
 from tierflow.plans import pipelines
+from tierflow.plans.layers import query_layers
 from tierflow.sources.files import stream_ride_csv
 from tierflow.streaming import rides as ride_hops
 from tierflow.streaming import sensors as sensor_hops
@@ -397,3 +398,30 @@ def test_files_with_old_modification_times_are_taken_once(spark, tmp_path):
     assert land("new.csv", 0) == ["new.csv"]
     assert land("old.csv", 30) == ["new.csv", "old.csv"]
     assert land("newer.csv", 0) == ["new.csv", "newer.csv", "old.csv"]
+
+
+def test_day_replay_replaces_only_its_days(spark, ws, sf001):
+    source = sensor_hops.TopicSource(pipelines.DEFAULT_TOPIC, folder=pipelines.topic_files(sf001))
+    landing, silver = ws.table("landing"), ws.table("silver")
+    tables.finish(sensor_hops.land(spark, source, landing, ws.checkpoint("landing")))
+    right = sensor_hops.silver_by_day(spark, landing, F.lit(True))
+    first, last, unlanded = dt.date(2025, 6, 29), dt.date(2025, 7, 2), dt.date(2025, 7, 1)
+    wrong = right.where(F.col("day") == first)
+    damaged = right.unionByName(wrong).unionByName(wrong.limit(3).withColumn("day", F.lit(unlanded)))
+    damaged.write.partitionBy("day").parquet(silver)
+    files = lambda: {row[0] for row in spark.read.parquet(silver).where(F.col("day") < first).select(F.input_file_name()).distinct().collect()}
+    before = files()
+    for _ in range(2):
+        sensor_hops.replay_days(spark, landing, silver, first, last)
+        stored = tables.read_table(spark, silver, sensor_hops.with_day(sensor_hops.SILVER_SCHEMA))
+        assert_same_multiset(stored.collect(), right.select(stored.columns).collect())
+    assert files() == before
+
+
+def test_sql_over_stored_layers(spark, ws):
+    ride = ("05-18-2025 9:07", "05-18-2025 9:30", "Negócio", "a", "b", "3.5", "Reunião")
+    silver = ride_ops.bronze_to_silver(spark.createDataFrame([ride], list(RIDE_COLUMNS)))
+    silver.write.parquet(ws.table("ride_silver"))
+    tables.write_version(ride_ops.daily_summary(silver), ws.table("ride_gold"), 0)
+    rows = query_layers(spark, ws, "SELECT s.LOCAL_FIM, g.DT_REFE FROM ride_silver s JOIN ride_gold g ON s.DATA_INICIO = g.DT_REFE")
+    assert [tuple(row) for row in rows.collect()] == [("b", "2025-05-18")]

@@ -1,8 +1,9 @@
-"""Command line: run the ride or sensor pipeline once over its backlog.
+"""Command line: run the ride or sensor pipeline once over its backlog, or query the stored tables.
 
     python -m tierflow rides   --landing DIR --root DIR [--history GLOB]
     python -m tierflow sensors --root DIR (--topic-folder GLOB | --servers HOSTS) [--topic NAME]
                               [--topic-options FILE]
+    python -m tierflow sql     --root DIR [--output DIR] STATEMENT
 
 ``--root`` holds the layer tables and checkpoints (``tables/<name>`` and
 ``checkpoints/<name>``); it must be on storage every executor can reach.
@@ -16,6 +17,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tierflow.plans.layers import query_layers
 from tierflow.streaming import rides as ride_hops
 from tierflow.streaming import sensors as sensor_hops
 from tierflow.workspace import Workspace
@@ -57,6 +59,10 @@ def main(argv: list[str] | None = None) -> None:
     sensors.add_argument("--topic-folder")
     sensors.add_argument("--servers")
     sensors.add_argument("--topic-options", help="JSON file of Kafka source options, such as kafka.security.protocol and credentials")
+    sql = sub.add_parser("sql", help="rows of a SQL statement over the stored tables, such as ride_silver")
+    sql.add_argument("statement")
+    sql.add_argument("--root", required=True)
+    sql.add_argument("--output", help="new folder for all rows as Parquet; without it the first ones are printed")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tierflow-{args.pipeline}").getOrCreate()
@@ -64,6 +70,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.pipeline == "rides":
         gold = ride_hops.run_pipeline(spark, _ride_paths(ws, args.landing), args.history)
         print(f"gold days: {gold.count()}")
+    elif args.pipeline == "sql":
+        rows = query_layers(spark, ws, args.statement)
+        if args.output:
+            rows.write.parquet(args.output)
+        else:
+            rows.show(truncate=False)
     else:
         if not (args.topic_folder or args.servers):
             parser.error("give --topic-folder or --servers")

@@ -58,9 +58,9 @@ def purpose_features(bronze: DataFrame) -> DataFrame:
 _PURPOSE_INPUTS = ["f_category", "f_hour", "f_weekday", "f_distance", "f_start", "f_end"]
 
 
-# What a purpose looks like: words. Numbers and codes come from files whose
-# columns are swapped.
-PURPOSE_PATTERN = r"^\p{L}[\p{L}\p{M} .'-]*$"
+def declares_purpose(purpose: Column) -> Column:
+    """Whether a normalized purpose is one: numbers come from files whose columns are swapped."""
+    return purpose.rlike(r"\p{L}") & (purpose != "n/a")
 
 
 def train_purpose_model(
@@ -71,11 +71,11 @@ def train_purpose_model(
     """Fit a multinomial naive Bayes model on rides with a declared purpose.
 
     Categorical inputs are hashed into one sparse count vector, so the model
-    size does not grow with the number of places. Every purpose made of words
+    size does not grow with the number of places. Every declared purpose
     is a class of its own. Returns the fitted (features -> prediction)
     pipeline and the purpose labels by index.
     """
-    labelled = features.where(F.col("purpose").rlike(PURPOSE_PATTERN))
+    labelled = features.where(declares_purpose(F.col("purpose")))
     indexer = StringIndexer(inputCol="purpose", outputCol="label").fit(labelled)
     hasher = FeatureHasher(inputCols=_PURPOSE_INPUTS, outputCol="features", numFeatures=hash_features)
     bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
@@ -106,6 +106,40 @@ def purpose_predictions(bronze: DataFrame) -> DataFrame:
     )
 
 
+# Rides that start on every fifth day of a month are held out of the fit.
+HELD_OUT_DAY = 5
+
+
+def purpose_accuracy(bronze: DataFrame) -> DataFrame:
+    """Per category class, how often the purpose model is right on rides it has not seen.
+
+    ``majority_accuracy`` is what naming the category's most frequent training
+    purpose would reach. Without any training ride both are 0.
+    """
+    checkpoint_root(bronze.sparkSession)
+    labelled = purpose_features(bronze).where(declares_purpose(F.col("purpose"))).checkpoint()
+    held_out = F.coalesce(F.substring("DT_REFE", -2, 2).cast("int") % HELD_OUT_DAY == 0, F.lit(False))
+    training, test = labelled.where(~held_out), labelled.where(held_out)
+    if training.isEmpty():
+        scored = test.withColumn("predicted_purpose", F.lit(None).cast("string"))
+    else:
+        scored = predict_purposes(*train_purpose_model(training), test)
+    counts = training.groupBy("f_category", "purpose").agg(F.count(F.lit(1)).alias("n"))
+    frequent = counts.groupBy("f_category").agg(F.min(F.struct(-F.col("n"), "purpose"))["purpose"].alias("majority"))
+    right = scored.join(F.broadcast(frequent), "f_category", "left").groupBy(F.col("f_category").alias("category")).agg(
+        F.count(F.lit(1)).alias("test_rides"),
+        F.count_if(F.col("predicted_purpose") == F.col("purpose")).alias("correct"),
+        F.count_if(F.col("majority") == F.col("purpose")).alias("majority_correct"),
+    )
+    return right.select(
+        "category",
+        "test_rides",
+        "correct",
+        (F.col("correct") / F.col("test_rides")).alias("accuracy"),
+        (F.col("majority_correct") / F.col("test_rides")).alias("majority_accuracy"),
+    )
+
+
 # ----------------------------------------------------------- sensor profiles
 
 

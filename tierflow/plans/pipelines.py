@@ -9,6 +9,8 @@ message files in ``data_dir`` (its offline form); in production a
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tierflow.functions.payload import ENVELOPE_SCHEMA
 from tierflow.functions.rides import RIDE_COLUMNS
 from tierflow.operators import landing, rides
 from tierflow.operators import sensors as sensor_ops
+from tierflow.plans.layers import query_layers
 from tierflow.plans.sensors import DEFAULT_TOPIC
 from tierflow.sources.tables import ride_bronze, ride_landing_lines, sensor_readings, table_path
 from tierflow.streaming import rides as ride_hops
@@ -112,43 +115,23 @@ def stage_custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_stage.read(spark)
 
 
-def layer_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the layer tables by name and answer a SQL statement over them.
-
-    The example statement reports, per UTC day, ride records and sensor
-    messages side by side.
-    """
-    views = register_layers(spark, data_dir)
-    return spark.sql(
-        f"""
-        WITH r AS (
-          SELECT DATA_INICIO AS day, count(*) AS ride_records FROM {views['ride_silver']} GROUP BY DATA_INICIO),
-        s AS (
-          SELECT CAST(date_from_unix_date(CAST(floor(unix_micros(timestamp) / 86400000000) AS INT)) AS STRING) AS day,
-                 count(*) AS sensor_messages
-          FROM {views['sensor_landing']} GROUP BY 1)
-        SELECT coalesce(r.day, s.day) AS day, coalesce(ride_records, 0) AS ride_records,
-               coalesce(sensor_messages, 0) AS sensor_messages
-        FROM r FULL OUTER JOIN s ON r.day = s.day
-        """
-    )
+# Ride records and sensor messages per UTC day, side by side.
+DAY_COUNTS = """
+    WITH r AS (SELECT DATA_INICIO AS day, count(*) AS ride_records FROM ride_silver GROUP BY DATA_INICIO),
+         s AS (SELECT CAST(day AS STRING) AS day, count(*) AS sensor_messages FROM sensor_landing GROUP BY day)
+    SELECT coalesce(r.day, s.day) AS day, coalesce(ride_records, 0) AS ride_records,
+           coalesce(sensor_messages, 0) AS sensor_messages
+    FROM r FULL OUTER JOIN s ON r.day = s.day
+"""
 
 
-def register_layers(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Expose the stored layers as temporary views; returns their names."""
-    names = {
-        "ride_bronze": "ride_bronze",
-        "ride_silver": "ride_silver",
-        "sensor_landing": "sensor_landing",
-        "sensor_silver": "sensor_silver",
-    }
-    bronze = ride_bronze(spark, data_dir)
-    bronze.createOrReplaceTempView(names["ride_bronze"])
-    rides.bronze_to_silver(bronze).createOrReplaceTempView(names["ride_silver"])
-    messages = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic_files(data_dir))
-    messages.createOrReplaceTempView(names["sensor_landing"])
-    sensor_ops.bronze_to_silver(messages).createOrReplaceTempView(names["sensor_silver"])
-    return names
+def layer_sql_query(spark: SparkSession, data_dir: str, statement: str = DAY_COUNTS) -> DataFrame:
+    """Store ride silver and sensor landing, then answer a SQL statement over the stored tables."""
+    ws = new_workspace(spark, "layers")
+    silver = rides.bronze_to_silver(ride_hops.bronze_history(spark, bronze_files(data_dir)))
+    tables.finish(tables.append(silver, ws.table("ride_silver"), ws.checkpoint("ride_silver")))
+    tables.finish(sensor_hops.land(spark, _source(data_dir), ws.table("sensor_landing"), ws.checkpoint("sensor_landing")))
+    return query_layers(spark, ws, statement)
 
 
 # ------------------------------------------------------------------ sensors
@@ -215,6 +198,17 @@ def sensors_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_hops.rebuild_from_landing(spark, paths)
 
 
+def sensors_day_replay(spark: SparkSession, data_dir: str, first_day: date = date(2025, 6, 10), last_day: date = date(2025, 6, 12)) -> DataFrame:
+    """Fill a range of UTC days that sensor silver lacks from landing; returns all of silver with its days."""
+    ws = new_workspace(spark, "sensors-days")
+    landing, silver = ws.table("landing"), ws.table("silver")
+    tables.finish(sensor_hops.land(spark, _source(data_dir), landing, ws.checkpoint("landing")))
+    in_range = F.coalesce(F.col(sensor_hops.DAY).between(first_day, last_day), F.lit(False))
+    sensor_hops.silver_by_day(spark, landing, ~in_range).write.partitionBy(sensor_hops.DAY).parquet(silver)
+    sensor_hops.replay_days(spark, landing, silver, first_day, last_day)
+    return tables.read_table(spark, silver, sensor_hops.with_day(sensor_hops.SILVER_SCHEMA))
+
+
 def sensors_quality_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows to silver and rejected rows to quarantine; returns both."""
     ws = new_workspace(spark, "sensors-quality")

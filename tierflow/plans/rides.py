@@ -132,6 +132,11 @@ def rides_purpose_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.purpose_predictions(ride_bronze(spark, data_dir))
 
 
+def rides_purpose_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the purpose model per category, to track its quality between releases."""
+    return models.purpose_accuracy(ride_bronze(spark, data_dir))
+
+
 def rides_bronze_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingested file: rows, repeated rides and the span of start days."""
     return rides.bronze_file_summary(ride_bronze(spark, data_dir))

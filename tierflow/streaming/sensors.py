@@ -9,8 +9,9 @@ sensor, windowed and session aggregates) keep their state in the checkpoint.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,6 +140,32 @@ def rebuild_from_landing(spark: SparkSession, paths: SensorPaths) -> DataFrame:
     return tables.read_table(spark, paths.silver, SILVER_SCHEMA)
 
 
+def with_day(schema: T.StructType) -> T.StructType:
+    """``schema`` with the column that lays out the sensor tables."""
+    return T.StructType([*schema.fields, T.StructField(DAY, T.DateType())])
+
+
+def silver_by_day(spark: SparkSession, landing: str, days: Column) -> DataFrame:
+    """Silver rows, with their day, of the landing days that meet a condition; only those folders are read."""
+    return _by_day(sensors.bronze_to_silver(tables.read_table(spark, landing, with_day(ENVELOPE_SCHEMA)).where(days)))
+
+
+def replay_days(spark: SparkSession, landing: str, silver: str, first_day: date, last_day: date) -> None:
+    """Parse the landing rows of a range of UTC days again and replace their silver partitions whole.
+
+    ``silver`` is a table written by batch jobs, in folders by day. Both days
+    are included. Days without landing rows end empty, other days stay as
+    they are, and a repeated replay gives the same rows.
+    """
+    in_range = F.col(DAY).between(first_day, last_day)
+    replayed = silver_by_day(spark, landing, in_range)
+    replayed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(silver)
+    landed = {row[DAY] for row in tables.read_table(spark, landing, with_day(ENVELOPE_SCHEMA)).where(in_range).select(DAY).distinct().collect()}
+    for day in (first_day + timedelta(n) for n in range((last_day - first_day).days + 1)):
+        if day not in landed:
+            replayed.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{silver}/{DAY}={day}")
+
+
 def quality_hop(
     spark: SparkSession,
     envelopes: DataFrame,

@@ -115,7 +115,7 @@ def replace_each_batch(
     return writer.start()
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
+def written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where no file was committed."""
     try:
         return spark.read.parquet(path)
@@ -127,7 +127,7 @@ def _written(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
     """Raise where a query that has not run yet would continue the table of another one."""
-    if _written(spark, table) is None:
+    if written(spark, table) is None:
         return
     try:
         spark.read.text(f"{checkpoint}/metadata")
@@ -171,7 +171,7 @@ def _complete(table: str) -> str:
 def write_version(df: DataFrame, table: str, epoch: int) -> None:
     """Write ``df`` as version ``epoch`` of ``table``; a complete version stays as it is."""
     spark = df.sparkSession
-    complete = _written(spark, _complete(table))
+    complete = written(spark, _complete(table))
     if complete is not None and not complete.where(F.col("v") == epoch).isEmpty():
         return
     df.write.mode("overwrite").parquet(f"{_rows(table)}/v={epoch}")
@@ -180,7 +180,7 @@ def write_version(df: DataFrame, table: str, epoch: int) -> None:
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
     """All complete versions of a versioned table, their number in column ``v``; None if none exist."""
-    complete = _written(spark, _complete(table))
+    complete = written(spark, _complete(table))
     if complete is None:
         return None
     return spark.read.parquet(_rows(table)).join(F.broadcast(complete.select("v")), "v", "left_semi")
@@ -192,7 +192,7 @@ def read_latest(spark: SparkSession, table: str, before: int | None = None) -> D
     Versions are partitions ``v=<epoch>``; the newest is chosen by a scalar
     subquery over the markers, so only its files are read.
     """
-    complete = _written(spark, _complete(table))
+    complete = written(spark, _complete(table))
     if complete is None:
         return None
     if before is not None:
