@@ -69,11 +69,14 @@ def with_keys(lines: DataFrame, choices: list[list[int]], edits: int) -> DataFra
 
     A key hashes the segments that its choice names, as the other line would
     have them. ``first`` marks the first choice. The choices are rows, not
-    columns, which keeps the compiled code small.
+    columns, which keeps the compiled code small. Segments are cut from four
+    bytes a character, so that none has to be counted to find one.
     """
     kept = len(choices[0]) // 2
     n = edits + kept
-    chosen = lines.select("*", F.length("line").alias("length"), F.posexplode(F.lit(choices)).alias("number", "choice"))
+    named = [name for name in lines.columns if name != "line"]
+    units = lines.select(*named, F.encode("line", "UTF-32").alias("units"), F.length("line").alias("length"))
+    chosen = units.select("*", F.posexplode(F.lit(choices)).alias("number", "choice"))
     choice = F.col("choice")
     sized = chosen.withColumn("length", F.col("length") - choice[0]).withColumn("width", F.floor(F.col("length") / n).cast("int"))
     length, width = F.col("length"), F.col("width")
@@ -81,9 +84,8 @@ def with_keys(lines: DataFrame, choices: list[list[int]], edits: int) -> DataFra
     for i, shift in ((choice[k], choice[k + 1]) for k in range(1, 2 * kept, 2)):
         start = width * i + shift
         size = F.when(i < n - 1, width).otherwise(length - width * (n - 1))
-        parts += [i, F.substring("line", start + 1, size)]
+        parts += [i, F.substring("units", start * 4 + 1, size * 4)]
         inside &= start >= 0
-    named = [name for name in lines.columns if name != "line"]
     return sized.where(inside).select(*named, F.xxhash64(*parts).alias("key"), (F.col("number") == 0).alias("first"))
 
 
@@ -109,16 +111,19 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.split("text", "\n").alias("lines"))
     placed = split.select("doc_id", "row_key", F.posexplode("lines").alias("place", "line")).withColumn("line", F.trim("line"))
     placed = placed.where(F.length("line") >= least_characters).withColumn("line_id", F.xxhash64("line"))
-    # The first key of a line is its own first segment, which every line has.
-    keyed = saved(with_keys(placed, segment_choices(edits), edits), "keys")
+    # Every line has the first key, its own first segment. Where the line stands is stored with that key alone.
+    keyed = with_keys(placed, segment_choices(edits), edits)
+    keyed = saved(keyed.select("line_id", "key", "first", *(F.when(F.col("first"), F.col(name)).alias(name) for name in ("doc_id", "row_key", "place"))), "keys")
     links = _near_lines(placed.select("line_id", "line"), keyed, edits, saved, small)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = saved(connected_components(nodes, links).select(F.col("node").alias("line_id"), "component"), "groups")
     places = keyed.where("first").select("doc_id", "row_key", "place", "line_id").join(small(groups), "line_id", "left")
     places = saved(places.select("doc_id", "row_key", "place", F.coalesce("component", "line_id").alias("component")), "places")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "place")
-    first = saved(places.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-places")
-    later = places.join(first, "component").where(F.struct("row_key", "place") != F.struct("first.row_key", "first.place"))
+    # The first document, then the first place in it: minima of numbers need no sorting.
+    documents = saved(places.groupBy("component").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-documents")
+    in_first = places.join(small(documents), (places.component == documents.component) & places.doc_id.eqNullSafe(documents.least))
+    first = saved(in_first.groupBy(places.component).agg(F.min(F.struct("row_key", "place")).alias("first")), "first-places")
+    later = places.join(small(first), "component").where(F.struct("row_key", "place") != F.struct("first.row_key", "first.place"))
     dropped = saved(later.groupBy("row_key").agg(F.array_sort(F.collect_set("place")).alias("repeated")), "repeated")
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
     counted = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(breaks + 1, F.lit(0)).alias("n_lines"))
