@@ -96,6 +96,12 @@ def test_per_sensor_statistics_are_broadcast_not_shuffled_by_sensor(spark, sf001
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_repeated_envelopes_are_removed_without_their_payload(spark, sf001):
+    plan = sensor_jobs.sensor_humidity_regression(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("value#" in line for line in shuffles)
+
+
 def test_ordered_windows_partition_by_sensor_and_bucket(spark, sf001):
     plan = _plan(sensor_jobs.sensor_rolling_average(spark, sf001))
     windows = [line for line in plan.splitlines() if "windowspecdefinition(sensor_id" in line]

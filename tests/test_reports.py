@@ -279,3 +279,13 @@ def test_purpose_accuracy_counts_only_held_out_rides(spark):
     assert by_category["negocio"] == (2, 1, 0.5, 0.5)
     assert by_category["pessoal"] == (1, 1, 1.0, 1.0)
     assert by_category["other"][0] == 1 and by_category["other"][3] == 0.0
+
+
+def test_anomaly_scores_use_the_measurement_that_exists(spark):
+    # Made-up readings of one sensor; the last three lack a measurement.
+    rows = [("a", None, 0, i, 20.0 + i % 3, 50.0 + i % 5) for i in range(30)]
+    rows += [("a", None, 0, 30, None, 500.0), ("a", None, 0, 31, 21.0, float("nan")), ("a", None, 0, 32, None, None)]
+    typed = spark.createDataFrame(rows, "sensor_id string, event_time timestamp, partition int, offset long, temperature double, humidity double")
+    got = {r.offset: r for r in models.anomaly_scores(typed).collect()}
+    assert set(got) == set(range(32))
+    assert got[30].is_anomaly and not got[31].is_anomaly

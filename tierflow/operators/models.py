@@ -20,6 +20,7 @@ from tierflow.functions.rides import parse_distance, parse_ride_time, ride_day
 from tierflow.functions.text import category_class, normalize_label, normalize_place
 from tierflow.functions.timeparts import utc_hour_start
 from tierflow.operators.joins import join_per_key
+from tierflow.operators.sensors import TEMPERATURE_RANGE
 from tierflow.workspace import checkpoint_root
 
 # ------------------------------------------------------------ ride purposes
@@ -183,9 +184,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
 
 
 def hourly_temperature(typed_rows: DataFrame) -> DataFrame:
-    """Mean finite temperature per sensor and UTC hour of reading time."""
+    """Mean temperature per sensor and UTC hour of reading time, without fault values beyond the normal range."""
     return (
-        typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & _finite(F.col("temperature")))
+        typed_rows.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & F.col("temperature").between(*TEMPERATURE_RANGE))
         .groupBy("sensor_id", utc_hour_start(F.col("event_time")).alias("hour_start"))
         .agg(F.avg("temperature").alias("temperature"), F.count(F.lit(1)).alias("readings"))
     )
@@ -237,22 +238,23 @@ def anomaly_scores(typed_rows: DataFrame, threshold: float = 3.5, accuracy: int
     absolute deviation (MAD) of temperature and humidity, estimated with
     mergeable quantile sketches and no labels. A reading's score is its
     largest robust z-score ``|x - median| / (1.4826 * MAD)`` over the two
-    measurements; scores above ``threshold`` are flagged.
+    measurements, or over the one that is a finite number; scores above
+    ``threshold`` are flagged.
     """
-    rows = typed_rows.where(
-        F.col("sensor_id").isNotNull() & _finite(F.col("temperature")) & _finite(F.col("humidity"))
-    ).select("sensor_id", "event_time", "partition", "offset", "temperature", "humidity")
+    finite = {name: F.when(_finite(F.col(name)), F.col(name)) for name in ("temperature", "humidity")}
+    usable = F.col("sensor_id").isNotNull() & F.coalesce(*finite.values()).isNotNull()
+    rows = typed_rows.where(usable).select("sensor_id", "event_time", "partition", "offset", *finite)
     # Three passes follow (medians, deviations, scores); checkpoint the six
     # narrow columns once instead of parsing the payloads three times.
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
     medians = rows.groupBy("sensor_id").agg(
-        F.percentile_approx("temperature", 0.5, accuracy).alias("_t_med"),
-        F.percentile_approx("humidity", 0.5, accuracy).alias("_h_med"),
+        F.percentile_approx(finite["temperature"], 0.5, accuracy).alias("_t_med"),
+        F.percentile_approx(finite["humidity"], 0.5, accuracy).alias("_h_med"),
     )
     centred = join_per_key(rows, medians, ["sensor_id"]).withColumn(
-        "_t_dev", F.abs(F.col("temperature") - F.col("_t_med"))
-    ).withColumn("_h_dev", F.abs(F.col("humidity") - F.col("_h_med")))
+        "_t_dev", F.abs(finite["temperature"] - F.col("_t_med"))
+    ).withColumn("_h_dev", F.abs(finite["humidity"] - F.col("_h_med")))
     spread = centred.groupBy("sensor_id").agg(
         F.percentile_approx("_t_dev", 0.5, accuracy).alias("_t_mad"),
         F.percentile_approx("_h_dev", 0.5, accuracy).alias("_h_mad"),
@@ -261,7 +263,7 @@ def anomaly_scores(typed_rows: DataFrame, threshold: float = 3.5, accuracy: int
 
     def robust_z(dev: str, mad: str) -> Column:
         return F.when(F.col(mad) > 0, F.col(dev) / (F.lit(_MAD_TO_SIGMA) * F.col(mad))).otherwise(
-            F.when(F.col(dev) > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
+            F.when(F.col(dev) > 0, F.lit(float("inf"))).when(F.col(dev) == 0, F.lit(0.0))
         )
 
     score = F.greatest(robust_z("_t_dev", "_t_mad"), robust_z("_h_dev", "_h_mad"))

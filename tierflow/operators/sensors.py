@@ -26,7 +26,6 @@ from tierflow.functions.payload import (
     is_json_object,
     number_field,
     parse_event_time,
-    parse_payload,
     parse_payload_text,
     payload_text,
 )
@@ -141,9 +140,14 @@ def silver_typed(messages: DataFrame) -> DataFrame:
     return typed(bronze_to_silver(messages))
 
 
-def distinct_envelopes(messages: DataFrame) -> DataFrame:
-    """Exact repeated envelopes (all seven columns equal) kept once."""
-    return messages.dropDuplicates(list(ENVELOPE_COLUMNS))
+def distinct_readings(typed_rows: DataFrame, condition: Column, *columns: str) -> DataFrame:
+    """``columns`` of the readings that meet ``condition``, with repeated envelopes kept once.
+
+    Topic, partition and offset name a message, so only they and the few typed
+    columns are shuffled, never the payload.
+    """
+    named = list(dict.fromkeys(["topic", "partition", "offset", "timestamp", *columns]))
+    return typed_rows.where(condition).select(*named).distinct().select(*columns)
 
 
 _CORRUPT = "_corrupt"
@@ -382,10 +386,10 @@ def _ordered_readings(messages: DataFrame) -> DataFrame:
     edges, the windows themselves); a checkpoint of these six narrow columns
     replaces repeated deduplication and payload parsing.
     """
-    rows = silver_typed(distinct_envelopes(messages))
-    readings = rows.where(
-        F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & _finite(F.col("temperature"))
-    ).select("sensor_id", "event_time", "timestamp", "partition", "offset", "temperature")
+    usable = F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & _finite(F.col("temperature"))
+    readings = distinct_readings(
+        silver_typed(messages), usable, "sensor_id", "event_time", "timestamp", "partition", "offset", "temperature"
+    )
     checkpoint_root(readings.sparkSession)
     return readings.checkpoint()
 
@@ -419,9 +423,10 @@ def temperature_ewma(
 
 def zscore_anomalies(messages: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Readings more than ``sigmas`` population standard deviations from their sensor's mean."""
-    rows = silver_typed(distinct_envelopes(messages)).where(
-        F.col("sensor_id").isNotNull() & _finite(F.col("temperature"))
-    ).select("sensor_id", "event_time", "partition", "offset", "temperature")
+    usable = F.col("sensor_id").isNotNull() & _finite(F.col("temperature"))
+    rows = distinct_readings(
+        silver_typed(messages), usable, "sensor_id", "event_time", "partition", "offset", "temperature"
+    )
     # Statistics, their size check and the scoring all read these rows.
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()
@@ -453,11 +458,9 @@ def heavy_hitters(messages: DataFrame, n: int = 20) -> DataFrame:
 def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     """Messages whose key and payload sensor id are missing or differ."""
     text = payload_text(F.col("value"))
-    rows = messages.where(is_json_object(text)).select(
-        "partition", "offset",
-        F.col("key").cast("string").alias("key_text"),
-        parse_payload(F.col("value")).sensor_id.alias("sensor_id"),
-    )
+    payload = F.struct(is_json_object(text).alias("is_object"), parse_payload_text(text).sensor_id.alias("sensor_id"))
+    parsed = messages.select("partition", "offset", F.col("key").cast("string").alias("key_text"), parsed_once(payload).alias("_p"))
+    rows = parsed.where("_p.is_object").select("partition", "offset", "key_text", F.col("_p.sensor_id").alias("sensor_id"))
     reason = (
         F.when(F.col("key_text").isNull(), "no_key")
         .when(F.col("sensor_id").isNull(), "no_sensor_id")
@@ -540,9 +543,8 @@ def temperature_quantiles(typed_rows: DataFrame, accuracy: int = 1_000) -> DataF
 
 def humidity_regression(messages: DataFrame, min_rows: int = 30) -> DataFrame:
     """Least-squares line humidity ~ temperature per location, in-range readings only."""
-    rows = silver_typed(distinct_envelopes(messages)).where(
-        _between(F.col("temperature"), TEMPERATURE_RANGE) & _between(F.col("humidity"), HUMIDITY_RANGE)
-    )
+    usable = _between(F.col("temperature"), TEMPERATURE_RANGE) & _between(F.col("humidity"), HUMIDITY_RANGE)
+    rows = distinct_readings(silver_typed(messages), usable, "location", "temperature", "humidity")
     fit = rows.groupBy(normalize_location(F.col("location")).alias("location")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.var_pop("temperature").alias("_var_t"),

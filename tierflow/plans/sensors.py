@@ -193,8 +193,8 @@ def sensor_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sensor_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust unsupervised anomaly score for every reading."""
-    rows = sensors.silver_typed(sensors.distinct_envelopes(sensor_messages(spark, data_dir)))
-    return models.anomaly_scores(rows)
+    columns = ("sensor_id", "event_time", "partition", "offset", "temperature", "humidity")
+    return models.anomaly_scores(sensors.distinct_readings(_typed(spark, data_dir), F.lit(True), *columns))
 
 
 def sensor_device_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -402,8 +402,7 @@ SENSOR_TEMPERATURE_FORECAST_SQL = (
     + """,
 hourly AS (
   SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, avg(temperature) AS temperature
-  FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL
-               AND NOT isnan(temperature) AND NOT isinf(temperature)
+  FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature BETWEEN 10 AND 40
   GROUP BY 1, 2),
 latest AS (SELECT sensor_id, max(hour_start) AS last_hour FROM hourly GROUP BY sensor_id),
 recent AS (
