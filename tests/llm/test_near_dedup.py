@@ -22,7 +22,7 @@ def shingle_set(text):
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def brute(rows):
+def brute(rows, percent=85):
     """(doc_id, n_shingles, component_id, kept) of unique ids, by all pairs of sets that share a shingle."""
     sets = {doc_id: shingle_set(text) for doc_id, text in rows}
     root = {doc_id: doc_id for doc_id in sets}
@@ -39,7 +39,7 @@ def brute(rows):
     for ids in where.values():
         pairs.update(combinations(sorted(ids), 2))
     for i, j in pairs:
-        if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+        if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             a, b = sorted((find(i), find(j)))
             root[b] = a
     return sorted((i, len(found), find(i), find(i) == i) for i, found in sets.items())
@@ -68,6 +68,19 @@ def test_matches_all_pairs(spark, part_classes):
     assert sorted(map(tuple, found)) == brute(rows)
 
 
+def test_corpus_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = lambda *places: " ".join("x" if i in places else word for i, word in enumerate(words))
+    # Of 100 shingles each, 90 are common with two words changed (0.82) and 85 with three (0.74).
+    rows = [(1, " ".join(words)), (2, changed(20, 60)), (3, changed(10, 40, 80)), *((i + 10, text) for i, text in enumerate(texts_with_copies()))]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+    expected = brute(rows, 80)
+    assert [kept for *_, kept in expected[:3]] == [True, False, True]
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [doc_id for doc_id, *_, kept in expected if kept]
+    with pytest.raises(ValueError, match="80 percent"):
+        near_duplicates(docs, 79)
+
+
 def test_repeated_and_missing_ids(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(5, text, "x"), (5, text, "x"), (5, "other", "x"), (None, text, "x"), (None, "alone", "x"), (None, None, "x")], SCHEMA)
@@ -88,7 +101,7 @@ def test_likelihood_keeps_similar_sets():
             common = int(2 * size * share / (1 + share))
             pool = np.unique(rng.integers(0, 1 << 62, 2 * size, np.uint64))
             a, b = pool[:size], pool[size - common : 2 * size - common]
-            reach = may_reach(0.85, len(a), sketch(a), np.array([len(b)]), sketch(b)[None])[0]
+            reach = may_reach(0.85, len(a), sketch(a, 24), np.array([len(b)]), sketch(b, 24)[None])[0]
             assert reach if share >= 0.85 else share or not reach
     assert len(shingles(b"a b c d e f")) == 2
 

@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.llm.batches import replace_columns, utf8
-from tierflow.llm.set_sketch import BAND_REGISTERS, BANDS, REGISTERS, may_reach, shingles, sketch
+from tierflow.llm.set_sketch import BAND_REGISTERS, bands_for, may_reach, shingles, sketch
 from tierflow.operators.graph import connected_components
 from tierflow.sources.tables import read_table
 from tierflow.workspace import new_workspace
 
-# Documents are linked from this percentage of common shingles on; the bands
-# are laid out for it.
+# Documents are linked from this percentage of common shingles on.
 PERCENT = 85
 
+# A corpus keeps one of the documents linked from this percentage on: a few
+# changed words already cost a short text many of its shingles.
+CORPUS_PERCENT = 80
+
 # Classes compared in one task at a time.
 PART_CLASSES = 500
 
@@ -52,15 +55,14 @@ _LINK = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_classes: int = PART_CLASSES) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_shingles, component_id, kept, row_key``.
 
-    Two documents are linked when at least ``percent`` (85 or more) of the
+    Two documents are linked when at least ``percent`` (80 or more) of the
     shingles of both are common. ``component_id`` is the smallest ``doc_id``
     that links reach, and ``kept`` marks the document that has it. NULL and
     empty texts have no shingles and are linked with nothing. NULL ids count
     only where a component has no other. Repeated rows all appear, with the
     same result. Other columns are ignored. ``row_key`` hashes id and text.
     """
-    if percent < PERCENT:
-        raise ValueError(f"the bands find pairs from {PERCENT} percent on")
+    bands = bands_for(percent)
     work = new_workspace(docs.sparkSession, "near-dedup")
 
     def saved(df: DataFrame, name: str) -> DataFrame:
@@ -68,7 +70,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_classes: int =
         return df.sparkSession.read.parquet(work.table(name))
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    sketches = saved(_sketched(keyed), "sketches")
+    sketches = saved(_sketched(keyed, bands), "sketches")
     classes = saved(
         sketches.where("n_shingles > 0")
         .groupBy("set_id")
@@ -76,8 +78,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_classes: int =
         .withColumn("node", F.monotonically_increasing_id()),
         "classes",
     )
-    near = saved(_neighbourhoods(classes, saved), "neighbourhoods")
-    sets = saved(_full_sets(keyed, near.join(classes.select("node", "row_key", "set_id"), "node")), "sets")
+    near = saved(_neighbourhoods(classes, bands, saved), "neighbourhoods")
+    sets = saved(_full_sets(keyed, near.join(classes.select("node", "row_key", "set_id"), "node"), bands), "sets")
     links = saved(_links_in_parts(sets, percent, part_classes), "links")
     groups = saved(connected_components(near.select("node"), links), "groups")
     rest = _outside_largest(sets, groups, part_classes)
@@ -92,31 +94,31 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_classes: int =
     return found.select("doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"), "row_key")
 
 
-def _sketched(keyed: DataFrame) -> DataFrame:
+def _sketched(keyed: DataFrame, bands: int) -> DataFrame:
     def run(batch: pa.RecordBatch) -> list:
         sizes, ids, registers = [], [], []
         for text in utf8(batch, "text"):
             hashes = shingles(text)
             sizes.append(len(hashes))
             ids.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-            registers.append(sketch(hashes).tobytes() if len(hashes) else b"")
+            registers.append(sketch(hashes, bands).tobytes() if len(hashes) else b"")
         return [batch.column("doc_id"), batch.column("row_key"), sizes, ids, registers]
 
     return replace_columns(keyed, T.StructType([keyed.schema["doc_id"], keyed.schema["row_key"], *_SKETCHES]), run)
 
 
-def _neighbourhoods(classes: DataFrame, saved: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _neighbourhoods(classes: DataFrame, bands: int, saved: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``node, component, component_size`` of the classes that share a band with another."""
     width = 2 * BAND_REGISTERS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))))
-    banded = saved(classes.select("node", F.explode(bands).alias("band")), "bands")
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))))
+    banded = saved(classes.select("node", F.explode(keys).alias("band")), "bands")
     shared = saved(banded.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "least"), "shared-bands")
     links = saved(banded.join(shared, "band").where("node <> least").select(F.col("node").alias("src"), F.col("least").alias("dst")).distinct(), "band-links")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return connected_components(nodes, links)
 
 
-def _full_sets(keyed: DataFrame, members: DataFrame) -> DataFrame:
+def _full_sets(keyed: DataFrame, members: DataFrame, bands: int) -> DataFrame:
     """The shingle sets and sketches of the representatives, made from their texts again."""
     members = members.select("row_key", "node", "component", "component_size", F.col("set_id").alias("expected"))
     if members.count() <= BROADCAST_CLASSES:
@@ -129,7 +131,7 @@ def _full_sets(keyed: DataFrame, members: DataFrame) -> DataFrame:
         return [
             *(batch.column(name) for name in ("node", "component", "component_size")),
             [s.tobytes() if ok else None for s, ok in zip(sets, right, strict=True)],
-            [sketch(s).tobytes() if ok else None for s, ok in zip(sets, right, strict=True)],
+            [sketch(s, bands).tobytes() if ok else None for s, ok in zip(sets, right, strict=True)],
         ]
 
     schema = T.StructType([*(rows.schema[name] for name in ("node", "component", "component_size")), T.StructField("shingles", T.BinaryType()), T.StructField("registers", T.BinaryType())])
@@ -206,7 +208,7 @@ def _links(members: dict[int, tuple], percent: int) -> list[tuple[int, int]]:
     asks, labels, hashes, registers = zip(*members.values(), strict=True)
     sets = [np.frombuffer(h, np.uint64) for h in hashes]
     sizes = np.array(list(map(len, sets)))
-    table = np.frombuffer(b"".join(registers), "<u2").reshape(len(nodes), REGISTERS)
+    table = np.frombuffer(b"".join(registers), "<u2").reshape(len(nodes), -1)
     group = np.unique(np.array(labels), return_inverse=True)[1]
     order = np.arange(len(nodes))
     asking = np.array(asks)
@@ -226,12 +228,12 @@ def _links(members: dict[int, tuple], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = CORPUS_PERCENT) -> DataFrame:
     """The rows of ``docs``, with all columns, that ``near_duplicates`` keeps; of repeated rows one stays.
 
     Documents without any words are linked with nothing and all stay.
     """
-    kept = near_duplicates(docs).where("kept").select(F.col("row_key").alias("_row")).distinct()
+    kept = near_duplicates(docs, percent).where("kept").select(F.col("row_key").alias("_row")).distinct()
     named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     order = Window.partitionBy("_row").orderBy("_row")
     return named.join(kept, "_row", "left_semi").withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_row", "_copy")

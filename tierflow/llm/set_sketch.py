@@ -14,10 +14,11 @@ from pandas.util import hash_array
 
 SHINGLE_WORDS = 5
 
-# Two sets of similarity 0.85 share no band with a chance below one in a million.
+# Two sets with this percentage of common shingles share none of so many bands
+# with a chance below one in a million.
 BAND_REGISTERS = 5
-BANDS = 24
-REGISTERS = BAND_REGISTERS * BANDS
+BANDS = {85: 24, 80: 35}
+REGISTERS = BAND_REGISTERS * max(BANDS.values())
 
 # The scale of the registers: base, rate of the exponential and largest value.
 BASE = 1.001
@@ -56,12 +57,21 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(mixed)
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """How many bands find the sets with at least this percentage of common shingles."""
+    for least, bands in BANDS.items():
+        if percent >= least:
+            return bands
+    raise ValueError(f"the bands find pairs from {min(BANDS)} percent on")
+
+
+def sketch(hashes: np.ndarray, bands: int) -> np.ndarray:
     """The registers of a set that is not empty."""
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max)
+    registers = BAND_REGISTERS * bands
+    least = np.full(registers, np.iinfo(np.uint64).max)
     for start in range(0, len(hashes), 1024):
-        values = hashes[start : start + 1024, None] * _FACTORS
-        values += _OFFSETS
+        values = hashes[start : start + 1024, None] * _FACTORS[:registers]
+        values += _OFFSETS[:registers]
         np.minimum(least, values.min(axis=0), out=least)
     exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64 * (1 - 1e-16)) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LARGEST).astype("<u2")
@@ -79,7 +89,7 @@ def may_reach(similarity: float, size: int, registers: np.ndarray, sizes: np.nda
     """
     larger = (registers > others).sum(axis=1)
     smaller = (registers < others).sum(axis=1)
-    equal = REGISTERS - larger - smaller
+    equal = len(registers) - larger - smaller
     share = size / (size + sizes)
     most = np.minimum(share, 1 - share) / np.maximum(share, 1 - share)
     best = np.full(len(sizes), -np.inf)
