@@ -21,8 +21,8 @@ def distance(a, b):
 
 
 def brute(rows, edits, least):
-    """Per document the later lines of each group of lines within ``edits`` edits."""
-    places = [(doc_id, i, line.strip(" ")) for doc_id, text in rows for i, line in enumerate((text or "").split("\n")) if len(line.strip(" ")) >= least]
+    """Per document the later lines of each group of lines within ``edits`` edits, or equal ones if under ``least`` characters."""
+    places = [(doc_id, i, line.strip(" ")) for doc_id, text in rows for i, line in enumerate((text or "").split("\n")) if line.strip(" ")]
     root = list(range(len(places)))
 
     def find(i):
@@ -32,7 +32,9 @@ def brute(rows, edits, least):
 
     for i, (*_, a) in enumerate(places):
         for j in range(i):
-            if abs(len(a) - len(places[j][2])) <= edits and find(i) != find(j) and distance(a, places[j][2]) <= edits:
+            b = places[j][2]
+            near = a == b or (min(len(a), len(b)) >= least and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits)
+            if near and find(i) != find(j):
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
     repeated = {doc_id: [] for doc_id, _ in rows}
@@ -69,6 +71,11 @@ def test_texts_without_repeated_lines(spark):
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_equal_ones(spark):
+    docs = spark.createDataFrame([(1, "Home\n\nAbout us\nHome ", "x"), (2, " Home\n\n \nAbout as", "x"), (3, "About us\nHomes\n" + "a" * 19 + "\n" + "a" * 20, "x")], SCHEMA)
+    assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == {1: [3], 2: [0], 3: [0]}
+
+
 def test_repeated_rows(spark):
     text = "one line that is long enough\nanother line that is long enough"
     docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, text, "x")], SCHEMA)

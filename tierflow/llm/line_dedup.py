@@ -25,7 +25,8 @@ from tierflow.workspace import new_workspace
 
 MAX_EDITS = 2
 
-# Shorter lines, such as headings, are left alone.
+# Shorter lines, such as menu entries, repeat only equal ones: a few edits make
+# another word of them.
 LEAST_CHARACTERS = 20
 
 # Segments that must agree where more than this many lines share one.
@@ -94,10 +95,11 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
 
     ``repeated`` lists the lines, counted from 0, that repeat one elsewhere
     with at most ``edits`` characters changed, directly or through further
-    lines. Of such lines the first one stays, by ``doc_id`` and place. White
-    space around a line does not count. NULL texts have no lines, lines under
-    ``least_characters`` never repeat, and repeated rows are equal documents of
-    which one is first. Other columns are ignored.
+    lines. Lines under ``least_characters`` repeat only equal ones, and empty
+    lines never repeat. Of repeated lines the first one stays, by ``doc_id`` and
+    place. Spaces around a line do not count. NULL texts have no lines, and
+    repeated rows are equal documents of which one is first. Other columns are
+    ignored.
     """
     work = new_workspace(docs.sparkSession, "line-dedup")
 
@@ -110,11 +112,12 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
 
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.split("text", "\n").alias("lines"))
     placed = split.select("doc_id", "row_key", F.posexplode("lines").alias("place", "line")).withColumn("line", F.trim("line"))
-    placed = placed.where(F.length("line") >= least_characters).withColumn("line_id", F.xxhash64("line"))
+    placed = placed.where("line <> ''").withColumns({"line_id": F.xxhash64("line"), "short": F.length("line") < least_characters})
     # Every line has the first key, its own first segment. Where the line stands is stored with that key alone.
-    keyed = with_keys(placed, segment_choices(edits), edits)
-    keyed = saved(keyed.select("line_id", "key", "first", *(F.when(F.col("first"), F.col(name)).alias(name) for name in ("doc_id", "row_key", "place"))), "keys")
-    links = _near_lines(placed.select("line_id", "line"), keyed, edits, saved, small)
+    # Short lines have only this row, without a key.
+    keyed = with_keys(placed, segment_choices(edits), edits).where("first or not short")
+    keyed = saved(keyed.select("line_id", F.when(~F.col("short"), F.col("key")).alias("key"), "first", *(F.when(F.col("first"), F.col(name)).alias(name) for name in ("doc_id", "row_key", "place"))), "keys")
+    links = _near_lines(placed.where("not short").select("line_id", "line"), keyed.where("key is not null"), edits, saved, small)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = saved(connected_components(nodes, links).select(F.col("node").alias("line_id"), "component"), "groups")
     places = keyed.where("first").select("doc_id", "row_key", "place", "line_id").join(small(groups), "line_id", "left")
