@@ -50,6 +50,24 @@ def test_loose_statements(spark):
     assert 0.7 <= found[1][1] < 1
 
 
+def test_name_and_version_decide(spark):
+    text = "Permission is hereby granted, free of charge, to any person {}obtaining a copy of {} software"
+    expected = {
+        "licensed under CC BY-NC 3.0": "cc-by,cc-by-nc",
+        "released under an MIT license": "mit",
+        "available under Apache License 2.0": "apache-2.0",
+        "licensed under the Apache License, Version 1.1": "",
+        "licensed under the GNU General Public License version 2": "gpl",
+        "covered by the GNU General Public License v3": "gpl,gpl-3.0",
+        "licensed under the GNU Lesser General Public License version 3": "gpl",
+        text.format("", "the"): "mit",
+        text.format("or organization ", "this"): "",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_documents(spark, data_root, folder):
     rows = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()

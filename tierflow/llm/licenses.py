@@ -3,7 +3,8 @@
 Two consecutive words of a document that also stand in a license phrase vote
 for the diagonal on which both lie: the document position minus the position
 in the phrase. A full diagonal is an exact occurrence. Votes on neighbouring
-diagonals belong to one occurrence with words added or left out.
+diagonals belong to one occurrence with words added or left out. It counts
+when the words that identify the license and its version stand there.
 """
 
 from __future__ import annotations
@@ -21,33 +22,36 @@ EXACT_PHRASES = [
     ("reserved", "all rights reserved"),
 ]
 
-# Longer statements that are also recognised with some words changed.
+# Share of a license text's word pairs that must be found.
+LEAST_COVERAGE = 0.7
+
+# Longer statements that are also recognised with some words changed: label,
+# words, a pattern of the words that must stand there and the least share of
+# word pairs. A license that is named needs no more than its name and version.
 LOOSE_PHRASES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "(apache (software )?license|under (the )?apache) (version |v ?)?2", 0.0),
+    ("mit", "released under the mit license", "mit license", 0.0),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "person obtaining", LEAST_COVERAGE),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source (and|or) binary forms?", LEAST_COVERAGE),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc", 0.0),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license (version |v ?)?3", 0.0),
 ]
 
 # Occurrences may be this many words out of line between two votes.
 NEAR_DIAGONALS = 3
 
-# Share of a loose phrase's word pairs that must be found.
-LEAST_COVERAGE = 0.7
-
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def find_licenses(docs: DataFrame, exact: list[tuple[str, str]] = EXACT_PHRASES, loose: list[tuple[str, str]] = LOOSE_PHRASES) -> DataFrame:
+def find_licenses(docs: DataFrame, exact: list[tuple[str, str]] = EXACT_PHRASES, loose: list[tuple[str, str, str, float]] = LOOSE_PHRASES) -> DataFrame:
     """License statements per row of ``docs``.
 
     Columns: ``doc_id``; ``n_words``; ``n_base``, the places of exact phrases;
     ``first_word`` and ``last_word``, the smallest and largest start of these,
     counted from 0, else NULL; ``base_labels``; ``labels`` with the loose ones
-    too; ``score``, the largest share of a phrase that was found. Phrases are
-    (label, words) pairs of at least two words.
+    too; ``score``, the largest share of a phrase that was found. Exact
+    phrases are (label, words) of at least two words, loose ones are given like
+    ``LOOSE_PHRASES``.
 
     NULL and empty texts have no words and no statements. Repeated rows each
     get their own, equal result. Other columns are ignored, and an empty table
@@ -65,6 +69,8 @@ def find_licenses(docs: DataFrame, exact: list[tuple[str, str]] = EXACT_PHRASES,
             F.max("label").alias("label"),
             F.max("exact").alias("exact"),
             F.max("n_pairs").alias("n_pairs"),
+            F.max("least").alias("least"),
+            F.max("identified").alias("identified"),
             F.sum("votes").alias("votes"),
             F.size(F.array_distinct(F.flatten(F.collect_list("pairs")))).alias("found"),
             F.count_if(F.size("pairs") == F.col("n_pairs")).alias("full"),
@@ -74,7 +80,7 @@ def find_licenses(docs: DataFrame, exact: list[tuple[str, str]] = EXACT_PHRASES,
     )
     coverage = F.col("found") / F.col("n_pairs")
     base = F.col("exact") & (F.col("full") > 0)
-    loosely = ~F.col("exact") & (coverage >= LEAST_COVERAGE)
+    loosely = ~F.col("exact") & F.col("identified") & (coverage >= F.col("least"))
     joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     return (
         places.groupBy(*_DOCUMENT)
@@ -93,15 +99,15 @@ def find_licenses(docs: DataFrame, exact: list[tuple[str, str]] = EXACT_PHRASES,
     )
 
 
-def _phrase_pairs(spark: SparkSession, exact: list[tuple[str, str]], loose: list[tuple[str, str]]) -> DataFrame:
+def _phrase_pairs(spark: SparkSession, exact: list[tuple[str, str]], loose: list[tuple[str, str, str, float]]) -> DataFrame:
     """Every two consecutive words of every phrase with their position."""
     rows = []
-    for number, (label, phrase) in enumerate([*exact, *loose]):
+    for number, (label, phrase, identity, least) in enumerate([*((*pair, None, None) for pair in exact), *loose]):
         split = phrase.split()
         if len(split) < 2:
             raise ValueError(f"a phrase needs two words: {phrase!r}")
-        rows += [(number, label, number < len(exact), len(split) - 1, i, split[i], split[i + 1]) for i in range(len(split) - 1)]
-    pairs = spark.createDataFrame(rows, "phrase int, label string, exact boolean, n_pairs int, pair int, word string, next string")
+        rows += [(number, label, number < len(exact), len(split) - 1, i, split[i], split[i + 1], identity and f"(^| )({identity})( |$)", least) for i in range(len(split) - 1)]
+    pairs = spark.createDataFrame(rows, "phrase int, label string, exact boolean, n_pairs int, pair int, word string, next string, identity string, least double")
     return pairs.withColumn("hash", F.xxhash64("word", "next"))
 
 
@@ -119,17 +125,22 @@ def _votes(docs: DataFrame, phrases: DataFrame) -> DataFrame:
         )
     )
     at = F.col("position") - 1
+    start = F.greatest(at - F.col("pair") - NEAR_DIAGONALS, F.lit(0))
+    around = F.array_join(F.slice("words", start + 1, F.col("n_pairs") + 1 + 2 * NEAR_DIAGONALS), " ")
+    identified = F.when(F.col("identity").isNotNull(), F.rlike(around, F.col("identity")))
     rolled = texts.select("*", F.posexplode(hashes).alias("position", "hash"))
     matched = (
         rolled.join(F.broadcast(phrases), (rolled["hash"] == phrases["hash"]) & (F.get("words", at) == F.col("word")) & (F.get("words", at + 1) == F.col("next")), "left")
         .where((F.col("position") == 0) | F.col("phrase").isNotNull())
-        .select(*_DOCUMENT, "n_words", F.coalesce("phrase", F.lit(-1)).alias("phrase"), "label", "exact", "n_pairs", "pair", (at - F.coalesce("pair", F.lit(0))).cast("long").alias("diagonal"))
+        .select(*_DOCUMENT, "n_words", F.coalesce("phrase", F.lit(-1)).alias("phrase"), "label", "exact", "n_pairs", "least", identified.alias("identified"), "pair", (at - F.coalesce("pair", F.lit(0))).cast("long").alias("diagonal"))
     )
     return matched.groupBy(*_DOCUMENT, "phrase", "diagonal").agg(
         F.max("n_words").alias("n_words"),
         F.max("label").alias("label"),
         F.max("exact").alias("exact"),
         F.max("n_pairs").alias("n_pairs"),
+        F.max("least").alias("least"),
+        F.max("identified").alias("identified"),
         F.collect_set("pair").alias("pairs"),
         F.count(F.lit(1)).alias("votes"),
     )
