@@ -34,9 +34,12 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 
 # The band of a language reaches this many times the distance of its quartiles
-# beyond them. Quartiles closer than the least distance (in nats) count as that far apart.
-BAND_WIDTH = 2.0
-LEAST_DISTANCE = 0.02
+# beyond them. Surprise is averaged over the bytes of a text, so it varies with
+# the root of their number, up to this length. Quartiles closer than the least
+# distance (in nats at one byte) count as that far apart.
+BAND_WIDTH = 2.5
+STEADY_BYTES = 10_000
+LEAST_DISTANCE = 0.5
 
 # A task holds at most this many n-grams of the model (12 bytes each).
 SLICE_NGRAMS = 8_000_000
@@ -63,8 +66,8 @@ def judge_documents(docs: DataFrame, order: int = ORDER, slice_ngrams: int = SLI
     with a word that repeat an earlier one, and ``n_repeat_words`` the words in
     runs of three words that occur again. ``base_failed`` marks texts with too
     few words or too many repeated ones. ``surprise`` is the logarithm of the
-    perplexity per byte; the band of the language reaches from ``lowest`` to
-    ``highest``, and only texts within it are ``kept``.
+    perplexity per byte; for a text of this length, the band of the language
+    reaches from ``lowest`` to ``highest``, and only texts within it are ``kept``.
 
     NULL and empty texts have no words and fail. Rows without a language are
     one language of their own. Repeated rows get the same result and copies
@@ -88,18 +91,31 @@ def judge_documents(docs: DataFrame, order: int = ORDER, slice_ngrams: int = SLI
         scored = scored.join(more.withColumnRenamed("log_sum", "more"), "row_key").withColumn("log_sum", F.col("log_sum") + F.col("more")).drop("more")
 
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    judged = scored.select("doc_id", "lang", *_RULES, failed.alias("base_failed"), (-F.col("log_sum") / F.col("n_bytes")).alias("surprise"))
-    bands = saved(_bands(judged.where("not base_failed")), "bands").withColumnRenamed("lang", "of")
+    judged = scored.select("doc_id", "lang", *_RULES, failed.alias("base_failed"), (-F.col("log_sum") / F.nullif("n_bytes", F.lit(0))).alias("surprise"), F.sqrt(1 / F.greatest("n_bytes", F.lit(1)) + 1 / STEADY_BYTES).alias("varies"))
+    bands = saved(_bands(judged.where("not base_failed"), saved), "bands")
+    placed = _of_language(judged, bands)
+    placed = placed.withColumns({end: F.col("middle") + F.col(end) * F.col("varies") for end in ("lowest", "highest")}).drop("middle", "varies")
     inside = F.coalesce(F.col("surprise").between(F.col("lowest"), F.col("highest")), F.lit(False))
-    return judged.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of").withColumn("kept", ~F.col("base_failed") & inside)
+    return placed.withColumn("kept", ~F.col("base_failed") & inside)
 
 
-def _bands(judged: DataFrame) -> DataFrame:
-    """``lang, lowest, highest``: the usual range of a language, from the quartiles of its different texts."""
-    quartiles = judged.select("lang", "surprise").distinct().groupBy("lang").agg(F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("q"))
+def _of_language(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their language."""
+    return rows.join(table.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+
+
+def _bands(judged: DataFrame, saved) -> DataFrame:
+    """``lang, middle, lowest, highest``: the usual surprise in a language, and how far a text of one byte may be from it.
+
+    Different texts count once each, however many copies they have.
+    """
+    texts = saved(judged.select("lang", "surprise", "varies").distinct(), "different-texts")
+    middles = saved(texts.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("middle")), "middles")
+    away = (F.col("surprise") - F.col("middle")) / F.col("varies")
+    quartiles = _of_language(texts, middles).groupBy("lang").agg(F.first("middle").alias("middle"), F.percentile_approx(away, [0.25, 0.75], 10_000).alias("q"))
     low, high = F.col("q")[0], F.col("q")[1]
     reach = BAND_WIDTH * F.greatest(high - low, F.lit(LEAST_DISTANCE))
-    return quartiles.select("lang", (low - reach).alias("lowest"), (high + reach).alias("highest"))
+    return quartiles.select("lang", "middle", (low - reach).alias("lowest"), (high + reach).alias("highest"))
 
 
 # ------------------------------------------------------------------ n-grams
@@ -191,8 +207,10 @@ def _kneser_ney(counts: DataFrame, order: int, saved) -> DataFrame:
     zero where it is new there, so lower orders need not be looked up later.
     """
     halves = F.explode(F.array(*(F.struct(F.lit(half).alias("half"), F.col(f"n{1 - half}").alias("c"), (F.col(f"n{half}") > 0).alias("asked")) for half in (0, 1))))
-    longest = counts.select("lang", "ngram", halves.alias("h")).select(F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("of"), "lang", "ngram", "h.*")
-    tables = {order: longest.withColumn("lang", F.col("of")).select("lang", "half", "ngram", "c")}
+    # Languages are joined as text that is never NULL.
+    named = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
+    longest = counts.select(named.alias("lang"), "ngram", halves.alias("h")).select("lang", "ngram", "h.*")
+    tables = {order: longest.select("lang", "half", "ngram", "c")}
     for n in range(order - 1, 0, -1):
         # How many different bytes come before the shorter n-gram.
         shorter = F.col("ngram").bitwiseAND((1 << 8 * n) - 1)
@@ -200,9 +218,9 @@ def _kneser_ney(counts: DataFrame, order: int, saved) -> DataFrame:
     chances = None
     for n in range(1, order + 1):
         chances = saved(_smoothed(tables[n], chances, n), f"chances-{n}")
-    asked = longest.where("asked").select(F.col("of"), "half", "ngram", F.col("lang").alias("named"))
-    found = asked.join(chances.withColumnRenamed("lang", "of"), ["of", "half", "ngram"])
-    return found.select(F.col("named").alias("lang"), "half", "ngram", F.log("p").cast("float").alias("log_p"))
+    found = longest.where("asked").join(chances, ["lang", "half", "ngram"])
+    lang = F.when(F.col("lang") != "", F.substring("lang", 2, 1 << 30))
+    return found.select(lang.alias("lang"), "half", "ngram", F.log("p").cast("float").alias("log_p"))
 
 
 def discounts(n1: Column, n2: Column, n3: Column, n4: Column) -> list[Column]:
