@@ -267,3 +267,15 @@ def test_distance_parsing_matches_a_decimal_reader(spark):
     df = _one_column(spark, samples).select("v", parse_distance(F.col("v")).alias("d"))
     for r in df.collect():
         assert r.d == _reference_distance(r.v), repr(r.v)
+
+
+def test_payload_is_one_object_with_ids_as_written(spark):
+    payload = '{"sensor_id": 4.17e2, "device_id": "a}b", "temperature": 2.50, "lat": NaN}'
+    texts = [payload, payload + " ", payload + " {}", payload + "}", payload + "," + payload, "[" + payload + "]", '{"sensor_id": 1.50}', '{"sensor_id": 417}', '{"sensor_id": "1.50"}', '{"device_id": {"sensor_id": 2.50}, "sensor_id": 3.0}']
+    df = spark.createDataFrame([(i, bytearray(t, "utf-8")) for i, t in enumerate(texts)], "offset long, value binary")
+    envelope = df.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    ids = ["4.17e2", "4.17e2", None, None, None, None, "1.50", "417", "1.50", "3.0"]
+    assert [r.sensor_id for r in sensors.bronze_to_silver(envelope).orderBy("offset").collect()] == ids
+    checked = sensors.quality_split(envelope).orderBy("offset").collect()
+    assert [r.sensor_id for r in checked] == ids
+    assert ["payload" in r.reasons for r in checked] == [i is None for i in ids]

@@ -13,11 +13,12 @@ from compare import assert_same_multiset
 
 from tierflow.functions.payload import ENVELOPE_SCHEMA
 from tierflow.functions.rides import RIDE_COLUMNS, RIDE_HEADER
+from tierflow.operators import landing
 from tierflow.operators import rides as ride_ops
 from tierflow.operators import sensors as sensor_ops
 from tierflow.plans import pipelines
 from tierflow.plans.layers import query_layers
-from tierflow.sources.files import stream_ride_csv
+from tierflow.sources.files import read_ride_csv, stream_ride_csv
 from tierflow.streaming import rides as ride_hops
 from tierflow.streaming import sensors as sensor_hops
 from tierflow.streaming import tables
@@ -425,3 +426,50 @@ def test_sql_over_stored_layers(spark, ws):
     tables.write_version(ride_ops.daily_summary(silver), ws.table("ride_gold"), 0)
     rows = query_layers(spark, ws, "SELECT s.LOCAL_FIM, g.DT_REFE FROM ride_silver s JOIN ride_gold g ON s.DATA_INICIO = g.DT_REFE")
     assert [tuple(row) for row in rows.collect()] == [("b", "2025-05-18")]
+
+
+def test_files_and_line_tables_give_the_same_records(spark, tmp_path):
+    """Made-up files with a blank first line, a line of blanks, odd quotes and a header only."""
+    ride = "05-01-2025 8:00;05-01-2025 9:00;Negocio;A;B;3;x"
+    files = {
+        "blank.csv": ["", ride, "  ", "", ride + "\r"],
+        "quotes.csv": [RIDE_HEADER, 'r;"a;b";"say ""hi"" ;";"";5";"open;c;d', '"', '"";x', ";", '"a"b;"c;d"'],
+        "header.csv": [RIDE_HEADER],
+    }
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_bytes("\n".join(lines).encode() + b"\n")
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    table = landing.lines_to_records(spark.createDataFrame(rows, "file_name string, line_no int, line string")).drop("field_count")
+    found = Counter(map(tuple, read_ride_csv(spark, str(folder)).collect()))
+    assert found == Counter(map(tuple, table.collect()))
+    split = ("05-01-2025 8:00", "05-01-2025 9:00", "Negocio", "A", "B", "3", "x", "blank.csv")
+    nothing = (None,) * 7
+    assert found == {
+        split: 2,
+        ("  ", *nothing[1:], "blank.csv"): 1,
+        ("r", "a;b", 'say "hi" ;', None, '5"', '"open', "c", "quotes.csv"): 1,
+        ('"', *nothing[1:], "quotes.csv"): 1,
+        (None, "x", *nothing[2:], "quotes.csv"): 1,
+        (*nothing, "quotes.csv"): 1,
+        ('"a"b', "c;d", *nothing[2:], "quotes.csv"): 1,
+    }
+
+
+def test_held_files_are_read_by_their_own_layout(spark, ws):
+    folder, bronze = ws.folder("landing"), ws.table("bronze")
+    _land(folder, "a.csv", FILE_A)
+    _land(folder, "reordered.csv", "﻿DATA_INICIO;DATA_FIM;CATEGORIA;LOCAL_INICIO;LOCAL_FIM;PROPOSITO;DISTANCIA\r\n1;2;3;4;5;six;7\r\n\r\nshort\r\n")
+    _land(folder, "headerless.csv", "﻿soon;05-01-2025 9:00;c\nx;y\n")
+    _land(folder, "junk.csv", "hello;there\n05-01-2025 9:00;b\n")
+    for _ in range(2):
+        tables.finish(ride_hops.ingest_held_files(spark, folder, bronze, ws.checkpoint("held")))
+    expected = [
+        ("1", "2", "3", "4", "5", "7", "six", "reordered.csv"),
+        ("short", *(None,) * 6, "reordered.csv"),
+        ("soon", "05-01-2025 9:00", "c", *(None,) * 4, "headerless.csv"),
+        ("x", "y", *(None,) * 5, "headerless.csv"),
+    ]
+    stored = tables.read_table(spark, bronze, ride_hops.BRONZE_SCHEMA).drop("ingested_at")
+    assert Counter(map(tuple, stored.collect())) == Counter(expected)

@@ -61,20 +61,42 @@ def parse_payload(value: Column) -> Column:
     Missing members, JSON null and text where a number belongs give NULL for
     that field only; unknown members are ignored; member names match case
     sensitively. Bytes that are not valid UTF-8, empty, truncated or not a JSON
-    object give NULL in every field. (Use ``number_field`` on the measurement
-    fields to also reject quoted "NaN"/"Infinity" text.)
+    object give NULL in every field. Take the fields with ``payload_field``.
     """
     return parse_payload_text(payload_text(value))
 
 
 def parse_payload_text(text: Column) -> Column:
     """``parse_payload`` for payload text already decoded by ``payload_text``."""
-    return F.from_json(F.when(ends_as_object(text), text), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.when(is_one_object(text), text), PAYLOAD_SCHEMA, JSON_OPTIONS)
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when the text ends with a closing brace; the JSON reader ignores what follows an object."""
-    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+def is_one_object(text: Column) -> Column:
+    """False when more than one JSON object, or anything else, follows the first one.
+
+    The JSON reader ignores what follows an object. With one closing brace, at
+    the end, nothing can follow; other texts are read once more as the only
+    element of an array.
+    """
+    braces = F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit("")))
+    in_array = F.concat(F.lit("["), bare_numbers_as_zero(text), F.lit("]"))
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & F.when(braces == 1, True).otherwise(F.coalesce(F.json_array_length(in_array) == 1, F.lit(False)))
+
+
+def text_field(parsed: Column, text: Column, name: str) -> Column:
+    """A text member as parsed, but a number with all its digits as written.
+
+    The JSON reader rewrites numbers with a fraction or an exponent (``4.17e2``
+    becomes ``417.0``), so these are taken from the payload's text.
+    """
+    written = F.regexp_extract(text, '"' + name + r'"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    rewritten = parsed.rlike(r"^-?\d+(\.\d+)?(E-?\d+)?$") & parsed.rlike("[.E]") & (written.try_cast("double") == parsed.try_cast("double"))
+    return F.when(rewritten, written).otherwise(parsed)
+
+
+def payload_field(parsed: Column, text: Column, name: str) -> Column:
+    """Field ``name`` of a parsed payload, with what the JSON reader changes set right."""
+    return (number_field if name in MEASUREMENTS else text_field)(parsed.getField(name), text, name)
 
 
 def quoted_member(text: Column, name: str) -> Column:
@@ -104,7 +126,7 @@ def bare_numbers_as_zero(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (NaN and Infinity tokens allowed)."""
-    return F.json_object_keys(bare_numbers_as_zero(text)).isNotNull()
+    return F.json_object_keys(bare_numbers_as_zero(F.when(is_one_object(text), text))).isNotNull()
 
 
 def parse_event_time(ts: Column) -> Column:

@@ -22,11 +22,12 @@ from tierflow.functions.payload import (
     PAYLOAD_SCHEMA,
     bare_numbers_as_zero,
     encode_reading,
-    ends_as_object,
     is_json_object,
+    is_one_object,
     number_field,
     parse_event_time,
     parse_payload_text,
+    payload_field,
     payload_text,
 )
 from tierflow.functions.text import normalize_location
@@ -108,10 +109,7 @@ def bronze_to_silver(messages: DataFrame) -> DataFrame:
         "timestampType",
         parsed_once(F.struct(text.alias("text"), parse_payload_text(text).alias("p"))).alias("_t"),
     )
-    fields = [
-        number_field(F.col(f"_t.p.{f}"), F.col("_t.text"), f).alias(f) if f in MEASUREMENTS else F.col(f"_t.p.{f}").alias(f)
-        for f in PAYLOAD_FIELDS
-    ]
+    fields = [payload_field(F.col("_t.p"), F.col("_t.text"), f).alias(f) for f in PAYLOAD_FIELDS]
     return parsed.select("key", "topic", "partition", "offset", "timestamp", "timestampType", *fields)
 
 
@@ -164,7 +162,7 @@ def quality_split(messages: DataFrame) -> DataFrame:
     """
     text = payload_text(F.col("value"))
     parsed = F.from_json(
-        text,
+        F.when(is_one_object(text), text),
         _CHECKED_SCHEMA,
         {**JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT},
     )
@@ -176,10 +174,7 @@ def quality_split(messages: DataFrame) -> DataFrame:
         F.col("_t.text").alias("_text"), F.col("_t.p").alias("_p"),
     ).select(
         "key", "topic", "partition", "offset", "timestamp", "timestampType",
-        *[
-            number_field(F.col(f"_p.{f}"), F.col("_text"), f).alias(f) if f in MEASUREMENTS else F.col(f"_p.{f}").alias(f)
-            for f in PAYLOAD_FIELDS
-        ],
+        *[payload_field(F.col("_p"), F.col("_text"), f).alias(f) for f in PAYLOAD_FIELDS],
         "value", "_text", F.col(f"_p.{_CORRUPT}").alias(_CORRUPT),
         reduce(
             lambda a, b: a | b,
@@ -191,7 +186,7 @@ def quality_split(messages: DataFrame) -> DataFrame:
         return F.col(c).isNull() | F.isnan(c)
 
     bad_payload = (
-        F.col("_text").isNull() | ~ends_as_object(F.col("_text")) | F.col(_CORRUPT).isNotNull() | F.col("_quoted_special")
+        F.col("_text").isNull() | ~is_one_object(F.col("_text")) | F.col(_CORRUPT).isNotNull() | F.col("_quoted_special")
     )
     bad_coordinates = (
         nan_or_null("lat") | nan_or_null("lon")
@@ -458,7 +453,7 @@ def heavy_hitters(messages: DataFrame, n: int = 20) -> DataFrame:
 def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     """Messages whose key and payload sensor id are missing or differ."""
     text = payload_text(F.col("value"))
-    payload = F.struct(is_json_object(text).alias("is_object"), parse_payload_text(text).sensor_id.alias("sensor_id"))
+    payload = F.struct(is_json_object(text).alias("is_object"), payload_field(parse_payload_text(text), text, "sensor_id").alias("sensor_id"))
     parsed = messages.select("partition", "offset", F.col("key").cast("string").alias("key_text"), parsed_once(payload).alias("_p"))
     rows = parsed.where("_p.is_object").select("partition", "offset", "key_text", F.col("_p.sensor_id").alias("sensor_id"))
     reason = (

@@ -1,67 +1,73 @@
-"""Landed ride CSV files, read with Spark's CSV source.
-
-The layout is declared, never inferred: seven text columns bound by
-position, ``;`` as separator, double quotes around fields that hold a ``;``
-(a doubled quote inside them stands for one quote). Line 1 of every file is
-the header and is skipped whatever it holds; empty lines are skipped; short
-records are padded with NULL and extra fields are dropped (permissive mode);
-empty fields are NULL; all other text is kept as written. Each row carries
-the name of its file.
+"""Landed ride files, read as lines.
+
+Files are UTF-8 text of any size, which Spark may read in pieces. Every line
+comes with the name of its file, and the first one of each file is marked; how
+lines become ride records is told in ``tierflow.operators.landing``, for files
+and for tables of lines alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.functions.rides import RIDE_COLUMNS
-
-RIDE_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RIDE_COLUMNS])
-
-RIDE_CSV_OPTIONS = {
-    "sep": ";",
-    "header": "true",
-    "enforceSchema": "true",
-    "mode": "PERMISSIVE",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-}
-
+from tierflow.operators.landing import lines_to_records
 
 # Files count as new whatever their modification time: copies keep old times,
 # and Spark's own limit would skip them a week after the newest file.
 ANY_AGE = {"maxFileAge": "36500d"}
 
+_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("is_first", T.BooleanType()),
+    ]
+)
 
-def _with_source(df: DataFrame, with_path: bool = False) -> DataFrame:
-    path = [F.col("_metadata.file_path").alias("file_path")] if with_path else []
-    return df.select(*RIDE_COLUMNS, F.col("_metadata.file_name").alias("source_file"), *path)
 
+def _marked(text: DataFrame) -> DataFrame:
+    """``file_name, file_path, line, is_first`` of a text source.
 
-def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of landed ride files (a folder or glob)."""
-    return _with_source(spark.read.schema(RIDE_CSV_SCHEMA).options(**RIDE_CSV_OPTIONS).csv(path))
+    The rows of a file arrive in order, so its first line is the first row of
+    the piece that starts at its beginning.
+    """
+    rows = text.select("_metadata.file_name", "_metadata.file_path", "value", "_metadata.file_block_start")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            first = []
+            for piece in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                first.append(piece[1] == 0 and piece != before)
+                before = piece
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(first, pa.bool_())], _LINES.names)
 
-def stream_ride_csv(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, with_path: bool = False
-) -> DataFrame:
-    """Newly landed ride files as a stream; the checkpoint remembers files already taken.
+    return rows.mapInArrow(run, _LINES)
 
-    ``with_path`` adds each record's full file path as ``file_path``.
-    """
-    reader = spark.readStream.schema(RIDE_CSV_SCHEMA).options(**RIDE_CSV_OPTIONS, **ANY_AGE)
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of landed files (a folder or glob)."""
+    return _marked(spark.read.option("lineSep", "\n").text(path))
+
+
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of newly landed files as a stream; the checkpoint remembers files already taken."""
+    reader = spark.readStream.option("lineSep", "\n").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _with_source(reader.csv(path), with_path)
+    return _marked(reader.text(path))
+
+
+def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Ride records of landed files (a folder or glob), with the name of their file."""
+    return lines_to_records(read_lines(spark, path)).drop("field_count")
 
 
-def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(file_path, first_line)`` of the given files."""
-    files = spark.read.text(paths, wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.substring_index(F.col("value"), "\n", 1).alias("first_line"),
-    )
+def stream_ride_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ride records of newly landed files as a stream."""
+    return lines_to_records(stream_lines(spark, path, max_files_per_trigger)).drop("field_count")
