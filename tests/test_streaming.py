@@ -409,7 +409,7 @@ def test_day_replay_replaces_only_its_days(spark, ws, sf001):
     first, last, unlanded = dt.date(2025, 6, 29), dt.date(2025, 7, 2), dt.date(2025, 7, 1)
     wrong = right.where(F.col("day") == first)
     damaged = right.unionByName(wrong).unionByName(wrong.limit(3).withColumn("day", F.lit(unlanded)))
-    damaged.write.partitionBy("day").parquet(silver)
+    damaged.withColumn("batch", F.lit("0")).write.partitionBy("day", "batch").parquet(silver)
     files = lambda: {row[0] for row in spark.read.parquet(silver).where(F.col("day") < first).select(F.input_file_name()).distinct().collect()}
     before = files()
     for _ in range(2):

@@ -30,6 +30,7 @@ from tierflow.functions.payload import (
     payload_field,
     payload_text,
 )
+from tierflow.functions.rides import parse_distance
 from tierflow.functions.text import normalize_location
 from tierflow.functions.timeparts import seconds_between, utc_date, utc_hour_start
 from tierflow.operators import sequence
@@ -113,11 +114,12 @@ def bronze_to_silver(messages: DataFrame) -> DataFrame:
     return parsed.select("key", "topic", "partition", "offset", "timestamp", "timestampType", *fields)
 
 
-def typed(silver: DataFrame) -> DataFrame:
+def typed(silver: DataFrame, *more: str | Column) -> DataFrame:
     """Typed silver: key as text, payload time as a UTC instant, defaults filled.
 
     ``sensor_id`` falls back to the key text and ``location`` to 'unknown';
-    measurements stay as parsed (NULL stays NULL).
+    measurements stay as parsed (NULL stays NULL). Columns named in ``more``
+    follow.
     """
     key_text = F.col("key").cast("string")
     return silver.select(
@@ -131,6 +133,7 @@ def typed(silver: DataFrame) -> DataFrame:
         F.coalesce(F.col("location"), F.lit("unknown")).alias("location"),
         parse_event_time(F.col("ts")).alias("event_time"),
         *MEASUREMENTS,
+        *more,
     )
 
 
@@ -207,6 +210,69 @@ def quality_split(messages: DataFrame) -> DataFrame:
     return checked.drop("_text", _CORRUPT, "_quoted_special")
 
 
+def typed_quality(messages: DataFrame, id_from_key: bool = True) -> DataFrame:
+    """Typed silver beside the envelope, with the ``reasons`` of ``quality_split``.
+
+    With ``id_from_key`` a missing sensor id is only a fault where the key is
+    missing too.
+    """
+    reasons = F.col("reasons")
+    if id_from_key:
+        reasons = F.when(F.col("key").isNotNull(), F.array_remove(reasons, "sensor_id")).otherwise(reasons)
+    return typed(quality_split(messages), "key", "value", "timestampType", reasons.alias("reasons"))
+
+
+# The members of a payload as text, whatever their type.
+_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])
+
+
+def _only_alike(names: Column, field: str) -> Column:
+    """The one member name that differs from ``field`` just in case; NULL if there are several, or ``field`` itself."""
+    alike = F.filter(names, lambda name: F.lower(name) == field)
+    return F.when(~F.array_contains(names, field) & (F.size(alike) == 1), alike[0])
+
+
+def repair_notation(messages: DataFrame) -> DataFrame:
+    """Read quarantined messages with allowance for their notation.
+
+    Adds typed silver columns, ``repaired`` (the fields whose value needed it,
+    in payload order) and ``released``: whether nothing else is wrong. Allowed
+    are a member name in other case, if no other member has the field's name or
+    a similar one, a measurement given as text, a space for the ``T`` of a time,
+    a time without offset (UTC), and a missing sensor id where the key has it.
+    """
+    text = payload_text(F.col("value"))
+    names = F.json_object_keys(bare_numbers_as_zero(F.when(is_one_object(text), text)))
+    read = messages.select("*", parsed_once(F.struct(text.alias("text"), names.alias("names"))).alias("_r"))
+    renamed, body = [], F.col("_r.text")
+    for field in PAYLOAD_FIELDS:
+        other = _only_alike(F.col("_r.names"), field)
+        renamed.append(other.isNotNull().alias(field))
+        member = F.concat(F.lit('"'), other, F.lit(r'"(?=\s*:)'))
+        body = F.when(other.isNull(), body).otherwise(F.regexp_replace(body, member, F.lit(f'"{field}"')))
+    body = F.when(F.col("_r.names").isNotNull(), body)
+    named = read.select(messages["*"], parsed_once(F.struct(body.alias("text"), F.struct(*renamed).alias("renamed"))).alias("_n"))
+    parsed = F.struct("_n.text", "_n.renamed", parse_payload_text(F.col("_n.text")).alias("p"), F.from_json("_n.text", _TEXT_SCHEMA, JSON_OPTIONS).alias("s"))
+    rows = named.select(messages["*"], parsed_once(parsed).alias("_p"))
+
+    key_text = F.col("key").cast("string")
+    as_sent = {name: payload_field(F.col("_p.p"), F.col("_p.text"), name) for name in PAYLOAD_FIELDS}
+    in_iso = F.regexp_replace("_p.p.ts", r"^(\d{4}-\d{2}-\d{2}) (?=\d)", "$1T")
+    in_iso = F.when(in_iso.rlike(r"T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"), F.concat(in_iso, F.lit("Z"))).otherwise(in_iso)
+    right = {name: F.coalesce(as_sent[name], parse_distance(F.col(f"_p.s.{name}"))) for name in MEASUREMENTS}
+    right |= {"sensor_id": F.coalesce(as_sent["sensor_id"], key_text), "device_id": as_sent["device_id"], "location": as_sent["location"], "ts": parse_event_time(in_iso)}
+    before = as_sent | {"ts": parse_event_time(F.col("_p.p.ts"))}
+    changed = [F.when(right[name].isNotNull() & (F.col(f"_p.renamed.{name}") | before[name].isNull()), F.lit(name)) for name in PAYLOAD_FIELDS]
+    repaired = rows.select(
+        messages["*"], key_text.alias("key_text"), right["sensor_id"].alias("sensor_id"), right["device_id"].alias("device_id"),
+        F.coalesce(right["location"], F.lit("unknown")).alias("location"), right["ts"].alias("event_time"), *(right[name].alias(name) for name in MEASUREMENTS),
+        F.array_compact(F.array(*changed)).alias("repaired"), F.col("_p.text").isNotNull().alias("_object"),
+    )
+    complete = F.col("_object") & F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
+    in_bounds = (F.col("temperature").isNotNull() & ~F.isnan("temperature")) & _between(F.col("humidity"), (0.0, 100.0)) & _between(F.col("lat"), LAT_RANGE) & _between(F.col("lon"), LON_RANGE)
+    return repaired.withColumn("released", complete & F.coalesce(in_bounds, F.lit(False))).drop("_object")
+
+
 # ------------------------------------------------------------ deduplication
 
 

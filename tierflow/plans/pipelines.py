@@ -199,14 +199,32 @@ def sensors_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensors_day_replay(spark: SparkSession, data_dir: str, first_day: date = date(2025, 6, 10), last_day: date = date(2025, 6, 12)) -> DataFrame:
-    """Fill a range of UTC days that sensor silver lacks from landing; returns all of silver with its days."""
-    ws = new_workspace(spark, "sensors-days")
-    landing, silver = ws.table("landing"), ws.table("silver")
-    tables.finish(sensor_hops.land(spark, _source(data_dir), landing, ws.checkpoint("landing")))
-    in_range = F.coalesce(F.col(sensor_hops.DAY).between(first_day, last_day), F.lit(False))
-    sensor_hops.silver_by_day(spark, landing, ~in_range).write.partitionBy(sensor_hops.DAY).parquet(silver)
-    sensor_hops.replay_days(spark, landing, silver, first_day, last_day)
-    return tables.read_table(spark, silver, sensor_hops.with_day(sensor_hops.SILVER_SCHEMA))
+    """Replay a range of UTC days of the pipeline's own silver from landing; returns all of silver with its days."""
+    paths = _paths(new_workspace(spark, "sensors-days"))
+    tables.finish(sensor_hops.land(spark, _source(data_dir), paths.landing, paths.landing_checkpoint))
+    sensor_hops.replay_pipeline_days(spark, paths, first_day, last_day)
+    return tables.read_table(spark, paths.silver, sensor_hops.with_day(sensor_hops.SILVER_SCHEMA))
+
+
+def sensors_typed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic to landing to bronze to typed silver, with a quarantine beside it; returns typed silver."""
+    ws = new_workspace(spark, "sensors-typed")
+    return sensor_hops.run_typed_pipeline(spark, _source(data_dir), _paths(ws), ws.table("quarantine"))
+
+
+def sensors_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine all messages that break the data contract, then release those whose notation can be repaired.
+
+    Returns the released rows as they stand in typed silver; a second release
+    finds nothing.
+    """
+    ws = new_workspace(spark, "sensors-release")
+    silver, quarantine = ws.table("silver"), ws.table("quarantine")
+    tables.finish(sensor_hops.typed_silver_hop(spark, topic_files(data_dir), silver, quarantine, ws.checkpoint("silver"), id_from_key=False))
+    for _ in range(2):
+        sensor_hops.release_quarantined(spark, silver, quarantine)
+    stored = spark.read.schema(sensor_hops.REPAIRED_SCHEMA).parquet(silver)
+    return stored.where(F.col(tables.BATCH).startswith("released-")).select(sensor_hops.REPAIRED_SCHEMA.names)
 
 
 def sensors_quality_silver(spark: SparkSession, data_dir: str) -> DataFrame:

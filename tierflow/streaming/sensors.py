@@ -118,7 +118,7 @@ def copy_to_bronze(spark: SparkSession, landing: str, bronze: str, checkpoint: s
 def parse_to_silver(spark: SparkSession, bronze: str, silver: str, checkpoint: str, available_now: bool = False):
     """Parse bronze payloads into silver; by default keeps running until stopped."""
     stream = _by_day(sensors.bronze_to_silver(tables.stream_table(spark, bronze, ENVELOPE_SCHEMA)))
-    return tables.append(stream, silver, checkpoint, available_now=available_now, partition_by=(DAY,))
+    return tables.append_batches(stream, silver, checkpoint, available_now=available_now, partition_by=(DAY,))
 
 
 def run_pipeline(spark: SparkSession, source: TopicSource, paths: SensorPaths) -> DataFrame:
@@ -153,17 +153,24 @@ def silver_by_day(spark: SparkSession, landing: str, days: Column) -> DataFrame:
 def replay_days(spark: SparkSession, landing: str, silver: str, first_day: date, last_day: date) -> None:
     """Parse the landing rows of a range of UTC days again and replace their silver partitions whole.
 
-    ``silver`` is a table written by batch jobs, in folders by day. Both days
-    are included. Days without landing rows end empty, other days stay as
-    they are, and a repeated replay gives the same rows.
+    Both days are included. Days without landing rows end empty, other days
+    stay as they are, and a repeated replay gives the same rows. All landing
+    rows of these days must have reached silver before, or the next run adds
+    them a second time; ``replay_pipeline_days`` sees to that.
     """
-    in_range = F.col(DAY).between(first_day, last_day)
-    replayed = silver_by_day(spark, landing, in_range)
-    replayed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(silver)
-    landed = {row[DAY] for row in tables.read_table(spark, landing, with_day(ENVELOPE_SCHEMA)).where(in_range).select(DAY).distinct().collect()}
     for day in (first_day + timedelta(n) for n in range((last_day - first_day).days + 1)):
-        if day not in landed:
-            replayed.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{silver}/{DAY}={day}")
+        tables.replace_partition(silver_by_day(spark, landing, F.col(DAY) == day).drop(DAY), silver, f"{DAY}={day}")
+
+
+def replay_pipeline_days(spark: SparkSession, paths: SensorPaths, first_day: date, last_day: date) -> None:
+    """Bring the pipeline's silver up to date with landing, then replay a range of its days.
+
+    Later runs of the pipeline go on where it stands. No other run may work on
+    the same tables meanwhile.
+    """
+    tables.finish(copy_to_bronze(spark, paths.landing, paths.bronze, paths.bronze_checkpoint))
+    tables.finish(parse_to_silver(spark, paths.bronze, paths.silver, paths.silver_checkpoint, available_now=True))
+    replay_days(spark, paths.landing, paths.silver, first_day, last_day)
 
 
 def quality_hop(
@@ -185,6 +192,67 @@ def quality_hop(
     )
 
 
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("key_text", T.StringType()),
+        *(ENVELOPE_SCHEMA[name] for name in ("topic", "partition", "offset", "timestamp")),
+        *(T.StructField(name, T.StringType()) for name in ("sensor_id", "device_id", "location")),
+        T.StructField("event_time", T.TimestampType()),
+        *(T.StructField(name, T.DoubleType()) for name in ("temperature", "humidity", "lat", "lon")),
+    ]
+)
+REPAIRED_SCHEMA = T.StructType([*TYPED_SCHEMA.fields, T.StructField("repaired", T.ArrayType(T.StringType()))])
+
+
+def typed_silver_hop(
+    spark: SparkSession, bronze: str, silver: str, quarantine: str, checkpoint: str, *, id_from_key: bool = True, available_now: bool = True
+):
+    """Bronze to typed silver; messages that break the data contract go to quarantine, raw and with the reasons.
+
+    A missing sensor id is no fault where the key has it, unless
+    ``id_from_key`` is off. Every batch writes to both tables, in folders of its
+    own, so that a repeated batch changes neither.
+    """
+
+    def write(messages: DataFrame, epoch: int) -> None:
+        checked = sensors.typed_quality(messages, id_from_key)
+        accepted = checked.where(F.size("reasons") == 0).select(TYPED_SCHEMA.names)
+        tables.write_batch(_by_day(accepted), silver, str(epoch), (DAY,))
+        rejected = checked.where(F.size("reasons") > 0).select(*ENVELOPE_COLUMNS, "reasons")
+        tables.write_version(rejected, quarantine, epoch * tables.BETWEEN)
+
+    stream = tables.stream_table(spark, bronze, ENVELOPE_SCHEMA)
+    return tables.replace_each_batch(stream, write, checkpoint, table=quarantine, output_mode="append", available_now=available_now)
+
+
+def run_typed_pipeline(spark: SparkSession, source: TopicSource, paths: SensorPaths, quarantine: str) -> DataFrame:
+    """Topic to landing to bronze to typed silver (at ``paths.silver``), each hop over its backlog and awaited."""
+    tables.finish(land(spark, source, paths.landing, paths.landing_checkpoint))
+    tables.finish(copy_to_bronze(spark, paths.landing, paths.bronze, paths.bronze_checkpoint))
+    tables.finish(typed_silver_hop(spark, paths.bronze, paths.silver, quarantine, paths.silver_checkpoint))
+    return tables.read_table(spark, paths.silver, TYPED_SCHEMA)
+
+
+def release_quarantined(spark: SparkSession, silver: str, quarantine: str) -> None:
+    """Move the quarantined messages whose only fault is notation to typed silver.
+
+    What came from one version of quarantine gets a batch folder of silver
+    named after it, and only then a version without these messages replaces it.
+    A run that is cut short can therefore be repeated: it writes the same
+    folders again. Silver rows tell the repaired fields in ``repaired``.
+    """
+    held = tables.read_increments(spark, quarantine)
+    if held is None:
+        return
+    repaired = sensors.repair_notation(held)
+    released = repaired.where("released").withColumn(tables.BATCH, F.concat(F.lit("released-"), "v"))
+    if released.isEmpty():
+        return
+    rows = _by_day(released.select(*REPAIRED_SCHEMA.names, tables.BATCH))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, tables.BATCH).parquet(silver)
+    tables.replace_increments(repaired.where("not released").select(*ENVELOPE_COLUMNS, "reasons"), quarantine)
+
+
 def publish(readings: DataFrame, folder: str, topic: str, partitions: int = 12) -> DataFrame:
     """Encode readings and append them to the offline topic folder.
 

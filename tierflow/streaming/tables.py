@@ -5,8 +5,12 @@ commit log (``_spark_metadata``) makes every micro-batch visible exactly once,
 for batch readers and for downstream streams alike, and a restarted query
 replays an unfinished batch without duplicating it. Each table has exactly
 one writer query and that query's checkpoint; a different checkpoint on the
-same folder would restart batch numbering and silently skip data, so a new
-checkpoint on a written table is refused.
+same folder would restart batch numbering and silently skip or replace data.
+A checkpoint therefore remembers its table, and a new one on a written table,
+or one of another table, is refused.
+
+Tables whose rows are replaced later are written by ``append_batches`` instead,
+in a folder per batch.
 """
 
 from __future__ import annotations
@@ -73,7 +77,7 @@ def append(
     ``partition_by`` lays the table out in folders by those columns.
     """
     if fmt == DEFAULT_FORMAT:
-        _refuse_new_checkpoint(stream.sparkSession, path, checkpoint)
+        _bind(stream.sparkSession, path, path, checkpoint)
     writer = (
         stream.writeStream.format(fmt)
         .outputMode("append")
@@ -87,6 +91,34 @@ def append(
     return writer.start()
 
 
+BATCH = "batch"
+
+
+def write_batch(rows: DataFrame, path: str, name: str, partition_by: tuple[str, ...]) -> None:
+    """Write the rows of one batch to folders of their own; written again, it replaces itself."""
+    named = rows.withColumn(BATCH, F.lit(name))
+    writer = named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by, BATCH).parquet(path)
+
+
+def append_batches(
+    stream: DataFrame, path: str, checkpoint: str, *, partition_by: tuple[str, ...], available_now: bool = True
+) -> StreamingQuery:
+    """Append ``stream`` to a table whose partitions may be replaced between runs.
+
+    Every batch fills ``<partition>/batch=<number>`` folders, so a repeated one
+    adds nothing. Readers list the folders, with no log in between.
+    """
+    _bind(stream.sparkSession, path, path, checkpoint)
+    write = lambda rows, epoch: write_batch(rows, path, str(epoch), partition_by)
+    return replace_each_batch(stream, write, checkpoint, output_mode="append", available_now=available_now)
+
+
+def replace_partition(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace a partition such as ``day=2025-06-10``, with all of its batches, by ``rows``."""
+    rows.withColumn(BATCH, F.lit("replaced")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BATCH).parquet(f"{path}/{partition}")
+
+
 def replace_each_batch(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -104,7 +136,7 @@ def replace_each_batch(
     ``table`` it writes, if any, to have its checkpoint checked.
     """
     if table:
-        _refuse_new_checkpoint(stream.sparkSession, _complete(table), checkpoint)
+        _bind(stream.sparkSession, table, _complete(table), checkpoint)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(write_batch)
@@ -125,16 +157,30 @@ def written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
-    """Raise where a query that has not run yet would continue the table of another one."""
-    if written(spark, table) is None:
-        return
+def _text(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file or folder, or None where there is none."""
     try:
-        spark.read.text(f"{checkpoint}/metadata")
+        row = spark.read.text(path).first()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        raise ValueError(f"{table} was written with another checkpoint than {checkpoint}; its batches would be skipped") from err
+        return None
+    return row and row[0]
+
+
+def _bind(spark: SparkSession, table: str, rows: str, checkpoint: str) -> None:
+    """Note in ``checkpoint`` that it belongs to ``table``; raise where either has another partner.
+
+    ``rows`` is the folder that is not empty once the table has been written.
+    """
+    bound = _text(spark, f"{checkpoint}/table")
+    if bound == table:
+        return
+    if bound is not None:
+        raise ValueError(f"{checkpoint} belongs to the table {bound}; {table} would miss what that one has")
+    if _text(spark, f"{checkpoint}/metadata") is None and written(spark, rows) is not None:
+        raise ValueError(f"{table} was written with another checkpoint than {checkpoint}; its batches would be skipped")
+    spark.createDataFrame([(table,)], "value string").coalesce(1).write.mode("overwrite").text(f"{checkpoint}/table")
 
 
 def finish(query: StreamingQuery) -> None:
@@ -199,3 +245,29 @@ def read_latest(spark: SparkSession, table: str, before: int | None = None) -> D
         complete = complete.where(F.col("v") < before)
     newest = complete.select(F.max("v")).scalar()
     return spark.read.parquet(_rows(table)).where(F.col("v") == newest).drop("v")
+
+
+# ------------------------------------------------------- tables of increments
+#
+# A table that grows by batches, and from which rows are taken out now and then,
+# is a versioned table whose versions add up: batch ``epoch`` is version
+# ``epoch * BETWEEN``. What is left after rows were taken out is written as a
+# version in between, which replaces all versions before it.
+
+BETWEEN = 1 << 20
+
+
+def read_increments(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current rows of a table of increments, with their version ``v``; None if nothing was written."""
+    versions = read_versions(spark, table)
+    if versions is None:
+        return None
+    complete = written(spark, _complete(table))
+    base = complete.select(F.max(F.when(F.col("v") % BETWEEN != 0, F.col("v")))).scalar()
+    return versions.where(F.col("v") >= F.coalesce(base, F.lit(0)))
+
+
+def replace_increments(rows: DataFrame, table: str) -> None:
+    """Make ``rows`` the contents of a table of increments."""
+    newest = written(rows.sparkSession, _complete(table)).agg(F.max("v")).first()[0]
+    write_version(rows, table, newest + 1)
