@@ -145,7 +145,7 @@ def test_release_moves_each_message_once(spark, ws):
 
 
 def test_typed_silver_and_quarantine_hold_every_message(spark, ws, odd_dir):
-    paths, quarantine = pipelines._paths(ws), ws.table("quarantine")
+    paths, quarantine = pipelines.sensor_paths(ws), ws.table("quarantine")
     source = hops.TopicSource(pipelines.DEFAULT_TOPIC, folder=pipelines.topic_files(odd_dir))
     for _ in range(2):
         silver = hops.run_typed_pipeline(spark, source, paths, quarantine)
@@ -167,7 +167,7 @@ def test_checkpoints_stay_with_their_table(spark, ws, odd_dir):
 
 
 def test_days_of_the_pipelines_silver_can_be_replayed(spark, ws, sf0001):
-    paths = pipelines._paths(ws)
+    paths = pipelines.sensor_paths(ws)
     topic = ws.folder("topic")
     source = hops.TopicSource(pipelines.DEFAULT_TOPIC, folder=topic)
     stored = spark.read.parquet(pipelines.topic_files(sf0001))

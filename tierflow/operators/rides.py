@@ -98,6 +98,23 @@ def validate_rides(bronze: DataFrame) -> DataFrame:
     )
 
 
+def repair_swapped_columns(bronze: DataFrame) -> DataFrame:
+    """Put distance and purpose back in their columns where a whole file has them swapped.
+
+    A file is swapped if more of its rows have a number as purpose and none as
+    distance than the other way round. In all its rows the two values change
+    places, as they are. ``repaired`` marks these rows; repaired again, nothing
+    changes.
+    """
+    number = {name: F.coalesce(parse_distance(F.col(name)).isNotNull(), F.lit(False)) for name in ("DISTANCIA", "PROPOSITO")}
+    swapped, right = number["PROPOSITO"] & ~number["DISTANCIA"], number["DISTANCIA"] & ~number["PROPOSITO"]
+    votes = bronze.groupBy("source_file").agg(F.count_if(swapped).alias("swapped"), F.count_if(right).alias("right"))
+    files = votes.where("swapped > right").select(F.col("source_file").alias("_file"), F.lit(True).alias("_swapped"))
+    marked = bronze.join(files, F.col("source_file") == F.col("_file"), "left").withColumn("repaired", F.col("_swapped").isNotNull())
+    exchanged = {"DISTANCIA": F.when(F.col("repaired"), F.col("PROPOSITO")).otherwise(F.col("DISTANCIA")), "PROPOSITO": F.when(F.col("repaired"), F.col("DISTANCIA")).otherwise(F.col("PROPOSITO"))}
+    return marked.withColumns(exchanged).select(*bronze.columns, "repaired")
+
+
 def distinct_rides(bronze: DataFrame) -> DataFrame:
     """One row per distinct seven-column ride, NULL equal to NULL."""
     return bronze.select(*RIDE_COLUMNS).dropDuplicates(list(RIDE_COLUMNS))

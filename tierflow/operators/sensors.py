@@ -314,6 +314,30 @@ def hourly_stats(typed_rows: DataFrame) -> DataFrame:
     )
 
 
+def hourly_series(typed_rows: DataFrame, longest_gap: int = 24) -> DataFrame:
+    """A regular hourly temperature series per sensor, from readings within the normal range.
+
+    Hours without readings lie on the straight line between the means around
+    them, if these are at most ``longest_gap`` hours apart; longer gaps stay.
+    """
+    usable = F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & _between(F.col("temperature"), TEMPERATURE_RANGE)
+    hour = utc_hour_start(F.col("event_time"))
+    hourly = typed_rows.where(usable).groupBy("sensor_id", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("temperature"))
+    # One row per sensor and hour, so the busiest sensor has no more than the others.
+    order = Window.partitionBy("sensor_id").orderBy("hour_start")
+    after = F.struct(F.lead("hour_start").over(order).alias("hour"), F.lead("temperature").over(order).alias("temperature"))
+    ahead = hourly.withColumn("after", after).withColumn("hours", (seconds_between(F.col("hour_start"), F.col("after.hour")) / 3600).cast("int"))
+    steps = F.when(F.col("hours").between(2, longest_gap), F.sequence(F.lit(0), F.col("hours") - 1)).otherwise(F.array(F.lit(0)))
+    filled = ahead.withColumn("step", F.explode(steps))
+    between = F.col("temperature") + (F.col("after.temperature") - F.col("temperature")) * F.col("step") / F.col("hours")
+    return filled.select(
+        "sensor_id",
+        F.timestamp_micros(F.unix_micros("hour_start") + F.col("step") * F.lit(HOUR_MICROS)).alias("hour_start"),
+        F.when(F.col("step") == 0, F.col("readings")).otherwise(0).alias("readings"),
+        F.when(F.col("step") == 0, F.col("temperature")).otherwise(between).alias("temperature"),
+    )
+
+
 def _in_range(name: str) -> Column:
     c = F.col(name)
     return F.when(_between(c, NORMAL_RANGES[name]), c)

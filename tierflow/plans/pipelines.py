@@ -25,7 +25,7 @@ from tierflow.streaming import rides as ride_hops
 from tierflow.streaming import sensors as sensor_hops
 from tierflow.streaming import tables
 from tierflow.streaming.stage import Stage
-from tierflow.workspace import new_workspace
+from tierflow.workspace import Workspace, new_workspace
 
 
 def topic_files(data_dir: str) -> str:
@@ -90,6 +90,15 @@ def rides_gold_upsert_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return touched.select(*rides.GOLD_COLUMNS)
 
 
+def rides_swapped_columns_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze, repair files with distance and purpose swapped, and rebuild silver and gold; returns bronze."""
+    ws = new_workspace(spark, "rides-repair")
+    tables.write_version(ride_bronze(spark, data_dir), ws.table("bronze"), 0)
+    for _ in range(2):
+        repaired = ride_hops.repair_layers(spark, ws.table("bronze"), ws.table("silver"), ws.table("gold"))
+    return repaired
+
+
 def stage_custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user transform run as a stage, in batch and as a stream, stored as tables.
 
@@ -137,7 +146,7 @@ def layer_sql_query(spark: SparkSession, data_dir: str, statement: str = DAY_COU
 # ------------------------------------------------------------------ sensors
 
 
-def _paths(ws) -> sensor_hops.SensorPaths:
+def sensor_paths(ws: Workspace) -> sensor_hops.SensorPaths:
     return sensor_hops.SensorPaths(
         landing=ws.table("landing"),
         bronze=ws.table("bronze"),
@@ -173,7 +182,7 @@ def sensors_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensors_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic to landing to bronze to silver in one job; returns silver."""
     ws = new_workspace(spark, "sensors-pipeline")
-    return sensor_hops.run_pipeline(spark, _source(data_dir), _paths(ws))
+    return sensor_hops.run_pipeline(spark, _source(data_dir), sensor_paths(ws))
 
 
 def sensors_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +193,9 @@ def sensors_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     landing alone, so nothing of the lost tables can leak into the result.
     """
     first = new_workspace(spark, "sensors-first")
-    sensor_hops.run_pipeline(spark, _source(data_dir), _paths(first))
+    sensor_hops.run_pipeline(spark, _source(data_dir), sensor_paths(first))
     rebuilt = new_workspace(spark, "sensors-rebuilt")
-    paths = _paths(rebuilt)
+    paths = sensor_paths(rebuilt)
     paths = sensor_hops.SensorPaths(
         landing=first.table("landing"),
         bronze=paths.bronze,
@@ -200,7 +209,7 @@ def sensors_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensors_day_replay(spark: SparkSession, data_dir: str, first_day: date = date(2025, 6, 10), last_day: date = date(2025, 6, 12)) -> DataFrame:
     """Replay a range of UTC days of the pipeline's own silver from landing; returns all of silver with its days."""
-    paths = _paths(new_workspace(spark, "sensors-days"))
+    paths = sensor_paths(new_workspace(spark, "sensors-days"))
     tables.finish(sensor_hops.land(spark, _source(data_dir), paths.landing, paths.landing_checkpoint))
     sensor_hops.replay_pipeline_days(spark, paths, first_day, last_day)
     return tables.read_table(spark, paths.silver, sensor_hops.with_day(sensor_hops.SILVER_SCHEMA))
@@ -209,7 +218,7 @@ def sensors_day_replay(spark: SparkSession, data_dir: str, first_day: date = dat
 def sensors_typed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic to landing to bronze to typed silver, with a quarantine beside it; returns typed silver."""
     ws = new_workspace(spark, "sensors-typed")
-    return sensor_hops.run_typed_pipeline(spark, _source(data_dir), _paths(ws), ws.table("quarantine"))
+    return sensor_hops.run_typed_pipeline(spark, _source(data_dir), sensor_paths(ws), ws.table("quarantine"))
 
 
 def sensors_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -411,3 +411,17 @@ SELECT source_file, max(ingested) AS ingested_at, sum(n) AS rows, count(*) AS di
 FROM per_ride GROUP BY source_file
 """
 )
+
+# A file is swapped when most of its rows have their number in the purpose column.
+RIDES_SWAPPED_COLUMNS_REPAIR_SQL = r"""
+WITH marked AS (
+  SELECT *, coalesce(regexp_full_match(trim(DISTANCIA), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'), false) AS d,
+         coalesce(regexp_full_match(trim(PROPOSITO), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'), false) AS p
+  FROM ride_bronze),
+files AS (
+  SELECT source_file, count(*) FILTER (p AND NOT d) > count(*) FILTER (d AND NOT p) AS repaired
+  FROM marked GROUP BY source_file)
+SELECT DATA_INICIO, DATA_FIM, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, CASE WHEN repaired THEN PROPOSITO ELSE DISTANCIA END AS DISTANCIA,
+       CASE WHEN repaired THEN DISTANCIA ELSE PROPOSITO END AS PROPOSITO, source_file, ingested_at, repaired
+FROM marked JOIN files USING (source_file)
+"""

@@ -47,6 +47,11 @@ def sensor_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.hourly_stats(_typed(spark, data_dir))
 
 
+def sensor_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regular hourly temperature series per sensor, short gaps filled."""
+    return sensors.hourly_series(_typed(spark, data_dir))
+
+
 def sensor_daily_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, distinct sensors and in-range means per UTC day and normalized location."""
     return sensors.daily_location_stats(_typed(spark, data_dir))

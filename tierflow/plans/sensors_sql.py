@@ -474,3 +474,23 @@ SELECT sensor_id, count(*) AS messages, count(battery) AS battery_reports, min(b
 FROM device WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 """
 )
+
+SENSOR_HOURLY_SERIES_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """,
+hourly AS (
+  SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, count(*) AS readings, avg(temperature) AS temperature
+  FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature BETWEEN 10 AND 40
+  GROUP BY 1, 2),
+pairs AS (
+  SELECT *, lead(hour_start) OVER w AS next_hour, lead(temperature) OVER w AS next_temperature,
+         CAST((epoch(lead(hour_start) OVER w) - epoch(hour_start)) / 3600 AS INTEGER) AS hours
+  FROM hourly WINDOW w AS (PARTITION BY sensor_id ORDER BY hour_start))
+SELECT sensor_id, hour_start, readings, temperature FROM hourly
+UNION ALL
+SELECT sensor_id, hour_start + to_hours(CAST(step AS INTEGER)), 0,
+       temperature + (next_temperature - temperature) * step / hours
+FROM pairs, unnest(range(1, hours)) AS s(step) WHERE hours BETWEEN 2 AND 24
+"""
+)

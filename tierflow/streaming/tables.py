@@ -214,16 +214,27 @@ def _complete(table: str) -> str:
     return f"{table}/complete"
 
 
-def write_version(df: DataFrame, table: str, epoch: int) -> None:
-    """Write ``df`` as version ``epoch`` of ``table``; a complete version stays as it is."""
-    spark = df.sparkSession
+def newest_version(spark: SparkSession, table: str) -> int | None:
+    """The number of the newest complete version, None if there is none."""
     complete = written(spark, _complete(table))
+    return None if complete is None else complete.agg(F.max("v")).first()[0]
+
+
+def write_version(df: DataFrame, table: str, epoch: int, replace: bool = False) -> None:
+    """Write ``df`` as version ``epoch`` of ``table``; a complete version stays as it is, unless ``replace`` is set."""
+    spark = df.sparkSession
+    complete = None if replace else written(spark, _complete(table))
     if complete is not None and not complete.where(F.col("v") == epoch).isEmpty():
         return
     df.write.mode("overwrite").parquet(f"{_rows(table)}/v={epoch}")
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{_complete(table)}/v={epoch}")
 
 
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """One complete version of a versioned table, with the columns it was written with."""
+    return spark.read.parquet(f"{_rows(table)}/v={version}")
+
+
 def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
     """All complete versions of a versioned table, their number in column ``v``; None if none exist."""
     complete = written(spark, _complete(table))
@@ -269,5 +280,4 @@ def read_increments(spark: SparkSession, table: str) -> DataFrame | None:
 
 def replace_increments(rows: DataFrame, table: str) -> None:
     """Make ``rows`` the contents of a table of increments."""
-    newest = written(rows.sparkSession, _complete(table)).agg(F.max("v")).first()[0]
-    write_version(rows, table, newest + 1)
+    write_version(rows, table, newest_version(rows.sparkSession, table) + 1)
