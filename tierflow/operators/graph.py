@@ -1,16 +1,17 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as the node itself. Each round every node takes the least
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which shortens long chains geometrically. Rounds repeat
-until no label changes, so the result is exact: every node ends with the
-least node of its component. Each round's labels are checkpointed to the
-session's checkpoint folder, which keeps the plan small and lets a lost
-executor recompute one round instead of the whole history.
-
-Up to a counted number of nodes the labels are broadcast to the links, so a
+Every round contracts the graph. A node with a smaller neighbour is hung on the
+least one, and the trees that arise are flattened by pointer jumping. Then both
+ends of every link are replaced by their roots; links within a tree and repeated
+ones vanish, so the next round only sees what is still apart. It ends when no
+link is left, and every node then has the least node of its component.
+Each step is checkpointed to the session's checkpoint folder, which keeps the
+plan small and lets a lost executor recompute one step instead of the whole
+history.
+
+Up to a counted number of nodes the roots are broadcast to the links, so a
 large component never meets in one task. Beyond it both sides of each join
-are stored first, which lets Spark split a frequent label.
+are stored first, which lets Spark split a frequent root.
 """
 
 from __future__ import annotations
@@ -36,39 +37,38 @@ def connected_components(nodes: DataFrame, edges: DataFrame, broadcast_nodes: in
     (direction is ignored). Returns ``node, component, component_size``.
     """
     checkpoint_root(nodes.sparkSession)
-    links = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint()
-    )
+    ends = edges.where(F.col("src") != F.col("dst"))
+    links = ends.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    n_nodes = labels.count()
-    n_tasks = math.ceil((n_nodes + links.count() + 1) / ROWS_PER_TASK)
-    small = n_nodes <= broadcast_nodes
-    joined = F.broadcast if small else (lambda df: df)
-    links, labels = links.coalesce(n_tasks), labels.coalesce(n_tasks)
-    while True:
-        offered = links.join(joined(labels.withColumnRenamed("node", "dst")), "dst").select(
-            F.col("src").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before")
-        )
-        hooked = (
-            labels.select("node", "label", F.col("label").alias("before"))
-            .unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("before").alias("before"))
-            .coalesce(n_tasks)
-            .checkpoint()
-        )
-        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(joined(parents), "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "before"
-        ).coalesce(n_tasks).checkpoint()
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("before")).isEmpty():
-            break
+    n_nodes, n_links = labels.count(), links.count()
+    joined = F.broadcast if n_nodes <= broadcast_nodes else (lambda df: df)
+
+    def stored(df: DataFrame) -> DataFrame:
+        return df.coalesce(math.ceil((n_nodes + n_links + 1) / ROWS_PER_TASK)).checkpoint()
+
+    links, labels = links.coalesce(math.ceil((n_links + 1) / ROWS_PER_TASK)), labels.coalesce(math.ceil((n_nodes + 1) / ROWS_PER_TASK))
+    while not links.isEmpty():
+        roots = _flattened(stored(links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))), joined, stored)
+        labels = stored(_replaced(labels, "label", roots, joined))
+        links = _replaced(_replaced(links, "src", roots, joined), "dst", roots, joined).where("src <> dst")
+        links = stored(links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(joined(sizes), "label").select(
         "node", F.col("label").alias("component"), "component_size"
     )
+
+
+def _replaced(df: DataFrame, column: str, roots: DataFrame, joined) -> DataFrame:
+    """``df`` with the nodes in ``column`` replaced by their roots, where they have one."""
+    known = joined(roots.select(F.col("node").alias(column), F.col("root").alias("_root")))
+    return df.join(known, column, "left").withColumn(column, F.coalesce("_root", column)).select(df.columns)
+
+
+def _flattened(parents: DataFrame, joined, stored) -> DataFrame:
+    """``node, root`` with roots that hang on no other node, from nodes with a smaller one each."""
+    while True:
+        above = joined(parents.select(F.col("node").alias("root"), F.col("root").alias("_above")))
+        jumped = stored(parents.join(above, "root", "left").select("node", F.coalesce("_above", "root").alias("root"), F.col("_above").isNotNull().alias("moved")))
+        parents = jumped.select("node", "root")
+        if jumped.where("moved").isEmpty():
+            return parents
