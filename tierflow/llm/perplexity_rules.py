@@ -268,16 +268,13 @@ def rule_counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 def _scored(rows: DataFrame, model: DataFrame, order: int, with_rules: bool) -> DataFrame:
     """``row_key, log_sum`` of every row by a slice of the model, with the row's ids and counts if asked for."""
-    arrays: dict[tuple[str | None, int], tuple[np.ndarray, np.ndarray]] = {}
-    table = model.sort("lang", "half", "ngram").toArrow()
-    groups = list(zip(table.column("lang").to_pylist(), table.column("half").to_pylist(), strict=True))
-    grams, logs = table.column("ngram").to_numpy().astype(np.uint64), table.column("log_p").to_numpy()
-    start = 0
-    for end in range(1, len(groups) + 1):
-        if end == len(groups) or groups[end] != groups[start]:
-            arrays[groups[start]] = grams[start:end], logs[start:end]
-            start = end
-    shared = rows.sparkSession.sparkContext.broadcast(arrays)
+    # The n-grams of a language and half stand together, so only their numbers and logarithms become arrays.
+    order_of = ["lang", "half"]
+    sizes = model.groupBy(order_of).agg(F.count(F.lit(1)).alias("n")).sort(order_of).collect()
+    table = model.sort(*order_of, "ngram").select(F.col("ngram"), F.col("log_p")).toArrow()
+    grams, logs = table.column("ngram").to_numpy().view(np.uint64), table.column("log_p").to_numpy()
+    ends = np.cumsum([r.n for r in sizes])
+    shared = rows.sparkSession.sparkContext.broadcast({(r.lang, r.half): (grams[end - r.n : end], logs[end - r.n : end]) for r, end in zip(sizes, ends, strict=True)})
     nothing = np.empty(0, np.uint64), np.empty(0, np.float32)
     long = lambda name: T.StructField(name, T.LongType())
     fields = [long("row_key"), T.StructField("log_sum", T.DoubleType())]
