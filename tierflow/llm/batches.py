@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +10,17 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 
+# Batches are worked on in pieces of about this size, as Python objects take several times as much.
+PIECE_BYTES = 4_000_000
+
+
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in pieces of a bounded size, one row at least; an empty batch stays."""
+    rows = max(1, len(batch) * PIECE_BYTES // max(batch.nbytes, 1))
+    for start in range(0, max(1, len(batch)), rows):
+        yield batch.slice(start, rows)
+
+
 def append_columns(df: DataFrame, fields: Sequence[T.StructField], compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
     """``df`` with new columns; ``compute`` returns one list of values per field for each batch.
 
@@ -26,7 +37,7 @@ def replace_columns(df: DataFrame, schema: T.StructType, compute: Callable[[pa.R
     kinds = [to_arrow_type(field.dataType) for field in schema.fields]
 
     def run(batches):
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole)):
             columns = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.llm.batches import replace_columns, utf8
+from tierflow.llm.batches import pieces, replace_columns, utf8
 from tierflow.llm.set_sketch import BAND_REGISTERS, bands_for, may_reach, shingles, sketch
 from tierflow.operators.graph import connected_components
 from tierflow.sources.tables import read_table
@@ -182,7 +182,7 @@ def _compare(placed: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, members = None, {}
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole)):
             links = []
             columns = [batch.column(name).to_pylist() for name in (*keys, "node", "asks", "label", "shingles", "registers")]
             for *place, node, asks, label, hashes, registers in zip(*columns, strict=True):
