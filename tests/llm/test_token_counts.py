@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tierflow.llm.token_counts import SegmentTree, _counted, apply_edit, count_document_tokens, count_tokens, cut, ranks_path, recount_edited
+from tierflow.llm.token_counts import _encoding, SegmentTree, _counted, apply_edit, count_document_tokens, count_tokens, cut, ranks_path, recount_edited
 
 PIECES = st.lists(st.sampled_from(["the", "The", " ", "  ", "\n", "'s", "it's", "12", ".", "!?", "é", "中文", "🙂", "\t", " x", "word word word", " "]), max_size=60).map("".join)
 
@@ -46,3 +46,11 @@ def test_odd_rows(spark):
     edited = recount_edited(counted.selectExpr("*", f"if(text = 'a b', {edits}, null) as edits"), ranks_path())
     assert sorted((r.text, r.tokens_before, r.n_tokens) for r in edited.collect()) == [("", 0, 0), ("", 0, 0), (" b c", 2, 2), (" b c", 2, 2)]
     assert recount_edited(counted.limit(0).selectExpr("*", f"{edits} as edits"), ranks_path()).count() == 0
+
+
+def test_very_long_white_space():
+    path = ranks_path()
+    for blank in (" " * 20_000, "\n" * 20_001, " \n\t" * 7_000, "\r\n" * 9_000 + " "):
+        for text in (blank, "a" + blank, blank + "b", f"one{blank}two{blank}.", f"x {blank}\n"):
+            assert count_tokens(text, path) == len(_encoding(path).encode_ordinary(text))
+    assert count_tokens("a" + " " * 2_000_000 + "b" + "\n" * 2_000_000, path) > 2

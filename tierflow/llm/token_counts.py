@@ -32,6 +32,9 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # Leaves have about this many characters.
 LEAF_CHARACTERS = 512
 
+# White space of this length is counted apart.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
@@ -48,7 +51,18 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def count_tokens(text: str, path: str) -> int:
-    return len(_encoding(path).encode_ordinary(text))
+    """The tokens of a text.
+
+    The splitting rule gives up on very long white space. There the text is
+    taken apart by hand, as the rule would do it: white space is a token group of
+    its own, but for the last character before a word, which goes with the word.
+    """
+    encoding, n, start = _encoding(path), 0, 0
+    for blank in _LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        n += len(encoding.encode_ordinary(text[start : blank.start()])) + len(encoding._encode_single_piece(text[blank.start() : end]))
+        start = end
+    return n + len(encoding.encode_ordinary(text[start:]))
 
 
 def cut(text: str, leaf_characters: int = LEAF_CHARACTERS) -> list[str]:
