@@ -243,12 +243,14 @@ def test_windowed_stats_first_batch_equals_batch_windows(spark, sf001):
     assert_same_multiset(got.select(*want.columns).collect(), want.collect())
 
 
-def test_session_windows_match_batch_sessions_once_closed(spark, sf001):
-    got = {(r.sensor_id, r.session_start): tuple(r) for r in pipelines.sensor_session_windows_stream(spark, sf001).collect()}
+@pytest.mark.parametrize("late_hours", [1, 96])
+def test_session_windows_match_batch_sessions_once_closed(spark, sf001, late_hours):
+    emitted = pipelines.sensor_session_windows_stream(spark, sf001, f"{late_hours} hours")
+    got = {(r.sensor_id, r.session_start): tuple(r) for r in emitted.collect()}
     typed = sensor_ops.silver_typed(spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet")))
     want = {(r.sensor_id, r.session_start): r for r in sensor_ops.sessions(typed).collect()}
     latest = typed.select(F.max("event_time")).first()[0]
-    closed_before = latest - dt.timedelta(hours=1, minutes=30)
+    closed_before = latest - dt.timedelta(hours=late_hours, minutes=30)
     for key, row in got.items():
         batch = want[key]
         assert (row[2], row[3]) == (batch.session_end, batch.readings)
@@ -473,3 +475,20 @@ def test_held_files_are_read_by_their_own_layout(spark, ws):
     ]
     stored = tables.read_table(spark, bronze, ride_hops.BRONZE_SCHEMA).drop("ingested_at")
     assert Counter(map(tuple, stored.collect())) == Counter(expected)
+
+
+def test_a_wrong_clock_does_not_end_the_windows_of_others(spark, ws):
+    """Made-up readings, one of them dated 2099."""
+    topic, table = ws.folder("topic"), ws.table("windows")
+    source = sensor_hops.TopicSource(topic="t", folder=topic)
+
+    def run(*times):
+        rows = [(b"1", f'{{"sensor_id": "1", "ts": "{ts}", "temperature": 20.0}}'.encode(), "t", 0, i, dt.datetime(2025, 6, 3), 0) for i, ts in enumerate(times)]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.mode("append").parquet(topic)
+        stats = sensor_hops.windowed_stats(sensor_ops.silver_typed(sensor_hops.topic_stream(spark, source)))
+        write = sensor_hops.upsert_by_keys(spark, table, ("sensor_id", "window_start"))
+        tables.finish(tables.replace_each_batch(stats, write, ws.checkpoint("windows"), table=table, output_mode="update"))
+        return sum(r.readings for r in tables.read_latest(spark, table).collect())
+
+    assert run("2025-06-02T10:00:00Z", "2099-01-01T00:00:00Z") == 1
+    assert run("2025-06-02T10:01:00Z", "2025-05-31T10:00:00Z") == 3

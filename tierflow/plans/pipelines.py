@@ -290,11 +290,11 @@ def sensor_windowed_stats_watermark(spark: SparkSession, data_dir: str) -> DataF
     return _newest(spark, ws.table("windows"), stats.schema)
 
 
-def sensor_session_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sensor activity sessions, emitted once the watermark closes them."""
+def sensor_session_windows_stream(spark: SparkSession, data_dir: str, lateness: str = "4 days") -> DataFrame:
+    """Per-sensor activity sessions, emitted once the watermark closes them; later readings are left out."""
     ws = new_workspace(spark, "sensors-sessions")
     typed = sensor_ops.silver_typed(sensor_hops.topic_stream(spark, _source(data_dir)))
-    sessions = sensor_hops.session_windows(typed)
+    sessions = sensor_hops.session_windows(typed, lateness=lateness)
     tables.finish(tables.append(sessions, ws.table("sessions"), ws.checkpoint("sessions")))
     return spark.read.parquet(ws.table("sessions"))
 

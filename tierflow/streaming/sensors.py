@@ -381,6 +381,16 @@ def latest_state_hop(spark: SparkSession, silver: DataFrame, table: str, checkpo
     return tables.replace_each_batch(typed, write, checkpoint, table=table, output_mode="append", available_now=available_now)
 
 
+# A reading dated later than this after its message comes from a wrong clock. It
+# is left out of event-time windows: it would move the watermark past all others.
+AHEAD = "1 day"
+
+
+def _dated(typed_stream: DataFrame) -> DataFrame:
+    in_time = F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {AHEAD}")
+    return typed_stream.where(F.col("sensor_id").isNotNull() & in_time)
+
+
 def windowed_stats(typed_stream: DataFrame, window: str = "10 minutes", lateness: str = "4 days") -> DataFrame:
     """Per sensor and tumbling event-time window: readings, mean temperature and humidity.
 
@@ -390,7 +400,7 @@ def windowed_stats(typed_stream: DataFrame, window: str = "10 minutes", lateness
     t = F.when(~F.isnan("temperature"), F.col("temperature"))
     h = F.when(~F.isnan("humidity"), F.col("humidity"))
     return (
-        typed_stream.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+        _dated(typed_stream)
         .withWatermark("event_time", lateness)
         .groupBy("sensor_id", F.window("event_time", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("readings"), F.avg(t).alias("mean_temperature"), F.avg(h).alias("mean_humidity"))
@@ -405,11 +415,15 @@ def windowed_stats(typed_stream: DataFrame, window: str = "10 minutes", lateness
     )
 
 
-def session_windows(typed_stream: DataFrame, gap: str = "30 minutes", lateness: str = "1 hour") -> DataFrame:
-    """Activity sessions per sensor, emitted once the watermark closes them."""
+def session_windows(typed_stream: DataFrame, gap: str = "30 minutes", lateness: str = "4 days") -> DataFrame:
+    """Activity sessions per sensor, emitted once the watermark closes them.
+
+    Readings up to ``lateness`` late still count, so the sessions of that time
+    are the last ones to be emitted.
+    """
     t = F.when(~F.isnan("temperature"), F.col("temperature"))
     return (
-        typed_stream.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+        _dated(typed_stream)
         .withWatermark("event_time", lateness)
         .groupBy("sensor_id", F.session_window("event_time", gap).alias("s"))
         .agg(
