@@ -249,7 +249,8 @@ def repair_notation(messages: DataFrame) -> DataFrame:
         other = _only_alike(F.col("_r.names"), field)
         renamed.append(other.isNotNull().alias(field))
         member = F.concat(F.lit('"'), other, F.lit(r'"(?=\s*:)'))
-        body = F.when(other.isNull(), body).otherwise(F.regexp_replace(body, member, F.lit(f'"{field}"')))
+        # Where nothing is renamed, the pattern matches nowhere.
+        body = F.regexp_replace(body, F.coalesce(member, F.lit("(?!)")), F.lit(f'"{field}"'))
     body = F.when(F.col("_r.names").isNotNull(), body)
     named = read.select(messages["*"], parsed_once(F.struct(body.alias("text"), F.struct(*renamed).alias("renamed"))).alias("_n"))
     parsed = F.struct("_n.text", "_n.renamed", parse_payload_text(F.col("_n.text")).alias("p"), F.from_json("_n.text", _TEXT_SCHEMA, JSON_OPTIONS).alias("s"))
