@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tierflow.llm.licenses import EXACT_PHRASES, document_licenses, find_licenses
+from tierflow.llm.license_texts import EXACT_PHRASES, TEXTS
+from tierflow.llm.licenses import document_licenses, find_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -68,6 +69,38 @@ def test_name_and_version_decide(spark):
     assert [found[i] for i in range(len(expected))] == list(expected.values())
 
 
+def test_names_and_denials(spark):
+    expected = {
+        "BSD 3-Clause License": "bsd",
+        "Source code under GPLv3.": "gpl-3.0",
+        "CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "This work is not released under the MIT license": "",
+        "It is not licensed under the terms of the MIT license. All of the older work before that date has the MIT license": "mit",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
+def test_license_texts_with_changed_words(spark):
+    rows = []
+    for number, (_, _, text) in enumerate(TEXTS):
+        words = text.split()
+        rows += [(number, "Some words before. " + text), (100 + number, " ".join(words[: len(words) // 3]))]
+        if len(words) > 25:
+            rows.append((200 + number, " ".join([*words[:4], "really", *words[4:-3], "changed"])))
+    found = {r.doc_id: r.labels.split(",") for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for number, (label, _, _) in enumerate(TEXTS):
+        assert label in found[number]
+        assert label in found.get(200 + number, [label])
+
+
+def test_very_long_text(spark):
+    text = "word " * 400_000 + "cc by " + "word " * 400_000
+    (row,) = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (row.n_words, row.n_base, row.first_word, row.labels) == (800_002, 1, 400_000, "cc-by")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_documents(spark, data_root, folder):
     rows = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").collect()

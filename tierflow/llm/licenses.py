@@ -1,10 +1,12 @@
 """Finding license statements in documents by diagonal voting.
 
-Two consecutive words of a document that also stand in a license phrase vote
+Two consecutive words of a document that also stand in a license template vote
 for the diagonal on which both lie: the document position minus the position
-in the phrase. A full diagonal is an exact occurrence. Votes on neighbouring
-diagonals belong to one occurrence with words added or left out. It counts
-when the words that identify the license and its version stand there.
+in the template. A full diagonal is an exact occurrence. Votes on neighbouring
+diagonals belong to one occurrence of a license text with words added or left
+out; it counts when enough of the text and the words that identify the license
+were found. A license that is only named needs its whole name, outside a longer
+one and not denied just before.
 """
 
 from __future__ import annotations
@@ -12,137 +14,121 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierflow.llm.license_texts import COMMON_WORDS, DENIALS, EXACT_PHRASES, NAMES, STATEMENTS, TEXTS
 from tierflow.llm.text_columns import words
 from tierflow.sources.tables import read_table
 
-# Phrases that count wherever their words stand consecutively.
-EXACT_PHRASES = [
-    ("cc-by", "cc by"),
-    ("gpl", "general public license"),
-    ("reserved", "all rights reserved"),
-]
-
 # Share of a license text's word pairs that must be found.
 LEAST_COVERAGE = 0.7
 
-# Longer statements that are also recognised with some words changed: label,
-# words, a pattern of the words that must stand there and the least share of
-# word pairs. A license that is named needs no more than its name and version.
-LOOSE_PHRASES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", "(apache (software )?license|under (the )?apache) (version |v ?)?2", 0.0),
-    ("mit", "released under the mit license", "mit license", 0.0),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "person obtaining", LEAST_COVERAGE),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source (and|or) binary forms?", LEAST_COVERAGE),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc", 0.0),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license (version |v ?)?3", 0.0),
-]
-
-# Occurrences may be this many words out of line between two votes.
+# What a name counts in the score, where a whole sentence or text counts 1.
+NAME_SCORE = 0.9
+
+# Occurrences of a text may be this many words out of line between two votes.
 NEAR_DIAGONALS = 3
 
+# A denial reaches names that begin at most this many words after it.
+DENIED_WORDS = 6
+
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def find_licenses(docs: DataFrame, exact: list[tuple[str, str]] = EXACT_PHRASES, loose: list[tuple[str, str, str, float]] = LOOSE_PHRASES) -> DataFrame:
+def find_licenses(docs: DataFrame) -> DataFrame:
     """License statements per row of ``docs``.
 
     Columns: ``doc_id``; ``n_words``; ``n_base``, the places of exact phrases;
     ``first_word`` and ``last_word``, the smallest and largest start of these,
-    counted from 0, else NULL; ``base_labels``; ``labels`` with the loose ones
-    too; ``score``, the largest share of a phrase that was found. Exact
-    phrases are (label, words) of at least two words, loose ones are given like
-    ``LOOSE_PHRASES``.
+    counted from 0, else NULL; ``base_labels``; ``labels`` with those of named
+    and quoted licenses too; ``score``, the largest share of a template that
+    was found.
 
     NULL and empty texts have no words and no statements. Repeated rows each
     get their own, equal result. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    votes = _votes(docs, _phrase_pairs(docs.sparkSession, exact, loose))
-    copies = F.max(F.when(F.col("phrase") == -1, F.col("votes")))
+    templates, pairs = _templates(docs.sparkSession)
     diagonals = Window.partitionBy(*_DOCUMENT, "phrase").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(diagonals) > NEAR_DIAGONALS, F.lit(True))
+    reach = F.when(F.col("inexact"), NEAR_DIAGONALS).otherwise(0)
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(diagonals) > reach, F.lit(True))
     places = (
-        votes.withColumn("place", F.sum(apart.cast("int")).over(diagonals))
+        _votes(docs, pairs)
+        .withColumn("place", F.sum(apart.cast("int")).over(diagonals))
         .groupBy(*_DOCUMENT, "phrase", "place")
         .agg(
             F.max("n_words").alias("n_words"),
-            F.max("label").alias("label"),
-            F.max("exact").alias("exact"),
-            F.max("n_pairs").alias("n_pairs"),
-            F.max("least").alias("least"),
-            F.max("identified").alias("identified"),
             F.sum("votes").alias("votes"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("pairs")))).alias("found"),
-            F.count_if(F.size("pairs") == F.col("n_pairs")).alias("full"),
-            F.min(F.when(F.size("pairs") == F.col("n_pairs"), F.col("diagonal"))).alias("first"),
-            F.max(F.when(F.size("pairs") == F.col("n_pairs"), F.col("diagonal"))).alias("last"),
+            F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("found"),
+            F.min("diagonal").alias("first"),
+            F.max("diagonal").alias("last"),
         )
+        .join(F.broadcast(templates), "phrase", "left")
     )
-    coverage = F.col("found") / F.col("n_pairs")
-    base = F.col("exact") & (F.col("full") > 0)
-    loosely = ~F.col("exact") & F.col("identified") & (coverage >= F.col("least"))
+    share = F.size("found") / F.col("n_pairs")
+    complete = (share >= F.col("least")) & (F.size(F.array_except("required", "found")) == 0)
+    spans = places.where((F.col("phrase") == -1) | complete).select(
+        *_DOCUMENT, "phrase", "n_words", "votes", "kind", "label", "first",
+        (share * F.col("worth")).alias("share"),
+        (F.col("first") + F.array_min("found")).alias("start"),
+        (F.col("last") + F.array_max("found") + 2).alias("end"),
+    )
+    before = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("end"), "phrase").rowsBetween(Window.unboundedPreceding, -1)
+    kind = F.col("kind")
+    within = F.max(F.when(kind == "name", F.col("end"))).over(before) >= F.col("end")
+    denied = F.col("start") - F.max(F.when(kind == "denial", F.col("end"))).over(before) <= DENIED_WORDS
+    judged = spans.withColumn("aside", kind.isin("name", "statement") & (F.coalesce(within & (kind == "name"), F.lit(False)) | F.coalesce(denied, F.lit(False))))
+    base = kind == "exact"
+    counted = base | (kind.isin("name", "statement", "text") & ~F.col("aside"))
     joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     return (
-        places.groupBy(*_DOCUMENT)
+        judged.groupBy(*_DOCUMENT)
         .agg(
             F.max("n_words").alias("n_words"),
-            copies.alias("copies"),
-            F.sum(F.when(base, F.col("full")).otherwise(0)).alias("n_base"),
+            F.max(F.when(F.col("phrase") == -1, F.col("votes"))).alias("copies"),
+            F.count_if(base).alias("n_base"),
             F.min(F.when(base, F.col("first"))).alias("first_word"),
-            F.max(F.when(base, F.col("last"))).alias("last_word"),
+            F.max(F.when(base, F.col("first"))).alias("last_word"),
             joined(F.when(base, F.col("label"))).alias("base_labels"),
-            joined(F.when(base | loosely, F.col("label"))).alias("labels"),
-            F.coalesce(F.max(F.when(base | loosely, coverage)), F.lit(0.0)).alias("score"),
+            joined(F.when(counted, F.col("label"))).alias("labels"),
+            F.coalesce(F.max(F.when(counted, F.col("share"))), F.lit(0.0)).alias("score"),
         )
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
         .drop("text_hash", "copies", "copy")
     )
 
 
-def _phrase_pairs(spark: SparkSession, exact: list[tuple[str, str]], loose: list[tuple[str, str, str, float]]) -> DataFrame:
-    """Every two consecutive words of every phrase with their position."""
-    rows = []
-    for number, (label, phrase, identity, least) in enumerate([*((*pair, None, None) for pair in exact), *loose]):
-        split = phrase.split()
-        if len(split) < 2:
-            raise ValueError(f"a phrase needs two words: {phrase!r}")
-        rows += [(number, label, number < len(exact), len(split) - 1, i, split[i], split[i + 1], identity and f"(^| )({identity})( |$)", least) for i in range(len(split) - 1)]
-    pairs = spark.createDataFrame(rows, "phrase int, label string, exact boolean, n_pairs int, pair int, word string, next string, identity string, least double")
-    return pairs.withColumn("hash", F.xxhash64("word", "next"))
-
-
-def _votes(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Per document, phrase and diagonal the word pairs found; phrase -1 has one vote per row of the document."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")).withColumn("n_words", F.size("words").cast("long"))
-    # The outer function binds the words once; position 0 stands for the document itself.
-    hashes = F.flatten(
-        F.transform(
-            F.array("words"),
-            lambda w: F.concat(
-                F.array(F.lit(None).cast("long")),
-                F.when(F.size(w) > 1, F.transform(F.sequence(F.lit(0), F.size(w) - 2), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1)))).otherwise(F.array().cast("array<long>")),
-            ),
-        )
-    )
-    at = F.col("position") - 1
-    start = F.greatest(at - F.col("pair") - NEAR_DIAGONALS, F.lit(0))
-    around = F.array_join(F.slice("words", start + 1, F.col("n_pairs") + 1 + 2 * NEAR_DIAGONALS), " ")
-    identified = F.when(F.col("identity").isNotNull(), F.rlike(around, F.col("identity")))
-    rolled = texts.select("*", F.posexplode(hashes).alias("position", "hash"))
-    matched = (
-        rolled.join(F.broadcast(phrases), (rolled["hash"] == phrases["hash"]) & (F.get("words", at) == F.col("word")) & (F.get("words", at + 1) == F.col("next")), "left")
-        .where((F.col("position") == 0) | F.col("phrase").isNotNull())
-        .select(*_DOCUMENT, "n_words", F.coalesce("phrase", F.lit(-1)).alias("phrase"), "label", "exact", "n_pairs", "least", identified.alias("identified"), "pair", (at - F.coalesce("pair", F.lit(0))).cast("long").alias("diagonal"))
+def _templates(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """All templates, and every two consecutive words of each with their position."""
+    listed = [("exact", label, phrase, "", 1.0, 1.0) for label, phrase in EXACT_PHRASES]
+    listed += [("name", label, phrase, "", 1.0, NAME_SCORE) for label, phrase in NAMES]
+    listed += [("statement", label, phrase, "", 1.0, 1.0) for label, phrase in STATEMENTS]
+    listed += [("denial", None, phrase, "", 1.0, 0.0) for phrase in DENIALS]
+    listed += [("text", label, text, required, LEAST_COVERAGE, 1.0) for label, required, text in TEXTS]
+    templates, pairs = [], []
+    for number, (kind, label, text, required, least, worth) in enumerate(listed):
+        split, needed = text.split(), required.split()
+        telling = [i for i in range(len(split) - 1) if kind != "text" or not {split[i], split[i + 1]} <= set(COMMON_WORDS)]
+        at = next(i for i in range(len(split)) if split[i : i + len(needed)] == needed)
+        templates.append((number, kind, label, len(telling), list(range(at, at + len(needed) - 1)), least, worth))
+        pairs += [(number, kind == "text", i, split[i], split[i + 1]) for i in telling]
+    return (
+        spark.createDataFrame(templates, "phrase int, kind string, label string, n_pairs int, required array<int>, least double, worth double"),
+        spark.createDataFrame(pairs, "phrase int, inexact boolean, pair int, word string, next string").withColumn("hash", F.xxhash64("word", "next")),
     )
-    return matched.groupBy(*_DOCUMENT, "phrase", "diagonal").agg(
-        F.max("n_words").alias("n_words"),
-        F.max("label").alias("label"),
-        F.max("exact").alias("exact"),
-        F.max("n_pairs").alias("n_pairs"),
-        F.max("least").alias("least"),
-        F.max("identified").alias("identified"),
-        F.collect_set("pair").alias("pairs"),
-        F.count(F.lit(1)).alias("votes"),
+
+
+def _votes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per document, template and diagonal the word pairs found; phrase -1 has one vote per row of the document."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
+    # Each word is paired with the next one. The pair before the first word stands for the document itself.
+    rolling = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("word"), F.col("words").alias("next"))
+    rolled = texts.select(*_DOCUMENT, F.size("words").cast("long").alias("n_words"), F.posexplode(rolling).alias("position", "at"))
+    rolled = rolled.select(*_DOCUMENT, "n_words", "position", F.col("at")["word"].alias("this"), F.col("at")["next"].alias("following"))
+    same = (F.xxhash64("this", "following") == F.col("hash")) & (F.col("this") == F.col("word")) & (F.col("following") == F.col("next"))
+    matched = rolled.join(F.broadcast(pairs), same, "left").where((F.col("position") == 0) | F.col("phrase").isNotNull())
+    diagonal = (F.col("position") - 1 - F.coalesce("pair", F.lit(0))).cast("long")
+    return (
+        matched.groupBy(*_DOCUMENT, F.coalesce("phrase", F.lit(-1)).alias("phrase"), diagonal.alias("diagonal"))
+        .agg(F.max("n_words").alias("n_words"), F.max("inexact").alias("inexact"), F.collect_set("pair").alias("pairs"), F.count(F.lit(1)).alias("votes"))
     )
 
 
