@@ -26,9 +26,10 @@ WINDOW_WORDS = 13
 # A document is contaminated when at least one word in this many is hit.
 WORDS_PER_HIT = 20
 
-# Patterns of one automaton take at most this many bytes; a larger benchmark
-# is scanned with several automata, one after the other.
-AUTOMATON_BYTES = 64_000_000
+# Patterns of one automaton take about this many bytes, and the automaton itself
+# some forty times as much in every Python worker. Texts are scanned with
+# several automata, one after the other, where the benchmark is larger.
+AUTOMATON_BYTES = 8_000_000
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
