@@ -25,10 +25,8 @@ from tierflow.llm.logistic import fit_logistic, probability
 from tierflow.llm.text_columns import words
 from tierflow.sources.tables import read_table
 
-# Weights are learned from at most this many labelled documents, and at most
-# this many word stems are kept.
+# Weights are learned from at most this many labelled documents.
 TRAINING_DOCUMENTS = 20_000
-MAX_STEMS = 20_000
 
 # A stem is learned when its share in toxic documents is this surprising
 # (a likelihood ratio on the scale of chi square) and this much higher.
@@ -180,7 +178,7 @@ def _learned_stems(sample: DataFrame) -> dict[bytes, float]:
     surprise = 2 * (t * F.log(t / ((t + c) * share)) + F.when(c > 0, c * F.log(c / ((t + c) * (1 - share)))).otherwise(0.0))
     odds = F.log((t + 0.5) / (toxic + 1)) - F.log((c + 0.5) / (clean + 1))
     found = counted.where(t > 0).select("stem", surprise.alias("surprise"), odds.alias("odds")).where((F.col("surprise") >= LEAST_SURPRISE) & (F.col("odds") >= LEAST_LOG_ODDS))
-    return {row.stem.encode(): row.odds for row in found.orderBy(F.desc("surprise"), "stem").limit(MAX_STEMS).collect()}
+    return {row.stem.encode(): row.odds for row in found.orderBy("stem").collect()}
 
 
 def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar) -> DataFrame:
