@@ -71,3 +71,25 @@ def test_sparse_sites_are_drawn_to_their_host(spark):
     assert rates["good", "a"] > 0.9 and rates["bad", "a"] < 0.15
     assert rates["bad", "b"] < 0.7
     assert rates["bad", "a"] < rates["new", "a"] < rates["good", "a"]
+
+
+def test_site_rates_against_sums_without_the_document(spark):
+    """Every document's site is judged by the others alone, whatever else the table holds."""
+    texts = ["good words in a plain sentence.", "$$$ ### 1234 | 99 | 12", "another plain sentence of words.", "!!! %% 7 7 7 7 7"]
+    rows = [(i, texts[i % 4], f"s{i % 3}" if i else None, "en" if i % 2 else None, "x", i) for i in range(40)] + [(99, texts[1], "alone", "en", "x", 0)]
+    docs = spark.createDataFrame([(*row, "kept") for row in rows], DOCS + ", _host string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    classifier = fit_text_classifier(docs, labels)
+    scored = score_quality(docs, classifier).collect()
+    assert len(scored) == len(rows) and {r._host for r in scored} == {"kept"}
+    sums = spark.createDataFrame([(r.source or "", r.lang or "", r.text_quality) for r in scored], "_host string, _section string, text_quality double")
+    known = site_rates(sums, classifier.base_rate).first()
+    logit = lambda p: np.log(np.clip(p, 1e-6, 1 - 1e-6) / (1 - np.clip(p, 1e-6, 1 - 1e-6)))
+    for r in scored:
+        host = [o.text_quality for o in scored if o is not r and o.source == r.source]
+        section = [o.text_quality for o in scored if o is not r and (o.source, o.lang) == (r.source, r.lang)]
+        host_rate = (sum(host) + known.host_strength * known.total) / (len(host) + known.host_strength)
+        rate = (sum(section) + known.strength * host_rate) / (len(section) + known.strength)
+        assert np.isclose(r.site_quality, 1 / (1 + np.exp(-(logit(rate) + known.shift))), atol=1e-9)
+        expected = 1 / (1 + np.exp(-(logit(r.site_quality) + logit(r.text_quality) - logit(classifier.base_rate))))
+        assert np.isclose(r.quality, expected, atol=1e-9)

@@ -6,7 +6,8 @@ credible, and so does a section of the host. The expected number of good
 documents is summed by section and by host. Each section's rate is drawn
 towards its host's and each host's towards the global one, the more the fewer
 documents it has and the less sites differ at all; both are measured from the
-sums. Document evidence then updates the section's rate.
+sums. Document evidence then updates the section's rate, from which the document
+itself is left out: it would count twice.
 """
 
 from __future__ import annotations
@@ -90,8 +91,8 @@ def score_quality(docs: DataFrame, classifier: TextClassifier | None, host: str
     """``docs`` with ``text_quality``, ``site_quality``, ``quality`` and ``accepted``.
 
     ``text_quality`` is what the classifier makes of the text alone,
-    ``site_quality`` the shrunken rate of the document's section, ``quality``
-    both combined. Columns of ``docs`` with these names are replaced. NULL
+    ``site_quality`` the shrunken rate of the other documents of its section,
+    ``quality`` both combined. Columns of ``docs`` with these names are replaced. NULL
     hosts and sections form sites of their own, NULL texts count as empty.
     Without a classifier every text and site has quality 1 and is accepted.
     """
@@ -105,17 +106,20 @@ def score_quality(docs: DataFrame, classifier: TextClassifier | None, host: str
         features = np.array([text_features(text) for text in utf8(batch, "text")])
         return [classifier.predict(features).tolist() if len(features) else []]
 
-    site = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (host, section)]
-    only_sites = docs.select(site[0].alias("_host"), site[1].alias("_section"), "text")
-    sites = site_rates(append_columns(only_sites, kind, classify), classifier.base_rate)
-    scored = append_columns(docs, kind, classify).withColumns({"_host": site[0], "_section": site[1]}).join(sites, ["_host", "_section"])
+    site = lambda prefix: [F.coalesce(F.col(f"{prefix}`{name}`").cast("string"), F.lit("")) for name in (host, section)]
+    only_sites = docs.select(*(part.alias(name) for part, name in zip(site(""), ("_host", "_section"), strict=True)), "text")
+    sites = site_rates(append_columns(only_sites, kind, classify), classifier.base_rate).alias("site")
+    same = [part == F.col(f"site.{name}") for part, name in zip(site("doc."), ("_host", "_section"), strict=True)]
+    scored = append_columns(docs, kind, classify).alias("doc").join(sites, same)
+    own = F.col("doc.text_quality")
+    scored = scored.select("doc.*", _site_quality(own, 1, "site.").alias("site_quality"))
     evidence = _logit(F.col("text_quality")) - float(np.log(classifier.base_rate / (1 - classifier.base_rate)))
     quality = 1 / (1 + F.exp(-(_logit(F.col("site_quality")) + evidence)))
-    return scored.withColumn("quality", quality).withColumn("accepted", F.col("quality") >= LEAST_QUALITY).drop("_host", "_section")
+    return scored.withColumn("quality", quality).withColumn("accepted", F.col("quality") >= LEAST_QUALITY)
 
 
 def site_rates(scored: DataFrame, base_rate: float) -> DataFrame:
-    """The shrunken rate of good documents of every ``_host`` and ``_section``.
+    """The shrunken rate of good documents of every ``_host`` and ``_section``, with the sums behind it.
 
     The sums are written to the shared folder, so that texts are classified
     once for them and the join knows their size.
@@ -126,13 +130,22 @@ def site_rates(scored: DataFrame, base_rate: float) -> DataFrame:
     hosts = sections.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     total = hosts.agg(F.sum("host_good") / F.sum("host_n")).first()[0] or base_rate
     host_strength = _strength(hosts, F.col("host_n"), F.col("host_good") / F.col("host_n"), total)
-    hosts = hosts.withColumn("host_rate", (F.col("host_good") + host_strength * total) / (F.col("host_n") + host_strength))
+    host_rate = (F.col("host_good") + host_strength * total) / (F.col("host_n") + host_strength)
     joined = sections.join(hosts, "_host")
-    strength = _strength(joined, F.col("n"), F.col("good") / F.col("n"), total, F.col("host_rate"))
-    rate = (F.col("good") + strength * F.col("host_rate")) / (F.col("n") + strength)
+    strength = _strength(joined, F.col("n"), F.col("good") / F.col("n"), total, host_rate)
     # Classifier and labels may disagree on the overall rate; documents are judged by that of the labels.
     shift = float(np.log(base_rate / (1 - base_rate)) - np.log(max(total, MARGIN) / max(1 - total, MARGIN)))
-    return joined.select("_host", "_section", (1 / (1 + F.exp(-(_logit(rate) + shift)))).alias("site_quality"))
+    known = {"total": total, "host_strength": host_strength, "strength": strength, "shift": shift}
+    rates = joined.withColumns({name: F.lit(float(value)) for name, value in known.items()})
+    return rates.withColumn("site_quality", _site_quality(F.lit(0.0), 0))
+
+
+def _site_quality(good: Column, n: int, prefix: str = "") -> Column:
+    """The rate of a site without ``n`` of its documents, of which ``good`` are expected to be good."""
+    of = lambda name: F.col(prefix + name)
+    host_rate = (of("host_good") - good + of("host_strength") * of("total")) / (of("host_n") - n + of("host_strength"))
+    rate = (of("good") - good + of("strength") * host_rate) / (of("n") - n + of("strength"))
+    return 1 / (1 + F.exp(-(_logit(rate) + of("shift"))))
 
 
 def _strength(sites: DataFrame, n: Column, rate: Column, total: float, expected: Column | None = None) -> float:
