@@ -492,3 +492,28 @@ def test_a_wrong_clock_does_not_end_the_windows_of_others(spark, ws):
 
     assert run("2025-06-02T10:00:00Z", "2099-01-01T00:00:00Z") == 1
     assert run("2025-06-02T10:01:00Z", "2025-05-31T10:00:00Z") == 3
+
+
+def test_a_batch_writes_only_the_days_it_touches(spark, ws):
+    table = ws.table("stats")
+    keys = ("sensor_id", "hour")
+
+    def merge(epoch, *rows):
+        times = [(sensor, hour and dt.datetime.fromisoformat(hour), n) for sensor, hour, n in rows]
+        tables.upsert_days(spark, spark.createDataFrame(times, "sensor_id string, hour timestamp, n int"), table, epoch, keys, "hour")
+        latest = tables.read_latest(spark, table)
+        return latest and sorted((r.sensor_id or "", r.hour.isoformat() if r.hour else "", r.n) for r in latest.collect())
+
+    first, second = "2025-06-01T10:00:00", "2025-06-02T10:00:00"
+    assert merge(0) is None
+    assert merge(1, ("a", first, 1), ("b", first, 1), ("a", second, 1), (None, None, 1)) == [("", "", 1), ("a", first, 1), ("a", second, 1), ("b", first, 1)]
+    expected = [("", "", 2), ("a", first, 1), ("a", second, 5), ("b", first, 1), ("c", second, 1)]
+    assert merge(2, ("a", second, 5), ("c", second, 1), (None, None, 2)) == expected
+    assert sorted(r.part for r in spark.read.parquet(f"{table}/rows/v=2").select(F.col("part").cast("string")).distinct().collect()) == ["2025-06-02", "none"]
+    assert merge(2, ("a", second, 9)) == expected
+    assert merge(3) == expected
+    assert {r.n for r in tables.read_latest(spark, table, before=2).collect()} == {1}
+    whole = ws.table("whole")
+    tables.write_version(spark.range(3), whole, 0)
+    with pytest.raises(ValueError, match="whole versions"):
+        tables.upsert_days(spark, spark.createDataFrame([("a", None, 1)], "sensor_id string, hour timestamp, n int"), whole, 1, keys, "hour")

@@ -285,7 +285,7 @@ def sensor_windowed_stats_watermark(spark: SparkSession, data_dir: str) -> DataF
     typed = sensor_ops.silver_typed(sensor_hops.topic_stream(spark, _source(data_dir)))
     stats = sensor_hops.windowed_stats(typed)
     writer = sensor_hops.upsert_by_keys(spark, ws.table("windows"), ("sensor_id", "window_start"))
-    query = tables.replace_each_batch(stats, writer, ws.checkpoint("windows"), output_mode="update")
+    query = tables.replace_each_batch(stats, writer, ws.checkpoint("windows"), table=ws.table("windows"), output_mode="update")
     tables.finish(query)
     return _newest(spark, ws.table("windows"), stats.schema)
 
@@ -300,7 +300,7 @@ def sensor_session_windows_stream(spark: SparkSession, data_dir: str, lateness:
 
 
 def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sensor statistics kept by an update-mode stream, merged into a new version per batch."""
+    """Hourly sensor statistics kept by an update-mode stream; each batch writes only the days it changes."""
     ws = new_workspace(spark, "sensors-hourly")
     query = sensor_hops.hourly_stats_hop(spark, _source(data_dir), ws.table("hourly"), ws.checkpoint("hourly"))
     tables.finish(query)

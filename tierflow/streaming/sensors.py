@@ -439,17 +439,13 @@ def session_windows(typed_stream: DataFrame, gap: str = "30 minutes", lateness:
 def upsert_by_keys(spark: SparkSession, table: str, keys: tuple[str, ...]):
     """foreachBatch writer for update-mode aggregates: changed keys replace stored rows.
 
-    Batch ``epoch`` writes version ``v=<epoch>``: the previous version without
-    the batch's keys, plus the batch rows. A replayed epoch rewrites the same
-    version, so the table never double counts.
+    The last of ``keys`` is a time. Only the days that a batch changes are
+    written again, so a batch costs what it touches, however long the table's
+    history is. A replayed epoch never double counts.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        current = tables.read_latest(spark, table, before=epoch)
-        merged = batch
-        if current is not None:
-            merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        tables.write_version(merged, table, epoch)
+        tables.upsert_days(spark, batch, table, epoch, keys, keys[-1])
 
     return write
 

@@ -247,17 +247,81 @@ def read_latest(spark: SparkSession, table: str, before: int | None = None) -> D
     """The newest complete version of a versioned table, optionally the newest older than ``before``.
 
     Versions are partitions ``v=<epoch>``; the newest is chosen by a scalar
-    subquery over the markers, so only its files are read.
+    subquery over the markers, so only its files are read. Of a table merged by
+    days, the newest files of every day are read.
     """
     complete = written(spark, _complete(table))
     if complete is None:
         return None
     if before is not None:
         complete = complete.where(F.col("v") < before)
+    if PART in complete.columns:
+        return _read_parts(spark, table, _parts(complete))
     newest = complete.select(F.max("v")).scalar()
     return spark.read.parquet(_rows(table)).where(F.col("v") == newest).drop("v")
 
 
+# ------------------------------------------------------ tables merged by days
+#
+# A batch that changes a few rows of a large table should not write all others
+# again. Version ``epoch`` of such a table holds only the days that the batch
+# touched, and its marker lists for every day the version with its rows. There
+# are as many entries as days, so the list is small however many rows they have.
+
+PART = "part"
+
+# A day's rows are written to at most this many files.
+FILES_PER_DAY = 16
+
+
+def _parts(complete: DataFrame) -> dict[str, int]:
+    """For every day of the newest version the version that holds its rows."""
+    newest = complete.select(F.max("v")).scalar()
+    return {row[PART]: row.written for row in complete.where(F.col("v") == newest).select(PART, "written").collect()}
+
+
+def _read_parts(spark: SparkSession, table: str, parts: dict[str, int]) -> DataFrame | None:
+    if not parts:
+        return None
+    paths = [f"{_rows(table)}/v={version}/{PART}={part}" for part, version in sorted(parts.items())]
+    return spark.read.option("basePath", _rows(table)).parquet(*paths).drop("v", PART)
+
+
+def upsert_days(spark: SparkSession, batch: DataFrame, table: str, epoch: int, keys: tuple[str, ...], time: str) -> None:
+    """Replace the stored rows that have the keys of ``batch`` by those of ``batch``, as version ``epoch``.
+
+    ``time`` names the key whose day a row belongs to; rows without one form a
+    part of their own. Days that the batch does not touch keep their files. A
+    complete version stays as it is, so a repeated batch changes nothing.
+    """
+    if time not in keys:
+        raise ValueError(f"{time} must be one of the keys {keys}: rows could change their day otherwise")
+    complete = written(spark, _complete(table))
+    if complete is not None and PART not in complete.columns:
+        raise ValueError(f"{table} holds whole versions and cannot be merged by days")
+    if complete is not None and not complete.where(F.col("v") == epoch).isEmpty():
+        return
+    parts = {} if complete is None else _parts(complete.where(F.col("v") < epoch))
+    part = F.coalesce(F.to_date(time).cast("string"), F.lit("none"))
+    # The batch comes out of the stream's state, which should be read once.
+    batch = batch.persist()
+    try:
+        touched = [row[0] for row in batch.select(part).distinct().collect()]
+        merged = batch
+        stored = _read_parts(spark, table, {day: parts[day] for day in touched if day in parts})
+        if stored is not None:
+            changed = batch.select(*(F.col(key).alias(f"new_{key}") for key in keys))
+            same = [F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys]
+            merged = stored.join(changed, same, "left_anti").unionByName(batch)
+        spread = merged.withColumn(PART, part).repartition(PART, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_DAY)))
+        spread.write.mode("overwrite").partitionBy(PART).parquet(f"{_rows(table)}/v={epoch}")
+    finally:
+        batch.unpersist()
+    listed = sorted({**parts, **dict.fromkeys(touched, epoch)}.items())
+    marker = spark.createDataFrame(listed, f"{PART} string, written long")
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{_complete(table)}/v={epoch}")
+
+
 # ------------------------------------------------------- tables of increments
 #
 # A table that grows by batches, and from which rows are taken out now and then,
