@@ -206,6 +206,23 @@ def test_forecast_extends_a_linear_trend(spark):
     assert got["s2"].forecast_temperature == 18.0
 
 
+def test_forecast_backtest_leaves_held_out_hours_out_of_the_fit(spark):
+    # Made-up readings: ten hours on a line, of which the last two are held out and jump.
+    steady = [20.0 + 0.5 * h for h in range(8)]
+    rows = [("s1", h, t) for h, t in enumerate([*steady, 30.0, 20.0])] + [("few", h, 20.0) for h in range(4)] + [("flat", h * 3, 15.0) for h in range(5)]
+    typed = spark.createDataFrame(rows, "sensor_id string, hour int, temperature double").select(
+        "sensor_id", F.timestamp_seconds(F.col("hour") * 3600 + 1_750_000_000 // 3600 * 3600).alias("event_time"), "temperature"
+    )
+    got = {r.sensor_id: r for r in models.forecast_backtest(typed).collect()}
+    assert set(got) == {"s1", "flat"}
+    assert (got["flat"].test_hours, got["flat"].mean_abs_error, got["flat"].naive_abs_error) == (1, 0.0, 0.0)
+    # The steady hours keep to their line, so the trend counts in full.
+    slope, intercept = np.polyfit(range(9), [*steady, 30.0], 1)
+    expected = (abs(24.0 - 30.0) + abs(intercept + 9 * slope - 20.0)) / 2
+    assert got["s1"].test_hours == 2 and math.isclose(got["s1"].naive_abs_error, (6.5 + 10.0) / 2)
+    assert math.isclose(got["s1"].mean_abs_error, expected, rel_tol=1e-9)
+
+
 def test_anomaly_scores_flag_injected_faults(spark):
     # Made-up readings of two sensors with a few injected fault values.
     rng = np.random.default_rng(1)

@@ -68,6 +68,7 @@ STREAM_CASES = [
     (pipes.sensor_latest_state_upsert, sql.SENSOR_LATEST_STATE_UPSERT_SQL),
     (jobs.sensor_ewma, sql.SENSOR_EWMA_SQL),
     (jobs.sensor_temperature_forecast, sql.SENSOR_TEMPERATURE_FORECAST_SQL),
+    (jobs.sensor_forecast_backtest, sql.SENSOR_FORECAST_BACKTEST_SQL),
     (jobs.sensor_payload_field_report, sql.SENSOR_PAYLOAD_FIELD_REPORT_SQL),
 ]
 

@@ -192,39 +192,96 @@ def hourly_temperature(typed_rows: DataFrame) -> DataFrame:
     )
 
 
-def temperature_forecast(typed_rows: DataFrame, history_hours: int = 24) -> DataFrame:
-    """Next-hour temperature per sensor from a least-squares trend of its last hours.
+def hourly_trends(typed_rows: DataFrame, history_hours: int = 24) -> DataFrame:
+    """Per sensor and hour with readings: the trend of the hours up to it, and the hour that came next.
 
-    Readings are first reduced to hourly means; each sensor's line is fitted
-    over the hours within ``history_hours`` of its latest hour and evaluated
-    one hour after that. With a single hour the forecast is that hour's mean.
+    ``slope_per_hour`` is the trend of the ``hours_used`` hourly means
+    of the last ``history_hours``; ``line`` is their least-squares line one hour
+    later, or the mean of a single hour. ``next_temperature`` is NULL at a sensor's
+    last hour. ``place`` counts a sensor's hours from its latest, ``hours`` all.
     """
-    hourly = hourly_temperature(typed_rows).withColumn("_h", F.unix_seconds("hour_start") / 3600.0)
-    # The window sees one row per sensor and hour (the hourly means), so even
+    hourly = hourly_temperature(typed_rows).withColumn("h", (F.unix_seconds("hour_start") / 3600).cast("long"))
+    # The windows see one row per sensor and hour (the hourly means), so even
     # the busiest sensor contributes only as many rows as it has hours.
-    latest = F.max("_h").over(Window.partitionBy("sensor_id"))
-    recent = hourly.withColumn("_last", latest).where(F.col("_h") > F.col("_last") - history_hours)
-    x = F.col("_h") - F.col("_last")
-    fit = recent.groupBy("sensor_id").agg(
-        F.max("hour_start").alias("last_hour"),
-        F.count(F.lit(1)).alias("hours_used"),
-        F.regr_slope("temperature", x).alias("slope_per_hour"),
-        F.regr_intercept("temperature", x).alias("_intercept"),
-        F.avg("temperature").alias("_mean"),
+    sensor = Window.partitionBy("sensor_id")
+    recent = sensor.orderBy("h").rangeBetween(1 - history_hours, 0)
+    slope = F.regr_slope("temperature", "h").over(recent)
+    trends = hourly.select(
+        "sensor_id",
+        "hour_start",
+        "temperature",
+        F.count(F.lit(1)).over(recent).alias("hours_used"),
+        slope.alias("slope_per_hour"),
+        (F.avg("temperature").over(recent) + F.coalesce(slope * (F.col("h") + 1 - F.avg("h").over(recent)), F.lit(0.0))).alias("line"),
+        F.lead("temperature").over(sensor.orderBy("h")).alias("next_temperature"),
+        F.row_number().over(sensor.orderBy(F.desc("h"))).alias("place"),
+        F.count(F.lit(1)).over(sensor).alias("hours"),
     )
-    forecast = F.when(
-        F.col("slope_per_hour").isNotNull(), F.col("_intercept") + F.col("slope_per_hour")
-    ).otherwise(F.col("_mean"))
-    return fit.select(
+    # The weight of the trend is fitted in one pass, forecasts are made in another.
+    checkpoint_root(trends.sparkSession)
+    return trends.checkpoint()
+
+
+def trend_weight(trends: DataFrame) -> float:
+    """How far the next hour moves from the last one to its line, by least squares over all sensors.
+
+    It is 1 where temperatures keep to their lines and 0 where lines say
+    nothing that the last hour does not. Hours without a next one do not count;
+    without any others lines are taken as they are.
+    """
+    known = trends.where(F.col("next_temperature").isNotNull())
+    expected = F.col("line") - F.col("temperature")
+    moved = F.col("next_temperature") - F.col("temperature")
+    row = known.agg(F.sum(expected * moved).alias("moved"), F.sum(expected * expected).alias("expected")).first()
+    return row.moved / row.expected if row.expected else 1.0
+
+
+def _next_hour(weight: float) -> Column:
+    return F.col("temperature") + weight * (F.col("line") - F.col("temperature"))
+
+
+def temperature_forecast(typed_rows: DataFrame, history_hours: int = 24) -> DataFrame:
+    """Next-hour temperature per sensor from its last hour and the trend of the hours before.
+
+    Readings are first reduced to hourly means. A line through the hours within
+    ``history_hours`` of the sensor's latest one is extended by an hour, and the
+    forecast lies between the latest hour and that line, where next hours have
+    been before (``trend_weight``). With a single hour the forecast is its mean.
+    """
+    trends = hourly_trends(typed_rows, history_hours)
+    return trends.where("place = 1").select(
         "sensor_id",
-        "last_hour",
-        (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
-        forecast.alias("forecast_temperature"),
+        F.col("hour_start").alias("last_hour"),
+        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
+        _next_hour(trend_weight(trends)).alias("forecast_temperature"),
         "hours_used",
         "slope_per_hour",
     )
 
 
+def forecast_backtest(typed_rows: DataFrame, history_hours: int = 24, share: int = 5) -> DataFrame:
+    """How far ``temperature_forecast`` would have missed each sensor's latest hours.
+
+    One hour in ``share``, the latest of each sensor, is held out: the weight of
+    trends is fitted without these hours. Each is forecast from the hours before
+    it, and ``naive_abs_error`` takes the previous hour's value for a forecast.
+    Sensors with fewer than ``share`` hours are left out.
+    """
+    trends = hourly_trends(typed_rows, history_hours)
+    # A row forecasts the hour after its own, whose place is one less.
+    tested = F.col("place") - 1 <= F.floor(F.col("hours") / share)
+    missed = F.abs(_next_hour(trend_weight(trends.where(~tested))) - F.col("next_temperature"))
+    return (
+        trends.where(tested & F.col("next_temperature").isNotNull() & (F.col("hours") >= share))
+        .groupBy("sensor_id")
+        .agg(
+            F.count(F.lit(1)).alias("test_hours"),
+            F.avg(missed).alias("mean_abs_error"),
+            F.avg(F.abs(F.col("temperature") - F.col("next_temperature"))).alias("naive_abs_error"),
+        )
+    )
+
+
 # ----------------------------------------------------------------- anomalies
 
 # Scale of the median absolute deviation that matches a normal standard deviation.

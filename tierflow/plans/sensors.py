@@ -196,6 +196,11 @@ def sensor_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return models.temperature_forecast(_typed(spark, data_dir))
 
 
+def sensor_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, how far the temperature forecast misses on held-out hours, beside a naive forecast."""
+    return models.forecast_backtest(_typed(spark, data_dir))
+
+
 def sensor_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust unsupervised anomaly score for every reading."""
     columns = ("sensor_id", "event_time", "partition", "offset", "temperature", "humidity")

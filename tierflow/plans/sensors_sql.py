@@ -396,29 +396,52 @@ SELECT sensor_id, event_time, "partition", "offset", temperature, ewma FROM smoo
 """
 )
 
-SENSOR_TEMPERATURE_FORECAST_SQL = (
-    "WITH "
-    + TYPED_CTE
+# Hourly means with the trend up to each, numbered from a sensor's latest hour.
+HOURLY_TRENDS_CTE = (
+    TYPED_CTE
     + """,
 hourly AS (
-  SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, avg(temperature) AS temperature
+  SELECT sensor_id, date_trunc('hour', event_time) AS hour_start, avg(temperature) AS temperature,
+         epoch(date_trunc('hour', event_time)) / 3600 AS h
   FROM typed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature BETWEEN 10 AND 40
-  GROUP BY 1, 2),
-latest AS (SELECT sensor_id, max(hour_start) AS last_hour FROM hourly GROUP BY sensor_id),
-recent AS (
-  SELECT h.sensor_id, h.hour_start, h.temperature, l.last_hour,
-         (epoch(h.hour_start) - epoch(l.last_hour)) / 3600.0 AS x
-  FROM hourly h JOIN latest l USING (sensor_id)
-  WHERE h.hour_start > l.last_hour - INTERVAL 24 HOUR),
+  GROUP BY ALL),
+lines AS (
+  SELECT a.sensor_id, a.hour_start, count(*) AS hours_used,
+         regr_slope(b.temperature, b.h - a.h) AS slope_per_hour,
+         coalesce(regr_intercept(b.temperature, b.h - a.h) + regr_slope(b.temperature, b.h - a.h), avg(b.temperature)) AS line
+  FROM hourly a JOIN hourly b ON a.sensor_id = b.sensor_id AND b.h BETWEEN a.h - 23 AND a.h
+  GROUP BY a.sensor_id, a.hour_start),
+trends AS (
+  SELECT *, lead(temperature) OVER (PARTITION BY sensor_id ORDER BY hour_start) AS next_temperature,
+         row_number() OVER (PARTITION BY sensor_id ORDER BY hour_start DESC) AS place,
+         count(*) OVER (PARTITION BY sensor_id) AS hours
+  FROM hourly JOIN lines USING (sensor_id, hour_start))"""
+)
+
+SENSOR_TEMPERATURE_FORECAST_SQL = (
+    "WITH "
+    + HOURLY_TRENDS_CTE
+    + """,
+fit AS (
+  SELECT coalesce(sum((line - temperature) * (next_temperature - temperature)) / nullif(sum((line - temperature) ** 2), 0), 1) AS weight
+  FROM trends WHERE next_temperature IS NOT NULL)
+SELECT sensor_id, hour_start AS last_hour, hour_start + INTERVAL 1 HOUR AS forecast_hour,
+       temperature + weight * (line - temperature) AS forecast_temperature, hours_used, slope_per_hour
+FROM trends, fit WHERE place = 1
+"""
+)
+
+SENSOR_FORECAST_BACKTEST_SQL = (
+    "WITH "
+    + HOURLY_TRENDS_CTE
+    + """,
 fit AS (
-  SELECT sensor_id, max(last_hour) AS last_hour, count(*) AS hours_used,
-         regr_slope(temperature, x) AS slope_per_hour, regr_intercept(temperature, x) AS intercept,
-         avg(temperature) AS mean
-  FROM recent GROUP BY sensor_id)
-SELECT sensor_id, last_hour, last_hour + INTERVAL 1 HOUR AS forecast_hour,
-       CASE WHEN slope_per_hour IS NOT NULL THEN intercept + slope_per_hour ELSE mean END AS forecast_temperature,
-       hours_used, slope_per_hour
-FROM fit
+  SELECT coalesce(sum((line - temperature) * (next_temperature - temperature)) / nullif(sum((line - temperature) ** 2), 0), 1) AS weight
+  FROM trends WHERE next_temperature IS NOT NULL AND place - 1 > hours // 5)
+SELECT sensor_id, count(*) AS test_hours, avg(abs(temperature + weight * (line - temperature) - next_temperature)) AS mean_abs_error,
+       avg(abs(temperature - next_temperature)) AS naive_abs_error
+FROM trends, fit WHERE hours >= 5 AND place > 1 AND place - 1 <= hours // 5
+GROUP BY sensor_id
 """
 )
 

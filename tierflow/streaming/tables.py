@@ -270,8 +270,8 @@ def read_latest(spark: SparkSession, table: str, before: int | None = None) -> D
 
 PART = "part"
 
-# A day's rows are written to at most this many files.
-FILES_PER_DAY = 16
+# A day's rows are written to files of about this many.
+ROWS_PER_FILE = 1_000_000
 
 
 def _parts(complete: DataFrame) -> dict[str, int]:
@@ -306,14 +306,17 @@ def upsert_days(spark: SparkSession, batch: DataFrame, table: str, epoch: int, k
     # The batch comes out of the stream's state, which should be read once.
     batch = batch.persist()
     try:
-        touched = [row[0] for row in batch.select(part).distinct().collect()]
+        counts = dict(map(tuple, batch.groupBy(part).count().collect()))
+        touched, n_rows = list(counts), sum(counts.values())
         merged = batch
         stored = _read_parts(spark, table, {day: parts[day] for day in touched if day in parts})
         if stored is not None:
             changed = batch.select(*(F.col(key).alias(f"new_{key}") for key in keys))
             same = [F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys]
             merged = stored.join(changed, same, "left_anti").unionByName(batch)
-        spread = merged.withColumn(PART, part).repartition(PART, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_DAY)))
+            n_rows += stored.count()
+        files = 1 + n_rows // (ROWS_PER_FILE * max(1, len(touched)))
+        spread = merged.withColumn(PART, part).repartition(PART, F.pmod(F.xxhash64(*keys), F.lit(files)))
         spread.write.mode("overwrite").partitionBy(PART).parquet(f"{_rows(table)}/v={epoch}")
     finally:
         batch.unpersist()
