@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -199,6 +200,21 @@ def test_stream_dedup_and_latest_state(spark, ws):
     assert latest == {"1": 21.0, "2": 19.0}
 
 
+def test_latest_state_takes_many_small_files_at_once(spark, ws, sf001, monkeypatch):
+    data = ws.folder("data")
+    messages = spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet"))
+    messages.repartition(12).write.parquet(os.path.join(data, "sensor_messages.parquet"))
+    want = pipelines.sensor_latest_state_upsert(spark, sf001).collect()
+    once = pipelines.sensor_latest_state_upsert(spark, data)
+    assert_same_multiset(once.collect(), want)
+    assert all("/v=0/" in file for file in once.inputFiles())
+    size = sum(file.stat().st_size for file in Path(data).rglob("*.parquet") if file.is_file())
+    monkeypatch.setattr(sensor_hops, "MERGE_BYTES", size // 3)
+    merged = pipelines.sensor_latest_state_upsert(spark, data)
+    assert_same_multiset(merged.collect(), want)
+    assert all("/v=0/" not in file for file in merged.inputFiles())
+
+
 def test_kafka_source_options():
     # Made-up credentials for the test.
     source = sensor_hops.TopicSource(

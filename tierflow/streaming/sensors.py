@@ -72,13 +72,20 @@ def sasl_plain_options(username: str, password: str) -> tuple[tuple[str, str], .
     )
 
 
-def topic_stream(spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream of envelopes, from the earliest offset on."""
+def topic_stream(
+    spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """The topic as a stream of envelopes, from the earliest offset on.
+
+    The limits size the batches of an offline topic; only one of them can be set.
+    """
     if source.servers:
         return spark.readStream.format("kafka").options(**source.kafka_options()).load()
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source.folder).select(*ENVELOPE_COLUMNS).where(F.col("topic") == source.topic)
 
 
@@ -349,6 +356,9 @@ LATEST_COLUMNS = (
 )
 _LATEST_ORDER = ("event_time", "timestamp", "partition", "offset")
 
+# Every merge writes the whole state, so a batch takes many message files at once.
+MERGE_BYTES = 256 << 20
+
 
 def _latest_per_sensor(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in _LATEST_ORDER], *[F.col(c) for c in LATEST_COLUMNS if c not in _LATEST_ORDER and c != "sensor_id"]))
