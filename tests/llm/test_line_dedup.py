@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tierflow.llm.line_dedup import drop_repeated_lines, repeated_lines
+from tierflow.llm.line_dedup import alike_pairs, by_length, drop_repeated_lines, odd_letters, repeated_lines
 
 SCHEMA = "doc_id long, text string, repeated string"
 
@@ -95,3 +96,14 @@ def test_many_lines_with_a_common_passage(spark):
     expected = brute(rows, 2, 20)
     assert sum(map(len, expected.values())) == 20
     assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == expected
+
+
+def test_few_pairs_of_lines_with_a_common_passage(spark):
+    rng = random.Random(7)
+    lines = ["".join(rng.choices("abcdefghijklmnop ", k=rng.randint(20, 40))) + " a passage that many lines have in common" for _ in range(100)]
+    lines += [lines[0][:5] + "é" + lines[0][6:], lines[1][:5] + lines[1][7:]]
+    rows = spark.createDataFrame([(i, 0, line, False) for i, line in enumerate(lines)], "line_id long, key long, line string, matched boolean")
+    sized = rows.select("line_id", "key", "matched", F.length("line").alias("length"), odd_letters("line").alias("letters"))
+    pairs = {tuple(pair) for pair in alike_pairs(by_length(sized, 2), 2).collect()}
+    assert {(0, 100), (1, 101)} <= pairs
+    assert len(pairs) < 100

@@ -1,22 +1,21 @@
 """Repeated lines across documents, also with a few characters changed.
 
-Two lines within ``edits`` edits of each other agree in at least one of
-``edits + 1`` segments, up to a small shift. Every line therefore offers its
-own segments and probes those that a line of about its length could have.
-Lines that share one are candidates, and a banded edit distance decides.
+Lines are cut into ``edits + AGREEING`` segments, of which ``edits`` edits leave
+at least ``AGREEING`` as they were, up to a small shift. Every line therefore has
+a key for each choice of segments that may have stayed. Lines that share one, are
+about as long and have about the same letters are candidates, and a banded edit
+distance decides.
 
-Lines that share a segment are first compared with one of them, so the many
+Lines that share a key are first compared with one of them, so the many
 variants of one line cost one comparison each. Those it does not match are
-compared with the others. Where many lines share a segment, such as a passage
-that stands in different lines, they are first split into more segments, of
-which all but ``edits`` must agree.
+compared with the others.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.graph import connected_components
@@ -29,65 +28,58 @@ MAX_EDITS = 2
 # another word of them.
 LEAST_CHARACTERS = 20
 
-# Segments that must agree where more than this many lines share one.
-JOINT_SEGMENTS = 3
-FEW_LINES = 16
+# Segments that must agree in lines that are compared.
+AGREEING = 2
 
 # Tables of at most this many keys are broadcast (16 bytes each).
 BROADCAST_KEYS = 500_000
 
 
 def segment_choices(edits: int) -> list[list[int]]:
-    """For each key of a line: how much shorter the other line may be, a segment of it and how far that has moved."""
+    """For each key of a line, the segments in it: the number of each, how far it is moved and how much shorter it is.
+
+    With at most as many edits before a segment as segments left out before
+    it, it has moved by no more than that. Two lines that each take it from all
+    places up to there have one in common. Segments after all edits are counted
+    from the end (-1 is the last one) and stay in place.
+    """
+    n = edits + AGREEING
     choices = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            # The segment may have moved by the edits before it, and by those after it.
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            choices += [[shorter, i, shift] for shift in range(low, high + 1)]
+    for kept in combinations(range(n), AGREEING):
+        before = [i - k for k, i in enumerate(kept)]
+        moving = sorted({b for b in before if b < edits})
+        for moved in product(*(range(b + 1) for b in moving)):
+            shifts = dict(zip(moving, moved, strict=True))
+            choices.append([x for i, b in zip(kept, before, strict=True) for x in ((i, shifts[b], b) if b < edits else (i - n, 0, 0))])
     return choices
 
 
-def joint_choices(edits: int) -> list[list[int]]:
-    """Like ``segment_choices``, with ``JOINT_SEGMENTS`` segments in each key.
+def segment_width(length: Column, n: int) -> Column:
+    """The width of ``n`` segments, the same for lines of about one length: its first three binary digits."""
+    width = F.floor(length / n)
+    return (width - width % F.greatest(F.pow(F.lit(2), F.floor(F.log2(width)) - 2), F.lit(1))).cast("int")
 
-    Of ``edits + JOINT_SEGMENTS`` segments the edits touch at most ``edits``.
-    Every choice of those, with the characters that each may add or remove,
-    gives the places of the others.
-    """
-    n = edits + JOINT_SEGMENTS
-    choices = set()
-    for touched in combinations(range(n), edits):
-        for added in product(range(-edits, edits + 1), repeat=edits):
-            if sum(added) >= 0 and sum(map(abs, added)) <= edits:
-                places = [(i, sum(a for t, a in zip(touched, added, strict=True) if t < i)) for i in range(n) if i not in touched]
-                choices.add((sum(added), *(x for place in places for x in place)))
-    return sorted(map(list, choices))
 
+def with_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """The columns of ``lines`` but ``line``, with each ``key`` of the line.
 
-def with_keys(lines: DataFrame, choices: list[list[int]], edits: int) -> DataFrame:
-    """The columns of ``lines`` but ``line``, with the ``key`` of each choice.
-
-    A key hashes the segments that its choice names, as the other line would
-    have them. ``first`` marks the first choice. The choices are rows, not
+    ``first`` marks one key of every line. Lines little longer than those of a
+    smaller width have the keys of that width too. The choices are rows, not
     columns, which keeps the compiled code small. Segments are cut from four
     bytes a character, so that none has to be counted to find one.
     """
-    kept = len(choices[0]) // 2
-    n = edits + kept
+    n = edits + AGREEING
     named = [name for name in lines.columns if name != "line"]
     units = lines.select(*named, F.encode("line", "UTF-32").alias("units"), F.length("line").alias("length"))
-    chosen = units.select("*", F.posexplode(F.lit(choices)).alias("number", "choice"))
-    choice = F.col("choice")
-    sized = chosen.withColumn("length", F.col("length") - choice[0]).withColumn("width", F.floor(F.col("length") / n).cast("int"))
-    length, width = F.col("length"), F.col("width")
-    parts, inside = [length], F.lit(True)
-    for i, shift in ((choice[k], choice[k + 1]) for k in range(1, 2 * kept, 2)):
-        start = width * i + shift
-        size = F.when(i < n - 1, width).otherwise(length - width * (n - 1))
-        parts += [i, F.substring("units", start * 4 + 1, size * 4)]
-        inside &= start >= 0
-    return sized.where(inside).select(*named, F.xxhash64(*parts).alias("key"), (F.col("number") == 0).alias("first"))
+    widths = F.array_distinct(F.array(segment_width(F.col("length"), n), segment_width(F.greatest(F.col("length") - edits, F.lit(0)), n)))
+    sized = units.select("*", F.posexplode(widths).alias("smaller", "width"))
+    chosen = sized.select("*", F.posexplode(F.lit(segment_choices(edits))).alias("number", "choice"))
+    width, choice = F.col("width"), F.col("choice")
+    parts = [width]
+    for k in range(0, 3 * AGREEING, 3):
+        start = width * choice[k] + choice[k + 1] + F.when(choice[k] < 0, F.col("length")).otherwise(0)
+        parts += [choice[k], F.substring("units", start * 4 + 1, (width - choice[k + 2]) * 4)]
+    return chosen.select(*named, F.xxhash64(*parts).alias("key"), (F.col("smaller") + F.col("number") == 0).alias("first"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
@@ -113,9 +105,9 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.split("text", "\n").alias("lines"))
     placed = split.select("doc_id", "row_key", F.posexplode("lines").alias("place", "line")).withColumn("line", F.trim("line"))
     placed = placed.where("line <> ''").withColumns({"line_id": F.xxhash64("line"), "short": F.length("line") < least_characters})
-    # Every line has the first key, its own first segment. Where the line stands is stored with that key alone.
+    # Every line has the first key. Where the line stands is stored with that key alone.
     # Short lines have only this row, without a key.
-    keyed = with_keys(placed, segment_choices(edits), edits).where("first or not short")
+    keyed = with_keys(placed, edits).where("first or not short")
     keyed = saved(keyed.select("line_id", F.when(~F.col("short"), F.col("key")).alias("key"), "first", *(F.when(F.col("first"), F.col(name)).alias(name) for name in ("doc_id", "row_key", "place"))), "keys")
     links = _near_lines(placed.where("not short").select("line_id", "line"), keyed.where("key is not null"), edits, saved, small)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
@@ -135,41 +127,62 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
 
 
 def _near_lines(lines: DataFrame, keyed: DataFrame, edits: int, saved, small) -> DataFrame:
-    """Links (src, dst) between different lines, enough to connect all within ``edits`` edits."""
-    links, crowded = _links_by_keys(lines, keyed, edits, FEW_LINES, "segments", saved, small)
-    if crowded.isEmpty():
-        return links
-    more, _ = _links_by_keys(crowded, with_keys(crowded, joint_choices(edits), edits), edits, None, "joint-segments", saved, small)
-    return links.unionByName(more)
-
+    """Links (src, dst) between different lines, enough to connect all within ``edits`` edits.
 
-def _links_by_keys(lines: DataFrame, keyed: DataFrame, edits: int, few: int | None, name: str, saved, small) -> tuple[DataFrame, DataFrame]:
-    """Links between lines that share a key, and the lines of crowded keys that are left to compare.
-
-    All lines of a key are compared with the least one. Those it does not match
-    are compared with the others, unless more than ``few`` lines have the key.
+    All lines of a key are compared with the least one, and those it does not match with the others.
     """
-    shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least <> most").select("key", "least"), f"{name}-shared")
-    members = saved(keyed.join(small(shared), "key").select("key", "line_id", "least").distinct(), f"{name}-members")
-    ids = saved(members.select("line_id").distinct(), f"{name}-candidates")
-    texts = saved(lines.join(small(ids), "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")), f"{name}-texts")
+    shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least <> most").select("key"), "shared-keys")
+    sharing = saved(keyed.join(small(shared), "key").select("key", "line_id").distinct(), "sharing-lines")
+    ids = saved(sharing.select("line_id").distinct(), "candidates")
+    texts = lines.join(small(ids), "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line"))
+    texts = saved(texts.withColumns({"length": F.length("line"), "letters": odd_letters("line")}), "texts")
 
     def near(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(texts.select(F.col("line_id").alias("src"), F.col("line").alias("one")), "src").join(texts.select(F.col("line_id").alias("dst"), F.col("line").alias("other")), "dst")
         return sides.where(F.levenshtein("one", "other", edits) >= 0).select("src", "dst")
 
-    starts = members.where("line_id <> least").select(F.col("line_id").alias("src"), F.col("least").alias("dst")).distinct()
-    links = saved(near(starts), f"{name}-links")
-    matched = links.select(F.col("src").alias("line_id"), F.col("dst").alias("least"))
-    rest = saved(members.where("line_id <> least").join(matched, ["line_id", "least"], "left_anti").select("key", "line_id"), f"{name}-rest")
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).join(rest.select("key").distinct(), "key", "left_semi")
-    open_keys = saved(sizes.where("n > 2"), f"{name}-open")
-    direct = open_keys if few is None else open_keys.where(F.col("n") <= few)
-    others = rest.join(small(direct.select("key")), "key", "left_semi").withColumnRenamed("line_id", "a").join(members.select("key", F.col("line_id").alias("b")), "key").where("a <> b")
-    pairs = others.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
-    links = links.unionByName(saved(near(pairs), f"{name}-more-links"))
-    crowded = members.join(small(open_keys.join(direct, "key", "left_anti").select("key")), "key", "left_semi").select("line_id").distinct()
-    return links, texts.join(crowded, "line_id", "left_semi")
+    members = saved(by_length(sharing.join(texts.drop("line"), "line_id"), edits), "members")
+    least = members.groupBy("key").agg(F.min(F.struct("line_id", "length", "letters")).alias("least"), F.max("line_id").alias("most")).where("least.line_id <> most")
+    others = saved(members.join(least.select("key", "least"), "key").where("line_id <> least.line_id"), "others")
+    starts = others.where(alike("length", "letters", "least.length", "least.letters", edits))
+    links = saved(near(starts.select(F.col("line_id").alias("src"), F.col("least.line_id").alias("dst")).distinct()), "links")
+    matched = links.select(F.col("src").alias("line_id"), F.col("dst").alias("first"), F.lit(True).alias("matched"))
+    others = others.withColumn("first", F.col("least.line_id")).join(matched, ["line_id", "first"], "left")
+    others = saved(others.select("key", "way", "line_id", "length", "letters", F.coalesce("matched", F.lit(False)).alias("matched")), "compared")
+    return links.unionByName(saved(near(alike_pairs(others, edits)), "more-links"))
+
+
+def odd_letters(line: str) -> Column:
+    """The characters that stand an odd number of times in a line, as bits. An edit changes at most two."""
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+
+
+def length_span(length: str, edits: int) -> Column:
+    return F.floor(F.col(length) / (2 * edits + 1))
+
+
+def by_length(lines: DataFrame, edits: int) -> DataFrame:
+    """``lines`` with each ``key`` parted by ``length``, in two ways: lengths within ``edits`` are together in one of them."""
+    spans = F.array(length_span("length", edits), F.floor((F.col("length") + edits) / (2 * edits + 1)))
+    return lines.select("*", F.posexplode(spans).alias("way", "span")).withColumn("key", F.xxhash64("key", "way", "span")).drop("span")
+
+
+def alike(length: str, letters: str, other_length: str, other_letters: str, edits: int) -> Column:
+    """Whether lines of these lengths and letters can be within ``edits`` edits."""
+    return (F.abs(F.col(length) - F.col(other_length)) <= edits) & (F.bit_count(F.col(letters).bitwiseXOR(F.col(other_letters))) <= 2 * edits)
+
+
+def alike_pairs(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs (src, dst) of ``lines`` that share a key and can be within ``edits`` edits, but for pairs of ``matched`` lines.
+
+    Each pair of a key is met once: in one order, and in the second way of
+    parting lengths only if the first has parted it.
+    """
+    once = ~F.col("a.matched") & (F.col("b.matched") | (F.col("a.line_id") < F.col("b.line_id"))) & (F.col("a.line_id") != F.col("b.line_id"))
+    once &= (F.col("a.way") == 0) | (length_span("a.length", edits) != length_span("b.length", edits))
+    same_key = F.col("a.key") == F.col("b.key")
+    pairs = lines.alias("a").join(lines.alias("b"), same_key & once & alike("a.length", "a.letters", "b.length", "b.letters", edits))
+    return pairs.select(F.least("a.line_id", "b.line_id").alias("src"), F.greatest("a.line_id", "b.line_id").alias("dst")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
