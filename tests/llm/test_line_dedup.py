@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.llm.line_dedup import alike_pairs, by_length, drop_repeated_lines, odd_letters, repeated_lines
+from tierflow.llm import line_dedup
+from tierflow.llm.line_dedup import alike_pairs, by_departure, by_length, drop_repeated_lines, odd_letters, repeated_lines, with_places
 
 SCHEMA = "doc_id long, text string, repeated string"
 
@@ -107,3 +108,34 @@ def test_few_pairs_of_lines_with_a_common_passage(spark):
     pairs = {tuple(pair) for pair in alike_pairs(by_length(sized, 2), 2).collect()}
     assert {(0, 100), (1, 101)} <= pairs
     assert len(pairs) < 100
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_many_variants_of_one_line(spark, monkeypatch, edits):
+    monkeypatch.setattr(line_dedup, "FEW_LINES", 1)
+    rng = random.Random(edits)
+    usual = "".join(rng.choices("abcé ", k=40)) + "x"
+    lines = [usual] * 3
+    for _ in range(60):
+        line = rng.choice([usual, usual, lines[-1]])
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(line) - 1)
+            line = line[:at] + "".join(rng.choices("abxy", k=rng.randint(0, edits + 1))) + line[at + rng.randint(0, 2) :]
+        lines.append(line)
+    rng.shuffle(lines)
+    rows = list(enumerate(lines))
+    docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+    assert {r.doc_id: r.repeated for r in repeated_lines(docs, edits, 20).collect()} == brute(rows, edits, 20)
+
+
+def test_few_pairs_of_variants_changed_in_different_places(spark):
+    rng = random.Random(3)
+    usual = "".join(rng.choices("abcdefghijklmnop ", k=400))
+    lines = [usual[:at] + "zyzy" + usual[at:] for at in range(0, 400, 4)]
+    lines += [lines[10][:200] + "q" + lines[10][201:], lines[70][:20] + lines[70][21:]]
+    rows = spark.createDataFrame([(i, 0, line, usual, False) for i, line in enumerate(lines)], "line_id long, key long, line string, usual string, matched boolean")
+    sized = by_length(with_places(rows, 2).withColumns({"length": F.length("line"), "letters": odd_letters("line")}), 2)
+    pairs = {tuple(pair) for pair in alike_pairs(by_departure(sized), 2).collect()}
+    assert {(10, 100), (70, 101)} <= pairs
+    assert alike_pairs(sized, 2).count() > 4000
+    assert len(pairs) < 400

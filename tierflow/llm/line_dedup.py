@@ -6,9 +6,11 @@ a key for each choice of segments that may have stayed. Lines that share one, ar
 about as long and have about the same letters are candidates, and a banded edit
 distance decides.
 
-Lines that share a key are first compared with one of them, so the many
-variants of one line cost one comparison each. Those it does not match are
-compared with the others.
+Lines that share a key are first compared with the most frequent of them, so the
+many variants of one line cost one comparison each. Those it does not match are
+compared with the others. Where many lines share a key, only those are that
+depart from the most frequent one at the same place: others have their changes
+in different places, which makes too many for two lines within ``edits`` edits.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ LEAST_CHARACTERS = 20
 # Segments that must agree in lines that are compared.
 AGREEING = 2
 
+# Up to this many lines of a key are compared wherever they differ.
+FEW_LINES = 100
+
 # Tables of at most this many keys are broadcast (16 bytes each).
 BROADCAST_KEYS = 500_000
 
@@ -129,10 +134,10 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, least_characters: in
 def _near_lines(lines: DataFrame, keyed: DataFrame, edits: int, saved, small) -> DataFrame:
     """Links (src, dst) between different lines, enough to connect all within ``edits`` edits.
 
-    All lines of a key are compared with the least one, and those it does not match with the others.
+    All lines of a key are compared with the most frequent one, and those it does not match with the others.
     """
     shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least <> most").select("key"), "shared-keys")
-    sharing = saved(keyed.join(small(shared), "key").select("key", "line_id").distinct(), "sharing-lines")
+    sharing = saved(keyed.join(small(shared), "key").groupBy("key", "line_id").agg(F.count(F.lit(1)).alias("copies")), "sharing-lines")
     ids = saved(sharing.select("line_id").distinct(), "candidates")
     texts = lines.join(small(ids), "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line"))
     texts = saved(texts.withColumns({"length": F.length("line"), "letters": odd_letters("line")}), "texts")
@@ -142,14 +147,59 @@ def _near_lines(lines: DataFrame, keyed: DataFrame, edits: int, saved, small) ->
         return sides.where(F.levenshtein("one", "other", edits) >= 0).select("src", "dst")
 
     members = saved(by_length(sharing.join(texts.drop("line"), "line_id"), edits), "members")
-    least = members.groupBy("key").agg(F.min(F.struct("line_id", "length", "letters")).alias("least"), F.max("line_id").alias("most")).where("least.line_id <> most")
-    others = saved(members.join(least.select("key", "least"), "key").where("line_id <> least.line_id"), "others")
-    starts = others.where(alike("length", "letters", "least.length", "least.letters", edits))
-    links = saved(near(starts.select(F.col("line_id").alias("src"), F.col("least.line_id").alias("dst")).distinct()), "links")
+    usual = members.groupBy("key").agg(F.max(F.struct("copies", "line_id", "length", "letters")).alias("usual"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    others = saved(members.drop("copies").join(usual, "key").where("line_id <> usual.line_id"), "others")
+    starts = others.where(alike("length", "letters", "usual.length", "usual.letters", edits))
+    links = saved(near(starts.select(F.col("line_id").alias("src"), F.col("usual.line_id").alias("dst")).distinct()), "links")
     matched = links.select(F.col("src").alias("line_id"), F.col("dst").alias("first"), F.lit(True).alias("matched"))
-    others = others.withColumn("first", F.col("least.line_id")).join(matched, ["line_id", "first"], "left")
-    others = saved(others.select("key", "way", "line_id", "length", "letters", F.coalesce("matched", F.lit(False)).alias("matched")), "compared")
-    return links.unionByName(saved(near(alike_pairs(others, edits)), "more-links"))
+    others = others.withColumn("first", F.col("usual.line_id")).join(matched, ["line_id", "first"], "left")
+    others = saved(others.select("key", "way", "line_id", "length", "letters", "first", "n", F.coalesce("matched", F.lit(False)).alias("matched")), "compared")
+
+    many = others.where(F.col("n") > FEW_LINES)
+    compared = many.select("line_id", "first").distinct()
+    # Stored apart, the few texts that many lines are compared with can be broadcast.
+    firsts = saved(texts.select(F.col("line_id").alias("first"), F.col("line").alias("usual")).join(compared.select("first").distinct(), "first", "left_semi"), "usual-lines")
+    placed = compared.join(texts.select("line_id", "line"), "line_id").join(firsts, "first")
+    placed = saved(with_places(placed, edits).select("line_id", "first", "places"), "departures")
+    many = saved(by_departure(many.join(placed, ["line_id", "first"])), "many-lines")
+    few = others.where(F.col("n") <= FEW_LINES)
+    return links.unionByName(saved(near(alike_pairs(few.unionByName(many), edits)), "more-links"))
+
+
+def with_places(lines: DataFrame, edits: int) -> DataFrame:
+    """``lines`` with ``places``: where ``line`` departs from ``usual`` first, and where once up to ``edits`` edits have mended that.
+
+    Lines within ``edits`` edits have a place in common. Read both along
+    ``usual``: if they depart from it at different places, the earlier one is
+    where they differ, and an edit that brings them nearer follows ``usual``
+    there. After all edits they are equal and depart at the same place.
+    """
+    length, places = F.col("usual_length"), []
+    reached = F.array(F.struct(F.lit(0).alias("place"), F.lit(0).alias("shift")))
+    for _ in range(edits + 1):
+        ends = F.transform(reached, lambda at: F.struct((at["place"] + agreeing(at["place"], at["shift"], length)).alias("place"), at["shift"].alias("shift")))
+        places.append(F.transform(ends, lambda at: at["place"]))
+        # A character changed, left out or put in.
+        edited = F.transform(F.filter(ends, lambda at: at["place"] < length), lambda at: F.array(*(F.struct((at["place"] + x).alias("place"), (at["shift"] + y).alias("shift")) for x, y in ((1, 0), (0, 1), (1, -1)))))
+        reached = F.array_distinct(F.flatten(edited))
+    units = lines.withColumns({"units": F.encode("line", "UTF-32"), "usual_units": F.encode("usual", "UTF-32"), "usual_length": F.length("usual")})
+    return units.withColumn("places", F.array_distinct(F.concat(*places))).drop("units", "usual_units", "usual_length")
+
+
+def agreeing(place: Column, shift: Column, length: Column) -> Column:
+    """How many characters of ``usual_units`` from ``place`` on are those of ``units``, ``shift`` further on: by halving steps."""
+
+    def further(n: Column, power: Column) -> Column:
+        step, start = F.call_function("shiftleft", F.lit(1), power), place + n
+        same = F.substring("usual_units", start * 4 + 1, step * 4) == F.substring("units", (start + shift) * 4 + 1, step * 4)
+        return F.when((start + step <= length) & same, n + step).otherwise(n)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(length)).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), further)
+
+
+def by_departure(lines: DataFrame) -> DataFrame:
+    """``lines`` with each ``key`` parted by ``places``: lines that have one in common are together."""
+    return lines.select("*", F.explode("places").alias("place")).withColumn("key", F.xxhash64("key", "place")).drop("place", "places")
 
 
 def odd_letters(line: str) -> Column:
